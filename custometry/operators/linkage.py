@@ -1,0 +1,139 @@
+"""Average-linkage (UPGMA) hierarchical clustering at scale.
+
+Agglomerative clustering of every customer is quadratic in memory and time,
+so the work is split in two:
+
+1. Spark reduces customers to at most ``max_points`` weighted points: the
+   distinct feature vectors when there are few enough (then the tree is the
+   exact average-linkage tree above height 0), otherwise the means of a
+   regular grid over the scaled features (an approximation whose resolution
+   is the grid step).
+2. Those weighted points, a bounded table, are merged with the
+   Lance-Williams update for average linkage,
+   d(i+j, k) = (n_i d(i, k) + n_j d(j, k)) / (n_i + n_j).
+
+Cluster labels are attached back to customers by a broadcast join of the
+bounded point table.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_POINTS = 1500
+
+
+@dataclass
+class LinkageTree:
+    merges: list[tuple[int, int, float, int]]  # (left, right, height, size); ids as in scipy
+    weights: np.ndarray                          # customers per leaf point
+    centers: np.ndarray                          # leaf coordinates
+    point_keys: DataFrame                        # leaf id per key columns, for joining back
+    key_cols: list[str]
+
+
+def micro_points(points: DataFrame, cols: list[str], max_points: int = MAX_POINTS):
+    """Weighted leaf points and the key that maps each customer to its leaf."""
+    distinct = points.select(*cols).distinct().count()
+    if distinct <= max_points:
+        key_cols = list(cols)
+        keyed = points
+    else:
+        step = max(1, int(math.floor(max_points ** (1.0 / len(cols)))))
+        key_cols = [f"_cell_{i}" for i in range(len(cols))]
+        keyed = points.withColumns({
+            k: F.least(F.floor(F.col(c) * step), F.lit(step - 1)).cast("int")
+            for k, c in zip(key_cols, cols)})
+    leaves = (keyed.groupBy(*key_cols)
+              .agg(F.count(F.lit(1)).alias("_w"), *[F.avg(c).alias(c) for c in cols])
+              .orderBy(*key_cols).collect())
+    return keyed, key_cols, leaves
+
+
+def average_linkage(centers: np.ndarray, weights: np.ndarray) -> list[tuple[int, int, float, int]]:
+    """Merges of weighted points under average linkage (scipy-style ids)."""
+    m = len(centers)
+    if m < 2:
+        return []
+    diff = centers[:, None, :] - centers[None, :, :]
+    dist = np.sqrt((diff ** 2).sum(axis=2))
+    np.fill_diagonal(dist, np.inf)
+    size = weights.astype(float).copy()
+    ids = list(range(m))
+    active = np.ones(m, dtype=bool)
+    merges = []
+    next_id = m
+    for _ in range(m - 1):
+        flat = int(np.argmin(dist))
+        i, j = divmod(flat, m)
+        if i > j:
+            i, j = j, i
+        h = float(dist[i, j])
+        ni, nj = size[i], size[j]
+        new_row = (ni * dist[i] + nj * dist[j]) / (ni + nj)
+        merges.append((ids[i], ids[j], h, int(ni + nj)))
+        dist[i, :] = new_row
+        dist[:, i] = new_row
+        dist[i, i] = np.inf
+        dist[j, :] = np.inf
+        dist[:, j] = np.inf
+        active[j] = False
+        size[i] = ni + nj
+        ids[i] = next_id
+        next_id += 1
+    return merges
+
+
+def build_tree(points: DataFrame, cols: list[str],
+               max_points: int = MAX_POINTS) -> tuple[LinkageTree, DataFrame]:
+    """The merge tree of ``points`` and the points keyed to their leaves."""
+    keyed, key_cols, leaves = micro_points(points, cols, max_points)
+    centers = np.array([[r[c] for c in cols] for r in leaves], dtype=float)
+    weights = np.array([r["_w"] for r in leaves], dtype=float)
+    merges = average_linkage(centers, weights)
+    spark = points.sparkSession
+    key_rows = [tuple(r[k] for k in key_cols) + (i,) for i, r in enumerate(leaves)]
+    schema = ", ".join(f"`{k}` {keyed.schema[k].dataType.simpleString()}" for k in key_cols)
+    leaf_df = spark.createDataFrame(key_rows, schema + ", _leaf int")
+    return LinkageTree(merges, weights, centers, leaf_df, key_cols), keyed
+
+
+def cut(tree: LinkageTree, n_clusters: int) -> np.ndarray:
+    """Cluster index (0-based, arbitrary order) of every leaf for a cut into n."""
+    m = len(tree.weights)
+    parent = list(range(m))
+
+    def find(a):
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    node_leaf = {i: i for i in range(m)}
+    for step, (a, b, _, _) in enumerate(tree.merges[: max(0, m - n_clusters)]):
+        ra, rb = find(node_leaf[a]), find(node_leaf[b])
+        parent[rb] = ra
+        node_leaf[m + step] = ra
+    roots = [find(i) for i in range(m)]
+    index = {r: k for k, r in enumerate(dict.fromkeys(roots))}
+    return np.array([index[r] for r in roots])
+
+
+def last_merges(tree: LinkageTree, p: int = 10) -> list[tuple[int, float, int, int, int]]:
+    """The final ``p`` merges: (merge number from the top, height, left size,
+    right size, merged size)."""
+    m = len(tree.weights)
+    size = {i: int(w) for i, w in enumerate(tree.weights)}
+    out = []
+    for step, (a, b, h, s) in enumerate(tree.merges):
+        size[m + step] = s
+    total = len(tree.merges)
+    for rank, step in enumerate(range(total - 1, max(-1, total - 1 - p), -1), start=1):
+        a, b, h, s = tree.merges[step]
+        out.append((rank, h, size[a], size[b], s))
+    return out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -44,8 +45,9 @@ def _close(a, b, rel: float) -> bool:
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, type(b)):
-        return str(a)[:10] == str(b)[:10]
+    if isinstance(a, dt.date) and isinstance(b, dt.date) and type(a) is not type(b):
+        return str(a)[:10] == str(b)[:10] and str(a)[10:] in ("", " 00:00:00") \
+            and str(b)[10:] in ("", " 00:00:00")
     return a == b
 
 
