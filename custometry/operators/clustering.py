@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 FEATURES = ["monetary", "frequency", "recency"]
 MAX_POLISH_STEPS = 100
+PARALLEL_FITS = 4
 MAX_SILHOUETTE_ANCHORS = 3000
 
 
@@ -76,11 +78,20 @@ def _means(points: DataFrame, cols: list[str], label: Column, k: int):
 
 def _mllib_fit(points: DataFrame, cols: list[str], k: int, seed: int, max_iter: int):
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, featuresCol="_features",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_features",
                    predictionCol="_pred", initMode="k-means||").fit(vec)
     return [list(map(float, c)) for c in model.clusterCenters()], model.summary.trainingCost
 
 
+def _fits(points: DataFrame, cols: list[str], k: int, seeds: list[int], max_iter: int):
+    """Independent seeded fits, submitted from a few threads at once so that
+    their small jobs share the cluster."""
+    if len(seeds) == 1:
+        return [_mllib_fit(points, cols, k, seeds[0], max_iter)]
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_FITS, len(seeds))) as pool:
+        return list(pool.map(lambda s: _mllib_fit(points, cols, k, s, max_iter), seeds))
+
+
 def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
            max_steps: int = MAX_POLISH_STEPS) -> tuple[list[list[float]], dict]:
     """Lloyd steps until assignments are stable; empty clusters are reseeded
@@ -108,11 +119,8 @@ def kmeans(df: DataFrame, k: int = 6, features: list[str] | None = None, n_init:
     features = features or FEATURES
     scaled_cols = [f"{c}_scaled" for c in features]
     points = minmax_features(df, features).persist(StorageLevel.MEMORY_AND_DISK)
-    best = None
-    for s in range(n_init):
-        centers, cost = _mllib_fit(points, scaled_cols, k, base_seed + s, max_iter)
-        if best is None or cost < best[1]:
-            best = (centers, cost)
+    fits = _fits(points, scaled_cols, k, [base_seed + s for s in range(n_init)], max_iter)
+    best = min(fits, key=lambda f: f[1])
     centers, sizes = polish(points, scaled_cols, best[0])
     order = sorted(range(k), key=lambda j: tuple(centers[j]))
     rank = {j: i + 1 for i, j in enumerate(order)}
@@ -149,11 +157,8 @@ def inertia_curve(df: DataFrame, k_values: list[int], features: list[str] | None
         if k > distinct:
             out.append((k, 0.0))
             continue
-        best = None
-        for s in range(n_init):
-            centers, cost = _mllib_fit(points, scaled_cols, k, base_seed + s, max_iter)
-            best = cost if best is None else min(best, cost)
-        out.append((k, float(best)))
+        fits = _fits(points, scaled_cols, k, [base_seed + s for s in range(n_init)], max_iter)
+        out.append((k, float(min(cost for _, cost in fits))))
     points.unpersist()
     return out
 

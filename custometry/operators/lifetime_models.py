@@ -135,6 +135,36 @@ def _count_table(stats: DataFrame) -> list[tuple[float, int]]:
             stats.groupBy("_x").agg(F.sum("_n")).collect()]
 
 
+LOCAL_STATS_ROWS = 250_000
+
+
+class _Stats:
+    """The grouped model inputs. When the table has at most
+    ``LOCAL_STATS_ROWS`` rows (checked with a count) it is evaluated on the
+    driver, saving a job per iteration; above that every evaluation is a
+    distributed pass."""
+
+    def __init__(self, df: DataFrame):
+        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self.df.count()
+        self.local = None
+        if rows <= LOCAL_STATS_ROWS:
+            pdf = self.df.toPandas()
+            self.local = {c: pdf[c].to_numpy(dtype=float) for c in pdf.columns}
+
+    def sums(self, row_term, points: list[np.ndarray]) -> list[float]:
+        if self.local is None:
+            return _point_sums(self.df, row_term, points)
+        out = []
+        with np.errstate(all="ignore"):
+            for p in points:
+                out.append(float(np.sum(self.local["_n"] * row_term(self.local, np.exp(p)))))
+        return out
+
+    def release(self) -> None:
+        self.df.unpersist()
+
+
 def _point_sums(stats: DataFrame, row_term, points: list[np.ndarray]) -> list[float]:
     """Sum of ``n * row_term(columns, params)`` over the statistics table for
     every parameter point, in one job: each task evaluates all points on its
@@ -185,13 +215,12 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = 0.001, x: str = "frequency"
     if not max_age:
         raise ValueError("no customers to fit")
     scale = 10.0 / max_age
-    stats = grouped.withColumns({"_tx": F.col("_tx") * scale, "_T": F.col("_T") * scale}) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    counts = _count_table(stats)
+    stats = _Stats(grouped.withColumns({"_tx": F.col("_tx") * scale, "_T": F.col("_T") * scale}))
+    counts = _count_table(stats.df)
     n = sum(c for _, c in counts)
 
     def objective(points):
-        sums = _point_sums(stats, _bgnbd_row_term, points)
+        sums = stats.sums(_bgnbd_row_term, points)
         out = []
         for theta, row_sum in zip(points, sums):
             r, al, a, b = (float(v) for v in np.exp(theta))
@@ -203,7 +232,7 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = 0.001, x: str = "frequency"
         return out
 
     theta, f, iters, ok = minimise(objective, np.zeros(4), max_iter)
-    stats.unpersist()
+    stats.release()
     r, al, a, b = (float(v) for v in np.exp(theta))
     notes = []
     if a < 1e-6 or b < 1e-6:
@@ -219,18 +248,17 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01, x: str = "frequ
 
     Objective: -mean(LL) + penalizer * (p^2 + q^2 + v^2).
     """
-    stats = (summary.where((F.col(x) > 0) & (F.col(m) > 0))
-             .groupBy(x, m).agg(F.count(F.lit(1)).alias("_n"))
-             .select(F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m"),
-                     F.col("_n").cast("double"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    counts = _count_table(stats)
+    stats = _Stats(summary.where((F.col(x) > 0) & (F.col(m) > 0))
+                   .groupBy(x, m).agg(F.count(F.lit(1)).alias("_n"))
+                   .select(F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m"),
+                           F.col("_n").cast("double")))
+    counts = _count_table(stats.df)
     n = sum(c for _, c in counts)
     if n == 0:
         raise ValueError("no customers with positive frequency and spend")
 
     def objective(points):
-        sums = _point_sums(stats, _gamma_gamma_row_term, points)
+        sums = stats.sums(_gamma_gamma_row_term, points)
         out = []
         for theta, row_sum in zip(points, sums):
             p, q, v = (float(u) for u in np.exp(theta))
@@ -241,7 +269,7 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01, x: str = "frequ
         return out
 
     theta, f, iters, ok = minimise(objective, np.zeros(3), max_iter)
-    stats.unpersist()
+    stats.release()
     p, q, v = (float(u) for u in np.exp(theta))
     notes = []
     if q <= 1.0:

@@ -94,7 +94,7 @@ def _offsets_column(df: DataFrame, weight: Column) -> Column:
 
 
 def global_rank(df: DataFrame, order_cols: list[str], out: str = "rank",
-                descending: bool = False) -> DataFrame:
+                descending: bool = False, n: int | None = None) -> DataFrame:
     """Add ``out`` = 1..n, the position of each row when sorted by ``order_cols``.
 
     ``order_cols`` must be non-null and should end in a unique key; ties left
@@ -107,7 +107,7 @@ def global_rank(df: DataFrame, order_cols: list[str], out: str = "rank",
     if descending:
         work = work.withColumn("_neg_key", -F.col(order_cols[0]))
         keys = ["_neg_key"] + keys[1:]
-    bucket, nb = range_buckets(work, keys)
+    bucket, nb = range_buckets(work, keys, n)
     work = work.withColumn(_BUCKET, bucket)
     offset = _offsets_column(work, F.lit(1)) if nb > 1 else F.lit(0).cast("long")
     w = Window.partitionBy(_BUCKET).orderBy(*keys)
@@ -116,9 +116,12 @@ def global_rank(df: DataFrame, order_cols: list[str], out: str = "rank",
 
 
 def global_cumsum(df: DataFrame, order_cols: list[str], weight: str,
-                  out: str = "_cum") -> DataFrame:
-    """Add ``out`` = inclusive running sum of ``weight`` in ``order_cols`` order."""
-    bucket, nb = range_buckets(df, order_cols)
+                  out: str = "_cum", n: int | None = None) -> DataFrame:
+    """Add ``out`` = inclusive running sum of ``weight`` in ``order_cols`` order.
+
+    ``n`` is the row count of ``df`` when already known (saves a pass).
+    """
+    bucket, nb = range_buckets(df, order_cols, n)
     work = df.withColumn(_BUCKET, bucket)
     offset = _offsets_column(work, F.col(weight)) if nb > 1 else F.lit(0).cast("long")
     w = (Window.partitionBy(_BUCKET).orderBy(*order_cols)
@@ -127,7 +130,7 @@ def global_cumsum(df: DataFrame, order_cols: list[str], weight: str,
 
 
 def grouped_rank(df: DataFrame, group_cols: list[str], order_cols: list[str],
-                 out: str = "rank") -> DataFrame:
+                 out: str = "rank", n: int | None = None) -> DataFrame:
     """Rank within each group (1..n_g) without a window per group.
 
     One global rank over (group, keys), minus each group's first rank, taken
@@ -135,8 +138,8 @@ def grouped_rank(df: DataFrame, group_cols: list[str], order_cols: list[str],
     group).
     """
     if not group_cols:
-        return global_rank(df, order_cols, out)
-    ranked = global_rank(df, list(group_cols) + list(order_cols), "_grank")
+        return global_rank(df, order_cols, out, n=n)
+    ranked = global_rank(df, list(group_cols) + list(order_cols), "_grank", n=n)
     starts = ranked.groupBy(*group_cols).agg(F.min("_grank").alias("_gstart"))
     return (ranked.join(F.broadcast(starts), list(group_cols))
             .withColumn(out, (F.col("_grank") - F.col("_gstart") + 1).cast("long"))
@@ -151,30 +154,33 @@ def _exact_position(n: int, prob) -> tuple[int, Fraction]:
 
 
 def quantile_edges(df: DataFrame, value: str, probs: list,
-                   group_cols: list[str] | None = None) -> dict[tuple, list[float]]:
+                   group_cols: list[str] | None = None,
+                   with_counts: bool = False) -> dict[tuple, list[float]]:
     """Exact, linearly interpolated quantiles of ``value`` (nulls ignored).
 
     The quantile at probability p is the value at 0-based sorted position
     (n-1)*p, interpolated between its neighbours; this matches the usual
     'linear' definition. ``probs`` may hold floats (read as exact decimals)
     or Fractions. Returns ``{group_tuple: [edge per prob]}``; ungrouped input
-    uses the key ``()``. Only a bounded number of values reaches the driver:
-    two per (group, prob) plus one total per group.
+    uses the key ``()``. With ``with_counts`` each value is ``(edges, n)``.
+    Only a bounded number of values reaches the driver: two per
+    (group, prob) plus one total per group.
     """
     group_cols = list(group_cols or [])
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_w")))
     hist = hist.persist()
     try:
-        totals = {tuple(r[:-1]): int(r[-1]) for r in
-                  hist.groupBy(*group_cols).agg(F.sum("_w")).collect() if r[-1]}
+        stats = hist.groupBy(*group_cols).agg(F.sum("_w"), F.count(F.lit(1))).collect()
+        totals = {tuple(r[:-2]): int(r[-2]) for r in stats if r[-2]}
+        hist_rows = sum(int(r[-1]) for r in stats)
         if not totals:
             return {}
         starts, running = {}, 0
         for g in sorted(totals):
             starts[g] = running
             running += totals[g]
-        needed: dict[int, None] = {}
+        needed: dict[tuple, dict[int, None]] = {}
         plan = {}
         for g, n in totals.items():
             plan[g] = []
@@ -182,13 +188,21 @@ def quantile_edges(df: DataFrame, value: str, probs: list,
                 lo, frac = _exact_position(n, p)
                 hi = lo + (1 if frac > 0 else 0)
                 plan[g].append((starts[g] + lo, starts[g] + hi, frac))
-                needed[starts[g] + lo] = None
-                needed[starts[g] + hi] = None
-        cum = global_cumsum(hist, group_cols + [value], "_w", "_cum")
-        hit = F.lit(False)
-        for i in sorted(needed):
-            hit = hit | ((F.col("_cum") - F.col("_w") <= i) & (F.col("_cum") > i))
-        found = cum.where(hit).select("_cum", "_w", value).collect()
+                needed.setdefault(g, {})[starts[g] + lo] = None
+                needed[g][starts[g] + hi] = None
+        cum = global_cumsum(hist, group_cols + [value], "_w", "_cum", n=hist_rows)
+        inside = (F.col("_cum") - F.col("_w") <= F.col("_t")) & (F.col("_cum") > F.col("_t"))
+        if not group_cols:
+            hit = F.lit(False)
+            for i in sorted(needed.get((), {})):
+                hit = hit | ((F.col("_cum") - F.col("_w") <= i) & (F.col("_cum") > i))
+            found = cum.where(hit).select("_cum", "_w", value).collect()
+        else:
+            schema = ", ".join(f"`{c}` {hist.schema[c].dataType.simpleString()}" for c in group_cols)
+            targets = df.sparkSession.createDataFrame(
+                [tuple(g) + (i,) for g, idx in needed.items() for i in idx], schema + ", _t long")
+            found = (cum.join(F.broadcast(targets), group_cols).where(inside)
+                     .select("_cum", "_w", value).distinct().collect())
         ranges = sorted((int(r[0]) - int(r[1]), int(r[0]), r[2]) for r in found)
 
         def at(i: int):
@@ -206,7 +220,7 @@ def quantile_edges(df: DataFrame, value: str, probs: list,
                     edges.append(float(lo_v))
                 else:
                     edges.append(float(lo_v) + float(frac) * (float(hi_v) - float(lo_v)))
-            result[g] = edges
+            result[g] = (edges, totals[g]) if with_counts else edges
         return result
     finally:
         hist.unpersist()
@@ -235,28 +249,24 @@ def bin_expr(value: str | Column, edges: list[float]) -> Column:
     return expr.otherwise(F.lit(k))
 
 
-def quantile_bins(df: DataFrame, value: str, k: int, out: str,
-                  group_cols: list[str] | None = None,
-                  labels: list[str] | None = None) -> DataFrame:
-    """Equal-frequency bins of ``value`` at exact interpolated edges.
+def bins_from_edges(df: DataFrame, value: str, edges: dict[tuple, list[float]], out: str,
+                    group_cols: list[str] | None = None,
+                    labels: list[str] | None = None) -> DataFrame:
+    """Bin 1..k of ``value`` (or its label) from per-group edges e0..ek.
 
-    Ties share a bin (bins are by value, not by rank). Repeated edges raise
-    ``ValueError``. Null values get a null bin. ``labels`` maps bin 1..k to
-    names. With ``group_cols`` the edges are computed per group and attached
-    by a broadcast join of the small per-group edge table.
+    Repeated edges raise ``ValueError``; null values and groups without
+    edges get a null bin. Ungrouped edges become literals in the expression;
+    grouped ones are attached by a broadcast join of the small edge table
+    (one row per group).
     """
     group_cols = list(group_cols or [])
-    edges = quantile_edges(df, value, equal_bin_probs(k), group_cols)
     for g, e in edges.items():
         check_distinct_edges(e, f"{value}{'' if not g else ' in group ' + str(g)}")
-    label_expr = None
-    if labels is not None:
-        label_expr = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col(out))
     if not group_cols:
         e = edges.get((), None)
-        col = bin_expr(value, e) if e else F.lit(None).cast("int")
-        res = df.withColumn(out, col)
+        res = df.withColumn(out, bin_expr(value, e) if e else F.lit(None).cast("int"))
     else:
+        k = len(next(iter(edges.values()))) - 1 if edges else 1
         spark = df.sparkSession
         schema = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group_cols)
         schema += ", " + ", ".join(f"_e{j} double" for j in range(k + 1))
@@ -271,11 +281,25 @@ def quantile_bins(df: DataFrame, value: str, k: int, out: str,
                .withColumn(out, F.when(F.col("_e0").isNull(), F.lit(None).cast("int"))
                            .otherwise(col))
                .drop(*[f"_e{j}" for j in range(k + 1)]))
-    if label_expr is not None:
-        res = res.withColumn(out, label_expr)
+    if labels is not None:
+        res = res.withColumn(out, F.element_at(F.array(*[F.lit(x) for x in labels]), F.col(out)))
     return res
 
 
+def quantile_bins(df: DataFrame, value: str, k: int, out: str,
+                  group_cols: list[str] | None = None,
+                  labels: list[str] | None = None) -> DataFrame:
+    """Equal-frequency bins of ``value`` at exact interpolated edges.
+
+    Ties share a bin (bins are by value, not by rank). Repeated edges raise
+    ``ValueError``. Null values get a null bin. ``labels`` maps bin 1..k to
+    names.
+    """
+    group_cols = list(group_cols or [])
+    edges = quantile_edges(df, value, equal_bin_probs(k), group_cols)
+    return bins_from_edges(df, value, edges, out, group_cols, labels)
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], position: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position.
 

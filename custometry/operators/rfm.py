@@ -19,7 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custometry.functions.columns import line_total, midnight_after, whole_days
-from custometry.operators.ordering import grouped_rank, quantile_bins
+from custometry.operators.ordering import (
+    bins_from_edges,
+    equal_bin_probs,
+    grouped_rank,
+    quantile_edges,
+)
 
 # RF code patterns (recency score digit, then frequency score digit) and the
 # segment each one names; together they cover all 25 codes exactly once.
@@ -84,17 +89,20 @@ def rfm_metrics(lines: DataFrame, as_of: Column | None = None,
 
 
 def frequency_scores(metrics: DataFrame, id_col: str, group_cols: list[str] | None = None,
-                     k: int = SCORE_BINS, out: str = "frequency_score") -> DataFrame:
+                     k: int = SCORE_BINS, out: str = "frequency_score",
+                     n_rows: int | None = None) -> DataFrame:
     """Score = max(1, ceil((rank - 1) * k / (n - 1))) over the unique rank of
-    (frequency, id) ascending, per group."""
+    (frequency, id) ascending, per group. ``n_rows`` is the known row count."""
     group_cols = list(group_cols or [])
-    ranked = grouped_rank(metrics, group_cols, ["frequency", id_col], "_frank")
+    if n_rows is None:
+        n_rows = metrics.count()
+    ranked = grouped_rank(metrics, group_cols, ["frequency", id_col], "_frank", n=n_rows)
     if group_cols:
         sizes = metrics.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
         ranked = ranked.join(F.broadcast(sizes), group_cols)
         n = F.col("_n")
     else:
-        n = F.lit(metrics.count())
+        n = F.lit(n_rows)
     score = F.ceil(F.try_divide((F.col("_frank") - 1) * k, n - 1))
     return (ranked.withColumn(out, F.greatest(F.lit(1), F.coalesce(score, F.lit(1))).cast("int"))
             .drop("_frank", "_n"))
@@ -105,9 +113,11 @@ def rfm_scores(metrics: DataFrame, id_col: str = "customer_id",
     """Add recency, frequency and monetary scores and the RF / RFM codes."""
     group_cols = list(group_cols or [])
     base = metrics.persist(StorageLevel.MEMORY_AND_DISK)
-    scored = quantile_bins(base, "recency", SCORE_BINS, "_rbin", group_cols)
-    scored = quantile_bins(scored, "monetary", SCORE_BINS, "monetary_score", group_cols)
-    scored = frequency_scores(scored, id_col, group_cols)
+    edges = metric_edges(base, ["recency", "monetary"], group_cols)
+    scored = bins_from_edges(base, "recency", edges["recency"], "_rbin", group_cols)
+    scored = bins_from_edges(scored, "monetary", edges["monetary"], "monetary_score", group_cols)
+    n_rows = sum(edges["_rows"].values())
+    scored = frequency_scores(scored, id_col, group_cols, n_rows=n_rows)
     return scored.select(
         *base.columns,
         (F.lit(SCORE_BINS + 1) - F.col("_rbin")).cast("int").alias("recency_score"),
@@ -122,6 +132,28 @@ def rfm_scores(metrics: DataFrame, id_col: str = "customer_id",
     })
 
 
+def metric_edges(metrics: DataFrame, columns: list[str], group_cols: list[str],
+                 k: int = SCORE_BINS) -> dict:
+    """Quantile edges of several metrics in one grouped histogram pass.
+
+    Returns ``{metric: {group: edges}}`` plus ``"_rows": {group: n}``.
+    """
+    long = metrics.select(*group_cols, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_metric"), F.col(c).cast("double").alias("_value"))
+        for c in columns])).alias("_kv")).select(*group_cols, "_kv.*")
+    probs = equal_bin_probs(k)
+    found = quantile_edges(long, "_value", probs, ["_metric"] + list(group_cols),
+                           with_counts=True)
+    out: dict = {c: {} for c in columns}
+    out["_rows"] = {}
+    for key, (edges, n) in found.items():
+        metric, group = key[0], tuple(key[1:])
+        out[metric][group] = edges
+        if metric == columns[0]:
+            out["_rows"][group] = n
+    return out
+
+
 def segment_expr(rf_score: str = "rf_score",
                  patterns: dict[str, str] | None = None) -> Column:
     """Segment name from the two-digit RF code; the first matching pattern wins."""

@@ -22,12 +22,25 @@ FIRST_SHEET = "Year 2023"
 SECOND_SHEET = "Year 2024"
 
 
+MAX_SHEETS_ONE_PASS = 64
+
+
 def combined_lines(lines: DataFrame) -> DataFrame:
     """One history from all sheets: each distinct line (all columns but the
     sheet, nulls equal) appears as often as in the sheet holding it most, so
-    lines copied into two sheets count once while true repeats stay."""
-    per_sheet = lines.groupBy(*LINE_COLUMNS, "sheet").agg(F.count(F.lit(1)).alias("_n"))
-    copies = per_sheet.groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("_n"))
+    lines copied into two sheets count once while true repeats stay.
+
+    With a handful of sheets the per-sheet counts come from one aggregation;
+    otherwise counts are taken per (line, sheet) first.
+    """
+    sheets = [r[0] for r in lines.select("sheet").distinct().limit(MAX_SHEETS_ONE_PASS + 1).collect()]
+    if len(sheets) <= MAX_SHEETS_ONE_PASS:
+        counts = [F.count_if(F.col("sheet").eqNullSafe(F.lit(sh))) for sh in sheets]
+        copies = lines.groupBy(*LINE_COLUMNS).agg(
+            (F.greatest(*counts) if len(counts) > 1 else counts[0]).alias("_n"))
+    else:
+        per_sheet = lines.groupBy(*LINE_COLUMNS, "sheet").agg(F.count(F.lit(1)).alias("_n"))
+        copies = per_sheet.groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("_n"))
     return copies.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_n")))) \
         .select(*LINE_COLUMNS)
 

@@ -108,3 +108,11 @@ def test_predicted_value_tiers_cover_customers(spark, odd_dir):
     counts = {r["segment"]: r["count"] for r in df.groupBy("segment").count().collect()}
     assert set(counts) <= {"A", "B", "C", "D"} and sum(counts.values()) == df.count()
     assert df.where(F.col("clv") < 0).count() == 0
+
+
+def test_distributed_and_local_fit_agree(spark, odd_dir, monkeypatch):
+    summary = model_jobs._summary(spark, odd_dir)
+    local = lmod.fit_gamma_gamma(summary, 0.01)
+    monkeypatch.setattr(lmod, "LOCAL_STATS_ROWS", 0)
+    spread = lmod.fit_gamma_gamma(summary, 0.01)
+    assert spread.objective == pytest.approx(local.objective, rel=1e-9)
