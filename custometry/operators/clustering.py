@@ -1,10 +1,12 @@
 """Customer clustering on min-max scaled RFM features.
 
 * ``minmax_features``: each feature to [0, 1]; a constant feature becomes 0.
-* ``kmeans``: MLlib k-means (k-means|| seeding) restarted with several seeds;
-  the cheapest fit is then polished with Lloyd steps run as DataFrame
-  aggregates until no customer changes cluster, so every customer ends in
-  the cluster whose mean is nearest. Clusters are numbered 1..k by their
+* ``kmeans``: k-means with k-means++ seeding, restarted with several seeds.
+  All restarts share each pass over the customers: every task assigns its
+  rows for every restart with numpy and emits per-(restart, cluster) sums,
+  which Spark adds up. The cheapest fit is then polished with Lloyd steps run
+  as DataFrame aggregates until no customer changes cluster, so every
+  customer ends in the cluster whose mean is nearest. Clusters are numbered 1..k by their
   means in ascending feature order.
 * ``inertia_curve`` / ``elbow``: within-cluster squared distance per k and the
   knee of that curve (the largest gap below the chord of the normalised curve).
@@ -15,20 +17,16 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ["monetary", "frequency", "recency"]
 MAX_POLISH_STEPS = 100
-PARALLEL_FITS = 4
 MAX_SILHOUETTE_ANCHORS = 3000
 
 
@@ -76,20 +74,118 @@ def _means(points: DataFrame, cols: list[str], label: Column, k: int):
     return means, sizes
 
 
-def _mllib_fit(points: DataFrame, cols: list[str], k: int, seed: int, max_iter: int):
-    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="_features",
-                   predictionCol="_pred", initMode="k-means||").fit(vec)
-    return [list(map(float, c)) for c in model.clusterCenters()], model.summary.trainingCost
+def _uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """Deterministic uniforms in (0, 1) from row ids, a seed and a step."""
+    h = pd.util.hash_array(ids.astype(str)) ^ np.uint64((seed * 1_000_003 + step) * 0x9E3779B97F4A7C15
+                                                          % (1 << 64))
+    h = pd.util.hash_array(h)
+    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53) + 1e-18
 
 
-def _fits(points: DataFrame, cols: list[str], k: int, seeds: list[int], max_iter: int):
-    """Independent seeded fits, submitted from a few threads at once so that
-    their small jobs share the cluster."""
-    if len(seeds) == 1:
-        return [_mllib_fit(points, cols, k, seeds[0], max_iter)]
-    with ThreadPoolExecutor(max_workers=min(PARALLEL_FITS, len(seeds))) as pool:
-        return list(pool.map(lambda s: _mllib_fit(points, cols, k, s, max_iter), seeds))
+def _seed_round(points: DataFrame, cols: list[str], id_col: str, seeds: list[int],
+                centers: list[list[list[float]]], step: int) -> list[list[float]]:
+    """One k-means++ draw per restart: a point with probability proportional
+    to its squared distance to the restart's centers (the first draw is
+    uniform). Each task keeps its best exponential-race candidate per restart;
+    the driver keeps the best of those."""
+    cen = [np.asarray(c, dtype=float) for c in centers]
+    width = len(cols)
+
+    def run(batches):
+        best_key = np.full(len(seeds), np.inf)
+        best_pt = np.zeros((len(seeds), width))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            ids = pdf[id_col].to_numpy()
+            for r, seed in enumerate(seeds):
+                u = _uniform(ids, seed, step)
+                if len(cen[r]) == 0:
+                    w = np.ones(len(x))
+                else:
+                    w = ((x[:, None, :] - cen[r][None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                with np.errstate(divide="ignore"):
+                    key = np.where(w > 0, -np.log(u) / w, np.inf)
+                if len(key) and key.min() < best_key[r]:
+                    i = int(key.argmin())
+                    best_key[r], best_pt[r] = key[i], x[i]
+        yield pd.DataFrame({"r": np.arange(len(seeds), dtype=np.int32), "key": best_key,
+                            **{f"c{j}": best_pt[:, j] for j in range(width)}})
+
+    schema = "r int, key double, " + ", ".join(f"c{j} double" for j in range(width))
+    rows = points.select(id_col, *cols).mapInPandas(run, schema).collect()
+    best: dict = {}
+    for row in rows:
+        if row["key"] < best.get(row["r"], (np.inf, None))[0]:
+            best[row["r"]] = (row["key"], [row[f"c{j}"] for j in range(width)])
+    return [best[r][1] if r in best else None for r in range(len(seeds))]
+
+
+def _lloyd_round(points: DataFrame, cols: list[str], centers: list[list[list[float]]]):
+    """Sums, counts and squared distances per (restart, nearest center), one job."""
+    cen = [np.asarray(c, dtype=float) for c in centers]
+    k = len(cen[0])
+    width = len(cols)
+
+    def run(batches):
+        sums = np.zeros((len(cen), k, width))
+        counts = np.zeros((len(cen), k))
+        cost = np.zeros((len(cen), k))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            for r, c in enumerate(cen):
+                d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+                lab = d.argmin(axis=1)
+                np.add.at(sums[r], lab, x)
+                np.add.at(counts[r], lab, 1)
+                np.add.at(cost[r], lab, d[np.arange(len(x)), lab])
+        rr, jj = np.meshgrid(np.arange(len(cen)), np.arange(k), indexing="ij")
+        yield pd.DataFrame({"r": rr.ravel().astype(np.int32), "j": jj.ravel().astype(np.int32),
+                            "n": counts.ravel(), "cost": cost.ravel(),
+                            **{f"s{i}": sums[:, :, i].ravel() for i in range(width)}})
+
+    schema = "r int, j int, n double, cost double, " + ", ".join(f"s{i} double" for i in range(width))
+    # One small partial table per task (restarts x k rows); adding them up on
+    # the driver avoids a shuffle stage per iteration.
+    totals: dict = {}
+    for row in points.select(*cols).mapInPandas(run, schema).collect():
+        key = (row["r"], row["j"])
+        acc = totals.setdefault(key, [0.0, 0.0] + [0.0] * width)
+        acc[0] += row["n"]
+        acc[1] += row["cost"]
+        for i in range(width):
+            acc[2 + i] += row[f"s{i}"]
+    return [{"r": r, "j": j, "n": v[0], "cost": v[1], **{f"s{i}": v[2 + i] for i in range(width)}}
+            for (r, j), v in totals.items()]
+
+
+def _fits(points: DataFrame, cols: list[str], k: int, seeds: list[int], max_iter: int,
+          id_col: str = "customer_id"):
+    """k-means for several seeds at once: k-means++ seeding and Lloyd steps
+    for every restart share each pass over the points. Returns
+    (centers, cost) per seed."""
+    centers: list[list[list[float]]] = [[] for _ in seeds]
+    for step in range(k):
+        drawn = _seed_round(points, cols, id_col, seeds, centers, step)
+        for r, pt in enumerate(drawn):
+            if pt is not None:
+                centers[r].append(pt)
+    for r in range(len(seeds)):
+        while len(centers[r]) < k:
+            centers[r].append(list(centers[r][-1]))
+    costs = [0.0] * len(seeds)
+    for _ in range(max_iter):
+        rows = _lloyd_round(points, cols, centers)
+        new = [[list(c) for c in cs] for cs in centers]
+        costs = [0.0] * len(seeds)
+        for row in rows:
+            r, j = row["r"], row["j"]
+            costs[r] += row["cost"]
+            if row["n"] > 0:
+                new[r][j] = [row[f"s{i}"] / row["n"] for i in range(len(cols))]
+        if new == centers:
+            break
+        centers = new
+    return [(centers[r], costs[r]) for r in range(len(seeds))]
 
 
 def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
@@ -114,12 +210,12 @@ def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
 
 
 def kmeans(df: DataFrame, k: int = 6, features: list[str] | None = None, n_init: int = 10,
-           max_iter: int = 300, base_seed: int = 1) -> KMeansResult:
+           max_iter: int = 300, base_seed: int = 1, id_col: str = "customer_id") -> KMeansResult:
     """Best of ``n_init`` seeded k-means fits on min-max scaled ``features``."""
     features = features or FEATURES
     scaled_cols = [f"{c}_scaled" for c in features]
     points = minmax_features(df, features).persist(StorageLevel.MEMORY_AND_DISK)
-    fits = _fits(points, scaled_cols, k, [base_seed + s for s in range(n_init)], max_iter)
+    fits = _fits(points, scaled_cols, k, [base_seed + s for s in range(n_init)], max_iter, id_col)
     best = min(fits, key=lambda f: f[1])
     centers, sizes = polish(points, scaled_cols, best[0])
     order = sorted(range(k), key=lambda j: tuple(centers[j]))
@@ -143,12 +239,14 @@ def total_variance_cost(df: DataFrame, cols: list[str]) -> float:
 
 
 def inertia_curve(df: DataFrame, k_values: list[int], features: list[str] | None = None,
-                  n_init: int = 1, max_iter: int = 300, base_seed: int = 1) -> list[tuple[int, float]]:
+                  n_init: int = 1, max_iter: int = 300, base_seed: int = 1,
+                  id_col: str = "customer_id") -> list[tuple[int, float]]:
     """(k, cost) for each k; the features are scaled and cached once."""
     features = features or FEATURES
     scaled_cols = [f"{c}_scaled" for c in features]
-    points = minmax_features(df, features).select(*scaled_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    distinct = points.distinct().count()
+    points = minmax_features(df, features).select(id_col, *scaled_cols).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    distinct = points.select(*scaled_cols).distinct().count()
     out = []
     for k in k_values:
         if k == 1:
@@ -157,7 +255,7 @@ def inertia_curve(df: DataFrame, k_values: list[int], features: list[str] | None
         if k > distinct:
             out.append((k, 0.0))
             continue
-        fits = _fits(points, scaled_cols, k, [base_seed + s for s in range(n_init)], max_iter)
+        fits = _fits(points, scaled_cols, k, [base_seed + s for s in range(n_init)], max_iter, id_col)
         out.append((k, float(min(cost for _, cost in fits))))
     points.unpersist()
     return out

@@ -181,11 +181,11 @@ def _point_sums(stats: DataFrame, row_term, points: list[np.ndarray]) -> list[fl
                     acc[i] += float(np.sum(cols["_n"] * row_term(cols, prm)))
         yield pd.DataFrame({"point": np.arange(len(pts), dtype=np.int32), "value": acc})
 
-    rows = (stats.mapInPandas(run, "point int, value double")
-            .groupBy("point").agg(F.sum("value").alias("value")).collect())
+    # One partial sum per (task, point): adding them on the driver avoids a
+    # shuffle stage per evaluation.
     out = [0.0] * len(pts)
-    for r in rows:
-        out[r["point"]] = r["value"]
+    for r in stats.mapInPandas(run, "point int, value double").collect():
+        out[r["point"]] += r["value"]
     return out
 
 
