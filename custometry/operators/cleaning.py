@@ -55,3 +55,24 @@ def clean_lines(lines: DataFrame, preset: str = "rfm") -> DataFrame:
     if preset == "value":
         return positive_lines(out)
     raise ValueError(f"unknown cleaning preset {preset!r}")
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Lower-case column names and replace spaces and dots with underscores
+    ("Customer ID" becomes "customer_id")."""
+    return df.toDF(*[c.strip().lower().replace(" ", "_").replace(".", "_") for c in df.columns])
+
+
+def select_columns(df: DataFrame, contains: str | None = None,
+                   numeric: bool = False) -> DataFrame:
+    """Project the columns whose name contains ``contains`` and/or that are numeric."""
+    from pyspark.sql.types import NumericType
+
+    keep = []
+    for f in df.schema.fields:
+        if contains is not None and contains not in f.name:
+            continue
+        if numeric and not isinstance(f.dataType, NumericType):
+            continue
+        keep.append(f.name)
+    return df.select(*keep)

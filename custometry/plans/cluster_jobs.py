@@ -45,6 +45,18 @@ def kmeans_segmentation_transactions(spark: SparkSession, data_dir: str, k: int
     return result.labels.select("customer_id", "recency", "frequency", "monetary", "cluster")
 
 
+def kmeans_cluster_report(spark: SparkSession, data_dir: str, k: int = 6,
+                          sheet: str = DEFAULT_SHEET, n_init: int = 10) -> DataFrame:
+    """Per k-means cluster: size, scaled feature means and the total
+    within-cluster squared distance of the labelling (same on every row)."""
+    result = kmeans_result_transactions(spark, data_dir, k, sheet, n_init)
+    rows = [(i + 1, result.sizes[i], *map(float, result.centers[i]), result.cost)
+            for i in range(len(result.centers))]
+    return spark.createDataFrame(
+        rows, "cluster int, customers bigint, monetary_scaled_mean double, "
+              "frequency_scaled_mean double, recency_scaled_mean double, total_inertia double")
+
+
 def kmeans_segmentation_profiles(spark: SparkSession, data_dir: str, k: int = 6,
                                  n_init: int = 10) -> DataFrame:
     """k-means cluster (1..k) of every profile customer."""

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a headed CSV folder (one file per task); returns the path."""
-    writer = df.write.mode("overwrite").option("header", True)
+    """Write ``df`` as a headed CSV folder (one file per task); returns the path.
+
+    Text is written as is: leading and trailing spaces are kept."""
+    writer = (df.write.mode("overwrite").option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -95,3 +95,11 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORE_WORKBOOKS)
+
+
+def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV export of customer profiles, read with the declared schema."""
+    return (spark.read.schema(CUSTOMER_PROFILES_SCHEMA)
+            .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))

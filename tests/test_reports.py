@@ -43,3 +43,21 @@ def test_histogram_bins_cover_all_values(spark):
     assert [r["customers"] for r in rows] == [2, 2, 0, 0, 1]
     const = histograms(spark.createDataFrame([(2.0,), (2.0,)], "x double"), ["x"], 3).collect()
     assert sorted((r["bin"], r["customers"]) for r in const) == [(1, 2), (2, 0), (3, 0)]
+
+
+def test_normalize_and_select_columns(spark):
+    from custometry.operators.cleaning import normalize_columns, select_columns
+    df = spark.createDataFrame([(1, "a", 2.0)], "`Customer ID` long, `First Order Date` string, `Price` double")
+    norm = normalize_columns(df)
+    assert norm.columns == ["customer_id", "first_order_date", "price"]
+    assert select_columns(norm, contains="date").columns == ["first_order_date"]
+    assert select_columns(norm, numeric=True).columns == ["customer_id", "price"]
+
+
+def test_profiles_csv_round_trip(spark, odd_dir, scratch):
+    from custometry.sources.sinks import write_csv
+    from custometry.sources.tables import customer_profiles, read_profiles_csv
+    raw = customer_profiles(spark, odd_dir)
+    write_csv(raw, f"{scratch}/profiles_csv")
+    back = read_profiles_csv(spark, f"{scratch}/profiles_csv")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, raw.collect()))
