@@ -27,6 +27,10 @@ TIER_LABELS = ["D", "C", "B", "A"]
 VALUE_COLUMNS = ["total_transaction", "total_unit", "total_price", "average_order_value",
                  "purchase_frequency", "profit_margin", "customer_value", "cltv"]
 
+# Tier reports list the value and spend statistics first.
+TIER_REPORT_ORDER = ["cltv", "total_price", "total_transaction", "total_unit",
+                     "average_order_value", "purchase_frequency", "profit_margin", "customer_value"]
+
 
 def customer_totals(lines: DataFrame, customer: str = "customer_id") -> DataFrame:
     """Distinct invoices, units and spend per customer.
@@ -76,7 +80,7 @@ def historical_cltv(totals: DataFrame, profit: float = 0.10) -> DataFrame:
 def tier_summary(valued: DataFrame, tier: str = "segment",
                  columns: list[str] | None = None) -> DataFrame:
     """Count, mean and sum of every numeric value column per tier, one pass."""
-    columns = columns or VALUE_COLUMNS
+    columns = columns or TIER_REPORT_ORDER
     aggs = [F.count(F.lit(1)).alias("customers")]
     for c in columns:
         aggs += [F.count(c).alias(f"{c}_count"), F.avg(c).alias(f"{c}_mean"),

@@ -8,6 +8,7 @@ the age from first purchase to the as-of time, both in whole days / 7;
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +18,15 @@ from custometry.functions.columns import midnight_after, whole_days
 def lifetime_summary(lines: DataFrame, as_of: Column | None = None,
                      customer: str = "customer_id", repeat_only: bool = True) -> DataFrame:
     """Summary from lines carrying ``total_price``; repeat buyers (frequency > 1) only."""
-    if as_of is None:
-        as_of = midnight_after(lines.agg(F.max("invoicedate")).scalar(), 2)
     per_invoice = lines.groupBy(customer, "invoice").agg(
         F.min("invoicedate").alias("_first"), F.max("invoicedate").alias("_last"),
         F.sum("total_price").alias("_spend"))
     per_customer = per_invoice.groupBy(customer).agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         F.count(F.lit(1)).cast("long").alias("frequency"), F.sum("_spend").alias("_spend"))
+    if as_of is None:
+        per_customer = per_customer.persist(StorageLevel.MEMORY_AND_DISK)
+        as_of = midnight_after(per_customer.agg(F.max("_last")).scalar(), 2)
     out = per_customer.select(
         customer,
         (whole_days("_first", "_last") / 7.0).alias("recency_weeks"),

@@ -70,14 +70,19 @@ def rfm_metrics(lines: DataFrame, as_of: Column | None = None,
     ``as_of`` defaults to midnight two days after the latest line. Customers
     with ``monetary <= 0`` are dropped unless ``positive_only`` is False.
     """
-    if as_of is None:
-        as_of = default_as_of(lines)
     per_invoice = invoice_level(lines, customer)
-    out = (per_invoice.groupBy(customer).agg(
+    per_customer = per_invoice.groupBy(customer).agg(
         F.max("_last").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("_spend").alias("monetary"),
-    ).select(
+    )
+    if as_of is None:
+        # Every kept line has a customer, so the latest purchase over customers
+        # is the latest line; reading it from the cached customer table avoids
+        # a second scan of the lines.
+        per_customer = per_customer.persist(StorageLevel.MEMORY_AND_DISK)
+        as_of = midnight_after(per_customer.agg(F.max("last_purchase")).scalar(), 2)
+    out = (per_customer.select(
         customer,
         whole_days("last_purchase", as_of).alias("recency"),
         F.col("frequency").cast("long").alias("frequency"),
