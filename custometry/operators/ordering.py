@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
+MIN_ROWS_PER_BUCKET = 50_000
 MAX_BUCKETS = 1024
 SAMPLES_PER_BUCKET = 40
 _SEED = 20240601
@@ -61,13 +62,17 @@ def range_buckets(df: DataFrame, order_cols: list[str], n: int | None = None,
                   rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[Column, int]:
     """A bucket column that splits ``df`` into contiguous ranges of ``order_cols``.
 
-    Returns the expression and the number of buckets. Small inputs get one
-    bucket and no sampling job.
+    Returns the expression and the number of buckets: at least two (so the
+    window below always has a real partition key), up to the default
+    parallelism for mid-size inputs, and one per ``rows_per_bucket`` rows
+    beyond that.
     """
     if n is None:
         n = df.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    buckets = min(MAX_BUCKETS, max(2, math.ceil(n / rows_per_bucket),
+                                   min(parallel, math.ceil(n / MIN_ROWS_PER_BUCKET))))
+    if n < 2:
         return F.lit(0), 1
     types = [df.schema[c].dataType for c in order_cols]
     fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n)
