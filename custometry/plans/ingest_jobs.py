@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custometry.operators import rfm
+from custometry.operators.cleaning import clean_lines
 from custometry.session import new_work_path
 from custometry.sources import profile_loader
 from custometry.sources.sinks import write_table
-from custometry.sources.tables import customer_profiles, store_workbooks
+from custometry.sources.tables import (
+    LINE_COLUMNS,
+    customer_profiles,
+    invoice_lines,
+    store_workbooks,
+)
 from custometry.sources.workbooks import parse_workbooks
 
 LINE_OUTPUT = ["path", "row_number", "invoice", "stockcode", "description", "quantity",
@@ -40,3 +47,24 @@ def load_profiles(spark: SparkSession, data_dir: str, output: str | None = None)
     write_table(staged.where(F.col("status") == "quarantined").drop("status"), f"{path}/quarantine")
     write_table(profile_loader.typed(staged.where(F.col("status") == "valid")), f"{path}/profiles")
     return spark.read.parquet(f"{path}/profiles")
+
+
+def all_channel_rfm_segmentation(spark: SparkSession, data_dir: str, as_of=None,
+                                 output: str | None = None) -> DataFrame:
+    """RFM segments over the whole invoice-line history together with the
+    lines of the store workbooks, so branch purchases count in every
+    customer's recency, frequency and spend.
+
+    Lines copied into both yearly sheets count once; store lines are parsed
+    (bad files quarantined) and written under ``output`` (or the work folder)
+    before being combined.
+    """
+    from custometry.plans.common import timestamp_param
+    from custometry.plans.history_jobs import combined_lines
+
+    online = combined_lines(invoice_lines(spark, data_dir))
+    stores = ingest_workbook_files(spark, store_workbooks(spark, data_dir),
+                                   output or new_work_path(spark, "store_lines"))
+    lines = clean_lines(online.unionByName(stores.select(*LINE_COLUMNS)), "rfm")
+    metrics = rfm.rfm_metrics(lines, timestamp_param(as_of))
+    return rfm.with_segments(rfm.rfm_scores(metrics))

@@ -99,3 +99,18 @@ def test_load_profiles_job(spark, odd_dir, scratch):
     loaded = ingest_jobs.load_profiles(spark, odd_dir, out)
     assert loaded.count() == loaded.select("master_id").distinct().count()
     assert dict(loaded.dtypes)["first_order_date"] == "date"
+
+
+def test_all_channel_rfm_counts_both_sources(spark, small_dir, scratch):
+    from custometry.operators.cleaning import clean_lines
+    from custometry.plans.history_jobs import combined_lines
+    from custometry.sources.tables import LINE_COLUMNS, invoice_lines
+    seg = ingest_jobs.all_channel_rfm_segmentation(spark, small_dir, output=f"{scratch}/s")
+    stores = spark.read.parquet(f"{scratch}/s").where(F.col("status") == "parsed").select(*LINE_COLUMNS)
+    lines = clean_lines(combined_lines(invoice_lines(spark, small_dir)).unionByName(stores), "rfm")
+    per_customer = lines.groupBy("customer_id").agg(F.sum(F.col("quantity") * F.col("price")).alias("m"))
+    expected = {r[0]: r[1] for r in per_customer.where(F.col("m") > 0).collect()}
+    got = {r["customer_id"]: r["monetary"] for r in seg.collect()}
+    assert set(got) == set(expected)
+    assert all(abs(got[c] - expected[c]) <= 1e-6 * max(1.0, abs(expected[c])) for c in got)
+    assert stores.count() > 0
