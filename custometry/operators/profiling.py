@@ -67,7 +67,7 @@ def describe(df: DataFrame, columns: list[str] | None = None,
     """Count, mean, sample std, min, percentiles and max per numeric column."""
     columns = columns or numeric_columns(df)
     probs = probs or DESCRIBE_PROBS
-    long = unpivot_numeric(df, columns).where(F.col("value").isNotNull()).persist()
+    long = unpivot_numeric(df, columns).where(F.col("value").isNotNull())
     moments = long.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),

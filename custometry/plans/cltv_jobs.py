@@ -129,7 +129,6 @@ def box_stats(spark: SparkSession, data_dir: str, sheet: str = DEFAULT_SHEET) ->
         ).select("kv.*")
 
     values = long(raw, "raw").unionByName(long(capped, "capped"))
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
     quart = quantile_edges(values, "value", [0.25, 0.5, 0.75], ["column", "stage"])
     rows = []
     for (c, stage), (q1, med, q3) in quart.items():

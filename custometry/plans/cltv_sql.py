@@ -121,3 +121,22 @@ SELECT customer_id,
   CAST(frequency AS BIGINT) AS frequency, spend / frequency AS monetary_avg
 FROM p, as_of WHERE frequency > 1
 """
+
+BOX_STATS = f"""
+WITH v AS (
+  SELECT 'quantity' AS "column", 'raw' AS stage, CAST(quantity AS DOUBLE) AS x FROM ({VALUE_LINES})
+  UNION ALL SELECT 'price', 'raw', price FROM ({VALUE_LINES})
+  UNION ALL SELECT 'quantity', 'capped', quantity FROM ({CAP_OUTLIERS_LINES})
+  UNION ALL SELECT 'price', 'capped', price FROM ({CAP_OUTLIERS_LINES})
+),
+q AS (
+  SELECT "column", stage, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+         quantile_cont(x, 0.75) AS q3 FROM v GROUP BY ALL
+)
+SELECT q."column", q.stage, q1, median, q3,
+  min(x) FILTER (WHERE x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS whisker_low,
+  max(x) FILTER (WHERE x BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS whisker_high,
+  count(*) FILTER (WHERE x NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS outliers
+FROM v JOIN q USING ("column", stage)
+GROUP BY q."column", q.stage, q1, median, q3
+"""

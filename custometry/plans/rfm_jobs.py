@@ -11,6 +11,7 @@ from custometry.operators import rfm
 from custometry.operators.cleaning import clean_lines
 from custometry.operators.ordering import global_rank
 from custometry.plans.common import DEFAULT_SHEET, sheet_lines, timestamp_param
+from custometry.session import new_work_path
 from custometry.sources.sinks import write_csv
 from custometry.sources.tables import invoice_lines
 
@@ -75,13 +76,13 @@ def analysis_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_member_lists(spark: SparkSession, data_dir: str, sheet: str = DEFAULT_SHEET,
                          as_of=None, output: str | None = None,
                          segments: list[str] | None = None) -> DataFrame:
-    """Customer ids of selected segments; with ``output``, one CSV folder per segment."""
+    """Customer ids of selected segments, written as one headed CSV folder per
+    segment under ``output`` (or a fresh work folder)."""
     segments = segments or MEMBER_LIST_SEGMENTS
     members = (rfm_segmentation(spark, data_dir, sheet, as_of)
                .where(F.col("segment").isin(segments))
                .select("segment", F.col("customer_id").cast("long")))
-    if output:
-        write_csv(members, output, partition_by=["segment"])
+    write_csv(members, output or new_work_path(spark, "segment_members"), partition_by=["segment"])
     return members
 
 

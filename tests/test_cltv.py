@@ -13,6 +13,7 @@ from tests.oracle import assert_same, duck
     ("CAP_OUTLIERS_LINES", cltv_jobs.cap_outliers_lines),
     ("LIFETIME_SUMMARY", cltv_jobs.lifetime_summary),
     ("CLEAN_LINES", cltv_jobs.clean_lines),
+    ("BOX_STATS", cltv_jobs.box_stats),
 ])
 def test_cltv_jobs_match_sql(spark, odd_dir, name, job):
     assert_same(job(spark, odd_dir), duck(odd_dir), getattr(cltv_sql, name))
