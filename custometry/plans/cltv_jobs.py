@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.operators import cltv, lifetime, outliers, rfm
+from custometry.operators import cltv, lifetime, outliers
 from custometry.operators.cleaning import clean_lines as clean_preset
 from custometry.operators.cleaning import with_line_total
 from custometry.operators.ordering import global_rank, quantile_bins, quantile_edges
