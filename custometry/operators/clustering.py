@@ -123,7 +123,7 @@ def _seed_round(points: DataFrame, cols: list[str], id_col: str, seeds: list[int
 def _lloyd_round(points: DataFrame, cols: list[str], centers: list[list[list[float]]]):
     """Sums, counts and squared distances per (restart, nearest center), one job."""
     cen = [np.asarray(c, dtype=float) for c in centers]
-    k = len(cen[0])
+    k = max(len(c) for c in cen)
     width = len(cols)
 
     def run(batches):
@@ -139,9 +139,10 @@ def _lloyd_round(points: DataFrame, cols: list[str], centers: list[list[list[flo
                 np.add.at(counts[r], lab, 1)
                 np.add.at(cost[r], lab, d[np.arange(len(x)), lab])
         rr, jj = np.meshgrid(np.arange(len(cen)), np.arange(k), indexing="ij")
-        yield pd.DataFrame({"r": rr.ravel().astype(np.int32), "j": jj.ravel().astype(np.int32),
-                            "n": counts.ravel(), "cost": cost.ravel(),
-                            **{f"s{i}": sums[:, :, i].ravel() for i in range(width)}})
+        keep = (jj < np.array([len(c) for c in cen])[:, None]).ravel()
+        yield pd.DataFrame({"r": rr.ravel()[keep].astype(np.int32), "j": jj.ravel()[keep].astype(np.int32),
+                            "n": counts.ravel()[keep], "cost": cost.ravel()[keep],
+                            **{f"s{i}": sums[:, :, i].ravel()[keep] for i in range(width)}})
 
     schema = "r int, j int, n double, cost double, " + ", ".join(f"s{i} double" for i in range(width))
     # One small partial table per task (restarts x k rows); adding them up on
@@ -158,25 +159,29 @@ def _lloyd_round(points: DataFrame, cols: list[str], centers: list[list[list[flo
             for (r, j), v in totals.items()]
 
 
-def _fits(points: DataFrame, cols: list[str], k: int, seeds: list[int], max_iter: int,
+def _fits(points: DataFrame, cols: list[str], configs: list[tuple[int, int]], max_iter: int,
           id_col: str = "customer_id"):
-    """k-means for several seeds at once: k-means++ seeding and Lloyd steps
-    for every restart share each pass over the points. Returns
-    (centers, cost) per seed."""
-    centers: list[list[list[float]]] = [[] for _ in seeds]
-    for step in range(k):
-        drawn = _seed_round(points, cols, id_col, seeds, centers, step)
-        for r, pt in enumerate(drawn):
+    """k-means for several (k, seed) configurations at once: k-means++
+    seeding and Lloyd steps for every configuration share each pass over the
+    points. Returns (centers, cost) per configuration."""
+    seeds = [seed for _, seed in configs]
+    ks = [k for k, _ in configs]
+    centers: list[list[list[float]]] = [[] for _ in configs]
+    for step in range(max(ks)):
+        active = [r for r in range(len(configs)) if len(centers[r]) < ks[r]]
+        drawn = _seed_round(points, cols, id_col, [seeds[r] for r in active],
+                            [centers[r] for r in active], step)
+        for r, pt in zip(active, drawn):
             if pt is not None:
                 centers[r].append(pt)
-    for r in range(len(seeds)):
-        while len(centers[r]) < k:
+    for r in range(len(configs)):
+        while len(centers[r]) < ks[r]:
             centers[r].append(list(centers[r][-1]))
-    costs = [0.0] * len(seeds)
+    costs = [0.0] * len(configs)
     for _ in range(max_iter):
         rows = _lloyd_round(points, cols, centers)
         new = [[list(c) for c in cs] for cs in centers]
-        costs = [0.0] * len(seeds)
+        costs = [0.0] * len(configs)
         for row in rows:
             r, j = row["r"], row["j"]
             costs[r] += row["cost"]
@@ -185,7 +190,7 @@ def _fits(points: DataFrame, cols: list[str], k: int, seeds: list[int], max_iter
         if new == centers:
             break
         centers = new
-    return [(centers[r], costs[r]) for r in range(len(seeds))]
+    return [(centers[r], costs[r]) for r in range(len(configs))]
 
 
 def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
@@ -209,15 +214,10 @@ def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
     return centers, sizes
 
 
-def kmeans(df: DataFrame, k: int = 6, features: list[str] | None = None, n_init: int = 10,
-           max_iter: int = 300, base_seed: int = 1, id_col: str = "customer_id") -> KMeansResult:
-    """Best of ``n_init`` seeded k-means fits on min-max scaled ``features``."""
-    features = features or FEATURES
-    scaled_cols = [f"{c}_scaled" for c in features]
-    points = minmax_features(df, features).persist(StorageLevel.MEMORY_AND_DISK)
-    fits = _fits(points, scaled_cols, k, [base_seed + s for s in range(n_init)], max_iter, id_col)
-    best = min(fits, key=lambda f: f[1])
-    centers, sizes = polish(points, scaled_cols, best[0])
+def _finish(points: DataFrame, scaled_cols: list[str], centers: list[list[float]]) -> KMeansResult:
+    """Polish, number clusters by their means and label every customer."""
+    k = len(centers)
+    centers, sizes = polish(points, scaled_cols, centers)
     order = sorted(range(k), key=lambda j: tuple(centers[j]))
     rank = {j: i + 1 for i, j in enumerate(order)}
     nn = nearest(scaled_cols, centers)
@@ -231,6 +231,30 @@ def kmeans(df: DataFrame, k: int = 6, features: list[str] | None = None, n_init:
         cost=float(cost))
 
 
+def kmeans_many(df: DataFrame, ks: list[int], features: list[str] | None = None, n_init: int = 10,
+                max_iter: int = 300, base_seed: int = 1,
+                id_col: str = "customer_id") -> dict[int, KMeansResult]:
+    """The best of ``n_init`` seeded fits for each k in ``ks``, all fitted in
+    shared passes over min-max scaled ``features``."""
+    features = features or FEATURES
+    scaled_cols = [f"{c}_scaled" for c in features]
+    points = minmax_features(df, features).persist(StorageLevel.MEMORY_AND_DISK)
+    configs = [(k, base_seed + s) for k in ks for s in range(n_init)]
+    fits = _fits(points, scaled_cols, configs, max_iter, id_col)
+    out = {}
+    for k in ks:
+        candidates = [fit for (kk, _), fit in zip(configs, fits) if kk == k]
+        best = min(candidates, key=lambda f: f[1])
+        out[k] = _finish(points, scaled_cols, best[0])
+    return out
+
+
+def kmeans(df: DataFrame, k: int = 6, features: list[str] | None = None, n_init: int = 10,
+           max_iter: int = 300, base_seed: int = 1, id_col: str = "customer_id") -> KMeansResult:
+    """Best of ``n_init`` seeded k-means fits on min-max scaled ``features``."""
+    return kmeans_many(df, [k], features, n_init, max_iter, base_seed, id_col)[k]
+
+
 def total_variance_cost(df: DataFrame, cols: list[str]) -> float:
     """k = 1 cost: n times the sum of population variances."""
     row = df.agg(F.count(F.lit(1)).alias("n"),
@@ -247,16 +271,17 @@ def inertia_curve(df: DataFrame, k_values: list[int], features: list[str] | None
     points = minmax_features(df, features).select(id_col, *scaled_cols).persist(
         StorageLevel.MEMORY_AND_DISK)
     distinct = points.select(*scaled_cols).distinct().count()
+    fitted = [k for k in k_values if 1 < k <= distinct]
+    configs = [(k, base_seed + s) for k in fitted for s in range(n_init)]
+    costs: dict[int, float] = {}
+    for (k, _), (_, cost) in zip(configs, _fits(points, scaled_cols, configs, max_iter, id_col)):
+        costs[k] = min(costs.get(k, float("inf")), float(cost))
     out = []
     for k in k_values:
         if k == 1:
             out.append((1, total_variance_cost(points, scaled_cols)))
-            continue
-        if k > distinct:
-            out.append((k, 0.0))
-            continue
-        fits = _fits(points, scaled_cols, k, [base_seed + s for s in range(n_init)], max_iter, id_col)
-        out.append((k, float(min(cost for _, cost in fits))))
+        else:
+            out.append((k, costs.get(k, 0.0)))
     points.unpersist()
     return out
 

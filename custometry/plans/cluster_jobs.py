@@ -96,9 +96,9 @@ def kmeans_silhouette_sweep(spark: SparkSession, data_dir: str, k_min: int = 2,
                             sheet: str = DEFAULT_SHEET, n_init: int = 1) -> DataFrame:
     """Mean silhouette of a separate k-means fit for each k."""
     customers = _customers(spark, data_dir, sheet)
+    results = clustering.kmeans_many(customers, list(range(k_min, k_max + 1)), FEATURES, n_init)
     rows = []
-    for k in range(k_min, k_max + 1):
-        result = clustering.kmeans(customers, k, FEATURES, n_init)
+    for k, result in results.items():
         scaled = clustering.minmax_features(result.labels, FEATURES)
         rows.append((k, clustering.silhouette(scaled, SCALED), result.cost))
     return spark.createDataFrame(rows, "k int, silhouette double, inertia double")
