@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the basket jobs, used to test them."""
+"""SQL statements (DuckDB dialect) stating the results of the basket jobs, used to test them."""
 
 BASKET_MATRIX = """
 SELECT invoice, description, CAST(sum(quantity) AS BIGINT) AS quantity

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lifetime-value jobs, used to test them."""
+"""SQL statements (DuckDB dialect) stating the results of the lifetime-value jobs, used to test them."""
 
 # Lines of the default sheet kept for value analysis.
 VALUE_LINES = """

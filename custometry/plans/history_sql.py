@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history jobs, used to test them."""
+"""SQL statements (DuckDB dialect) stating the results of the history jobs, used to test them."""
 
 # Lines of both sheets with no null in any column and no 'C' in invoice.
 KEPT_ALL_SHEETS = """

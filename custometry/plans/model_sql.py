@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the closed-form model jobs."""
+"""SQL statements (DuckDB dialect) stating the results of the closed-form model jobs."""
 
 from custometry.plans.cltv_sql import LIFETIME_SUMMARY
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profile jobs, used to test them."""
+"""SQL statements (DuckDB dialect) stating the results of the profile jobs, used to test them."""
 
 PREPARED_PROFILES = """
 SELECT master_id, order_channel, last_order_channel,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report jobs, used to test them."""
+"""SQL statements (DuckDB dialect) stating the results of the report jobs, used to test them."""
 
 NULL_COUNTS = """
 SELECT "column", nulls, nulls / rows AS share FROM (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the RFM jobs, used to test them.
+"""SQL statements (DuckDB dialect) stating the results of the RFM jobs, used to test them.
 
 Each constant states in plain SQL what the matching job returns, over the
 input tables registered as views under their own names. Quantile edges are

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final tables the streams keep."""
+"""SQL statements (DuckDB dialect) stating the results of the final tables the streams keep."""
 
 STREAMING_RFM_METRICS = """
 SELECT customer_id, max(invoicedate) AS last_purchase, count(DISTINCT invoice) AS frequency,

@@ -65,7 +65,7 @@ def assert_same(spark_df, con, sql: str, rel: float = 1e-6, ordered: bool = Fals
     got_records = [r.asDict() for r in spark_df.collect()]
     exp_df = con.execute(sql).fetchdf()
     missing = [c for c in columns if c not in exp_df.columns]
-    assert not missing, f"oracle lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     exp_records = exp_df.to_dict("records")
     if ordered:
         got = [tuple(_norm(r[c]) for c in columns) for r in got_records]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from custometry.operators import baskets as bk
 from custometry.plans import basket_jobs, basket_sql
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 
 @pytest.mark.parametrize("name,job", [

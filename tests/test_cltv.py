@@ -1,7 +1,7 @@
 import pytest
 
 from custometry.plans import cltv_jobs, cltv_sql
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 
 @pytest.mark.parametrize("name,job", [

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from custometry.plans import history_jobs, history_sql, rfm_jobs
 from custometry.operators.ordering import equal_bin_probs, quantile_edges
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 
 @pytest.mark.parametrize("name,job", [

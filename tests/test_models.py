@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from custometry.functions import lifetime_math as lm
 from custometry.operators import lifetime_models as lmod
 from custometry.plans import model_jobs, model_sql
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 R, ALPHA, A, B = 0.243, 4.414, 0.793, 2.426
 

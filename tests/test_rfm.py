@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from custometry.operators import rfm
 from custometry.operators.ordering import global_rank, quantile_bins
 from custometry.plans import rfm_jobs, rfm_sql
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 
 @pytest.mark.parametrize("name,job", [

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from custometry.streaming import jobs, stream_sql
 from custometry.sources.tables import invoice_lines
-from tests.oracle import assert_same, duck
+from tests.sql_compare import assert_same, duck
 
 
 def test_streaming_tables_match_sql(spark, small_dir, scratch):
@@ -15,7 +15,7 @@ def test_streaming_tables_match_sql(spark, small_dir, scratch):
 def test_restart_neither_loses_nor_double_counts(spark, small_dir, scratch):
     lines = invoice_lines(spark, small_dir)
     source = f"{scratch}/incoming"
-    # Split the table into shuffled files that arrive in two rounds.
+    # Split the table into shuffled files that arrive in two waves.
     parts = lines.withColumn("_part", F.pmod(F.xxhash64("invoice", "stockcode", "quantity"), F.lit(6)))
     for p in range(3):
         parts.where(F.col("_part") == p).drop("_part").write.mode("overwrite").parquet(f"{source}/p{p}")
