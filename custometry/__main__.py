@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m custometry", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows")
     parser.add_argument("--local", type=int, default=0, help="start a local session with N cores")
     args = parser.parse_args(argv)
@@ -63,7 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         spark = SparkSession.builder.getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        from custometry.sources.sinks import write_table
+        write_table(result, args.output)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.output and not args.show:

@@ -15,7 +15,7 @@ from custometry.operators.snapshots import snapshot_metrics
 from custometry.plans import rfm_jobs
 from custometry.plans.common import DEFAULT_SHEET
 from custometry.session import new_work_path
-from custometry.sources.sinks import write_table
+from custometry.sources.sinks import write_once, write_table
 from custometry.sources.tables import LINE_COLUMNS, invoice_lines
 
 FIRST_SHEET = "Year 2023"
@@ -81,16 +81,16 @@ def build_totals(spark: SparkSession, lines: DataFrame, sheet: str, table: str)
     """Create version 1 of the totals table from one sheet; returns its path.
 
     The table folder holds the line ledger (distinct lines with a count per
-    merged sheet) and the customer totals derived from it. Rewriting a
-    version is idempotent: it depends only on its inputs.
+    merged sheet) and the customer totals derived from it. Each part is
+    written once, so re-running the step leaves the version as it is.
     """
     ledger = _sheet_ledger(lines, sheet)
     tag = _tag(sheet)
     ledger = ledger.withColumn("_n", F.col(f"n_{tag}"))
     version = f"{table}/v1"
-    write_table(ledger, f"{version}/ledger")
+    write_once(ledger, f"{version}/ledger")
     written = spark.read.parquet(f"{version}/ledger")
-    write_table(_customer_totals(written), f"{version}/customers")
+    write_once(_customer_totals(written), f"{version}/customers")
     return version
 
 
@@ -101,8 +101,9 @@ def merge_totals(spark: SparkSession, lines: DataFrame, sheet: str, previous: st
     A line present in several sheets counts as often as in the sheet holding
     it most, so overlap copies are not double counted. Only customers with
     lines in the new sheet are recomputed; the others are carried over.
-    Re-running an interrupted or finished merge rewrites the same version
-    from the same inputs, so the result does not change.
+    Every part of a version is written once: re-running a finished merge
+    keeps it, and re-running an interrupted one completes the missing parts
+    from the same inputs, so the result does not change. Nothing is deleted.
     """
     old = spark.read.parquet(f"{previous}/ledger")
     new = _sheet_ledger(lines, sheet)
@@ -118,12 +119,12 @@ def merge_totals(spark: SparkSession, lines: DataFrame, sheet: str, previous: st
     all_counts = counts + [f"n_{tag}"]
     merged = merged.withColumn("_n", F.greatest(*[F.col(c) for c in all_counts]) if len(all_counts) > 1
                                else F.col(all_counts[0]))
-    write_table(merged, f"{version}/ledger")
+    write_once(merged, f"{version}/ledger")
     ledger = spark.read.parquet(f"{version}/ledger")
     touched = new.select("customer_id").distinct()
     recomputed = _customer_totals(ledger.join(touched, "customer_id", "left_semi"))
     carried = spark.read.parquet(f"{previous}/customers").join(touched, "customer_id", "left_anti")
-    write_table(carried.unionByName(recomputed), f"{version}/customers")
+    write_once(carried.unionByName(recomputed), f"{version}/customers")
     return version
 
 

@@ -1,15 +1,21 @@
-"""Writers for result tables and id lists."""
+"""Writers for result tables and id lists.
+
+Writers never delete: a target folder that already holds data is an error
+(``write_csv``, ``write_table``) or, for steps that must be safe to re-run,
+is left as it is once complete (``write_once``).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a headed CSV folder (one file per task); returns the path.
 
     Text is written as is: leading and trailing spaces are kept."""
-    writer = (df.write.mode("overwrite").option("header", True)
+    writer = (df.write.mode("errorifexists").option("header", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -19,8 +25,32 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a Parquet table folder; returns the path."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished (its success marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` to ``path`` unless a complete write is already there.
+
+    For deterministic steps that may be re-run: a finished step is kept as
+    it is, and a step that failed before committing left no visible files
+    (only the committer's hidden temporary folder), so appending completes it.
+    """
+    if not is_committed(df.sparkSession, path):
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    return path

@@ -2,7 +2,7 @@
 
 Both jobs read invoice lines as an append-only file stream and run
 checkpointed stateful aggregations in update mode; every micro-batch upserts
-the changed keys' current values into a partitioned table (see ``upsert``).
+the changed keys' current values into an append-only table (see ``upsert``).
 A stopped job restarts from its checkpoint without losing or double-counting
 rows, and the tables do not depend on arrival order or batch split.
 
@@ -10,7 +10,7 @@ rows, and the tables do not depend on arrival order or batch split.
   invoices per customer (deduplicated on (customer, invoice) in state, so a
   customer with a huge number of invoices is never one collection).
 * Country revenue: lines and net revenue per (country, calendar day); late
-  lines update their own day's partition.
+  lines update their own day.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from custometry.functions.columns import is_cancelled, line_total, no_nulls
 from custometry.session import new_work_path
 from custometry.sources.tables import INVOICE_LINES, INVOICE_LINES_SCHEMA
-from custometry.streaming.upsert import upsert
+from custometry.streaming.upsert import current, upsert
 
-CUSTOMER_BUCKETS = 64
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -43,10 +42,6 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def _run(query_df: DataFrame, checkpoint: str, handler) -> None:
     query = (query_df.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -54,8 +49,7 @@ def _run(query_df: DataFrame, checkpoint: str, handler) -> None:
     query.awaitTermination()
 
 
-def run_customer_metrics(spark: SparkSession, lines: DataFrame, work: str,
-                         buckets: int = CUSTOMER_BUCKETS) -> str:
+def run_customer_metrics(spark: SparkSession, lines: DataFrame, work: str) -> str:
     """Run both customer streams to the end of the available input; returns
     the folder holding the ``spend`` and ``invoices`` tables."""
     _use_rocksdb(spark)
@@ -67,8 +61,7 @@ def run_customer_metrics(spark: SparkSession, lines: DataFrame, work: str,
 
     def to_table(name):
         def handle(batch: DataFrame, batch_id: int) -> None:
-            upsert(batch.withColumn("bucket", _bucket("customer_id", buckets)),
-                   f"{work}/{name}", ["customer_id"], "bucket")
+            upsert(batch, f"{work}/{name}", batch_id)
         return handle
 
     _run(spend, f"{work}/_checkpoints/spend", to_table("spend"))
@@ -77,8 +70,9 @@ def run_customer_metrics(spark: SparkSession, lines: DataFrame, work: str,
 
 
 def customer_metrics_table(spark: SparkSession, work: str) -> DataFrame:
-    spend = spark.read.parquet(f"{work}/spend").drop("bucket")
-    invoices = spark.read.parquet(f"{work}/invoices").drop("bucket")
+    """Current customer metrics from the tables the streams keep."""
+    spend = current(spark, f"{work}/spend", ["customer_id"])
+    invoices = current(spark, f"{work}/invoices", ["customer_id"])
     return spend.join(invoices, "customer_id").select(
         "customer_id", "last_purchase", F.col("frequency").cast("long"),
         F.col("monetary").cast("double"))
@@ -92,7 +86,7 @@ def run_country_revenue(spark: SparkSession, lines: DataFrame, work: str) -> str
         F.count(F.lit(1)).alias("lines"), F.sum(line_total()).alias("revenue"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, f"{work}/revenue", ["country", "day"], "day")
+        upsert(batch, f"{work}/revenue", batch_id)
 
     _run(daily, f"{work}/_checkpoints/revenue", handle)
     return work
@@ -114,6 +108,11 @@ def streaming_country_revenue(spark: SparkSession, data_dir: str,
     """Daily lines and net revenue per country kept by a stream."""
     work = work or new_work_path(spark, "stream_revenue")
     run_country_revenue(spark, line_stream(spark, _source(data_dir)), work)
-    return spark.read.parquet(f"{work}/revenue").select(
+    return country_revenue_table(spark, work)
+
+
+def country_revenue_table(spark: SparkSession, work: str) -> DataFrame:
+    """Current daily revenue per country from the table the stream keeps."""
+    return current(spark, f"{work}/revenue", ["country", "day"]).select(
         "country", F.col("day").cast("date"), F.col("lines").cast("long"),
         F.col("revenue").cast("double"))

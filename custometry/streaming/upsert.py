@@ -1,42 +1,35 @@
-"""Keyed upserts into a partitioned Parquet table from ``foreachBatch``.
+"""Keyed upserts from ``foreachBatch`` into an append-only table.
 
 Each micro-batch delivers the *current* values of the keys it changed (the
-streaming aggregation runs in update mode), never deltas. The batch rewrites
-only the partitions those keys live in: old rows of other keys are kept, rows
-of changed keys are replaced. Because values are absolute, replaying a batch
-after a failure writes the same result, which together with the query's
-checkpoint gives exactly-once tables.
+streaming aggregation runs in update mode), never deltas. The batch is
+appended as its own ``batch_id`` partition, and the table's current state is
+the row of each key from its latest batch. A replayed batch after a failure
+finds its partition already committed and writes nothing, which together with
+the query's checkpoint gives exactly-once tables. Nothing is ever deleted;
+a periodic compaction can write ``current(...)`` to a new folder.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.session import reliable_checkpoint
-
-
-def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def upsert(updates: DataFrame, table: str, keys: list[str], partition_col: str) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` inside ``table``,
-    rewriting only the partitions (values of ``partition_col``) they touch."""
-    spark = updates.sparkSession
-    updates = updates.persist()
-    existing = _read_existing(spark, table)
-    if existing is not None:
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        old = (existing.where(F.col(partition_col).isin(touched))
-               .join(updates.select(*keys), keys, "left_anti"))
-        merged = reliable_checkpoint(old.unionByName(updates))
-    else:
-        merged = updates
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table))
-    updates.unpersist()
+from custometry.sources.sinks import is_committed, write_once
+
+BATCH_COLUMN = "batch_id"
+
+
+def upsert(updates: DataFrame, table: str, batch_id: int) -> None:
+    """Record the current values of the keys changed in one micro-batch."""
+    path = f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    if is_committed(updates.sparkSession, path):
+        return
+    write_once(updates, path)
+
+
+def current(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """Latest row of every key (one group per key holds at most one row per batch)."""
+    log = spark.read.parquet(table)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
+    return log.groupBy(*keys).agg(latest).select(*keys, "_row.*")

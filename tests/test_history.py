@@ -47,3 +47,18 @@ def test_approx_distinct_within_five_percent(spark, odd_dir):
     assert set(est) == set(exact)
     for c, n in exact.items():
         assert est[c] == pytest.approx(n, rel=0.05, abs=0.5)
+
+
+def test_interrupted_merge_is_completed(spark, odd_dir, scratch):
+    from custometry.sources.tables import invoice_lines
+    lines = invoice_lines(spark, odd_dir)
+    table = f"{scratch}/totals"
+    v1 = history_jobs.build_totals(spark, lines, "Year 2023", table)
+    full = history_jobs.merge_totals(spark, lines, "Year 2024", v1, f"{scratch}/done/v2")
+    # an interrupted merge: the ledger was written, the customer totals were not
+    partial = f"{table}/v2"
+    spark.read.parquet(f"{full}/ledger").write.parquet(f"{partial}/ledger")
+    history_jobs.merge_totals(spark, lines, "Year 2024", v1, partial)
+    a = sorted(map(tuple, spark.read.parquet(f"{full}/customers").collect()))
+    b = sorted(map(tuple, spark.read.parquet(f"{partial}/customers").collect()))
+    assert a == b

@@ -29,6 +29,4 @@ def test_restart_neither_loses_nor_double_counts(spark, small_dir, scratch):
     jobs.run_country_revenue(spark, jobs.line_stream(spark, f"{source}/*", 1), work)
     con = duck(small_dir)
     assert_same(jobs.customer_metrics_table(spark, work), con, stream_sql.STREAMING_RFM_METRICS)
-    revenue = spark.read.parquet(f"{work}/revenue").select(
-        "country", F.col("day").cast("date"), "lines", "revenue")
-    assert_same(revenue, con, stream_sql.STREAMING_COUNTRY_REVENUE)
+    assert_same(jobs.country_revenue_table(spark, work), con, stream_sql.STREAMING_COUNTRY_REVENUE)
