@@ -33,6 +33,18 @@ MAX_BUCKETS = 1024
 SAMPLES_PER_BUCKET = 40
 _SEED = 20240601
 _BUCKET = "_order_bucket"
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+               rows: int | None = None) -> DataFrame:
+    """Join a per-group table, broadcasting it only when it has at most
+    ``BROADCAST_MAX_ROWS`` rows (``rows`` when known, else counted); larger
+    tables take a regular shuffle join."""
+    if rows is None:
+        rows = small.count()
+    side = F.broadcast(small) if rows <= BROADCAST_MAX_ROWS else small
+    return df.join(side, on, how)
 
 
 def _lex_greater(cols: list[str], types: list, values: tuple) -> Column:
@@ -139,14 +151,13 @@ def grouped_rank(df: DataFrame, group_cols: list[str], order_cols: list[str],
     """Rank within each group (1..n_g) without a window per group.
 
     One global rank over (group, keys), minus each group's first rank, taken
-    from a small per-group aggregate joined back by broadcast (one row per
-    group).
+    from a per-group aggregate (one row per group, broadcast when small).
     """
     if not group_cols:
         return global_rank(df, order_cols, out, n=n)
     ranked = global_rank(df, list(group_cols) + list(order_cols), "_grank", n=n)
     starts = ranked.groupBy(*group_cols).agg(F.min("_grank").alias("_gstart"))
-    return (ranked.join(F.broadcast(starts), list(group_cols))
+    return (join_small(ranked, starts, list(group_cols))
             .withColumn(out, (F.col("_grank") - F.col("_gstart") + 1).cast("long"))
             .drop("_grank", "_gstart"))
 
@@ -206,7 +217,8 @@ def quantile_edges(df: DataFrame, value: str, probs: list,
             schema = ", ".join(f"`{c}` {hist.schema[c].dataType.simpleString()}" for c in group_cols)
             targets = df.sparkSession.createDataFrame(
                 [tuple(g) + (i,) for g, idx in needed.items() for i in idx], schema + ", _t long")
-            found = (cum.join(F.broadcast(targets), group_cols).where(inside)
+            rows = sum(len(idx) for idx in needed.values())
+            found = (join_small(cum, targets, group_cols, rows=rows).where(inside)
                      .select("_cum", "_w", value).distinct().collect())
         ranges = sorted((int(r[0]) - int(r[1]), int(r[0]), r[2]) for r in found)
 
@@ -282,7 +294,7 @@ def bins_from_edges(df: DataFrame, value: str, edges: dict[tuple, list[float]],
         for b in range(1, k):
             col = col.when(v <= F.col(f"_e{b}"), F.lit(b))
         col = col.otherwise(F.lit(k))
-        res = (df.join(F.broadcast(edge_df), group_cols, "left")
+        res = (join_small(df, edge_df, group_cols, "left", rows=len(rows))
                .withColumn(out, F.when(F.col("_e0").isNull(), F.lit(None).cast("int"))
                            .otherwise(col))
                .drop(*[f"_e{j}" for j in range(k + 1)]))

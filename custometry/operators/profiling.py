@@ -77,6 +77,7 @@ def describe(df: DataFrame, columns: list[str] | None = None,
     rows = [(c, *edges.get((c,), [None] * len(probs))) for c in columns]
     spark = df.sparkSession
     pct = spark.createDataFrame(rows, "column string, " + ", ".join(f"{n} double" for n in names))
+    # pct has one row per described column
     return moments.join(F.broadcast(pct), "column").select(
         "column", "count", "mean", "std", "min", *names, "max")
 
@@ -133,6 +134,7 @@ def histograms(df: DataFrame, columns: list[str], bins: int = 20) -> DataFrame:
              .when((guess > 1) & (F.col("value") < lower_of(guess)), guess - 1)
              .when((guess < bins) & (F.col("value") >= lower_of(guess + 1)), guess + 1)
              .otherwise(guess))
+    # bounds has one row per metric
     counted = (long.join(F.broadcast(bounds), "metric")
                .withColumn("bin", fixed.cast("int"))
                .groupBy("metric", "bin").agg(F.count(F.lit(1)).alias("customers")))

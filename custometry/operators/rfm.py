@@ -23,6 +23,7 @@ from custometry.operators.ordering import (
     bins_from_edges,
     equal_bin_probs,
     grouped_rank,
+    join_small,
     quantile_edges,
 )
 
@@ -104,7 +105,7 @@ def frequency_scores(metrics: DataFrame, id_col: str, group_cols: list[str] | No
     ranked = grouped_rank(metrics, group_cols, ["frequency", id_col], "_frank", n=n_rows)
     if group_cols:
         sizes = metrics.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-        ranked = ranked.join(F.broadcast(sizes), group_cols)
+        ranked = join_small(ranked, sizes, group_cols)
         n = F.col("_n")
     else:
         n = F.lit(n_rows)

@@ -138,6 +138,7 @@ def box_stats(spark: SparkSession, data_dir: str, sheet: str = DEFAULT_SHEET) ->
         rows, "column string, stage string, q1 double, median double, q3 double, "
               "lo double, hi double")
     inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
+    # limits has one row per (column, stage): four rows
     return (values.join(F.broadcast(limits), ["column", "stage"])
             .groupBy("column", "stage", "q1", "median", "q3")
             .agg(F.min(F.when(inside, F.col("value"))).alias("whisker_low"),

@@ -125,6 +125,7 @@ def hierarchical_segmentation(spark: SparkSession, data_dir: str, n_clusters: in
     labels = spark.createDataFrame(
         [(i, number[int(c)]) for i, c in enumerate(leaf_cluster.tolist())], "_leaf int, cluster int")
     leaf_map = tree.point_keys.join(labels, "_leaf")
+    # leaf_map has one row per leaf point, at most linkage.MAX_POINTS
     return (keyed.join(F.broadcast(leaf_map), tree.key_cols)
             .select("customer_id", "recency", "frequency", "monetary", "cluster"))
 
