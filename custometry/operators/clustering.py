@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ["monetary", "frequency", "recency"]
+ROWS_PER_TASK = 100_000
 MAX_POLISH_STEPS = 100
 MAX_SILHOUETTE_ANCHORS = 3000
 
@@ -44,6 +45,20 @@ def minmax_features(df: DataFrame, columns: list[str], suffix: str = "_scaled")
     return df.withColumns(out)
 
 
+def _sized(points: DataFrame) -> DataFrame:
+    """Cache the points in about ``ROWS_PER_TASK`` rows per partition, so the
+    many small passes of an iterative fit do not pay for idle tasks."""
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    n = points.count()
+    target = max(1, -(-n // ROWS_PER_TASK))
+    if target < points.rdd.getNumPartitions():
+        sized = points.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
+        sized.count()
+        points.unpersist()
+        return sized
+    return points
+
+
 def _sq_dist(cols: list[str], center) -> Column:
     expr = None
     for c, v in zip(cols, center):
@@ -238,7 +253,7 @@ def kmeans_many(df: DataFrame, ks: list[int], features: list[str] | None = None,
     shared passes over min-max scaled ``features``."""
     features = features or FEATURES
     scaled_cols = [f"{c}_scaled" for c in features]
-    points = minmax_features(df, features).persist(StorageLevel.MEMORY_AND_DISK)
+    points = _sized(minmax_features(df, features))
     configs = [(k, base_seed + s) for k in ks for s in range(n_init)]
     fits = _fits(points, scaled_cols, configs, max_iter, id_col)
     out = {}
@@ -268,8 +283,7 @@ def inertia_curve(df: DataFrame, k_values: list[int], features: list[str] | None
     """(k, cost) for each k; the features are scaled and cached once."""
     features = features or FEATURES
     scaled_cols = [f"{c}_scaled" for c in features]
-    points = minmax_features(df, features).select(id_col, *scaled_cols).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    points = _sized(minmax_features(df, features).select(id_col, *scaled_cols))
     distinct = points.select(*scaled_cols).distinct().count()
     fitted = [k for k in k_values if 1 < k <= distinct]
     configs = [(k, base_seed + s) for k in fitted for s in range(n_init)]
