@@ -22,6 +22,7 @@ from custometry.functions.columns import line_total, midnight_after, whole_days
 from custometry.operators.ordering import (
     bins_from_edges,
     equal_bin_probs,
+    global_rank,
     grouped_rank,
     join_small,
     quantile_edges,
@@ -96,19 +97,36 @@ def rfm_metrics(lines: DataFrame, as_of: Column | None = None,
 
 def frequency_scores(metrics: DataFrame, id_col: str, group_cols: list[str] | None = None,
                      k: int = SCORE_BINS, out: str = "frequency_score",
-                     n_rows: int | None = None) -> DataFrame:
+                     n_rows: int | None = None,
+                     group_sizes: dict[tuple, int] | None = None) -> DataFrame:
     """Score = max(1, ceil((rank - 1) * k / (n - 1))) over the unique rank of
-    (frequency, id) ascending, per group. ``n_rows`` is the known row count."""
+    (frequency, id) ascending, per group. ``n_rows`` is the known row count
+    and ``group_sizes`` the known customers per group, when available."""
     group_cols = list(group_cols or [])
-    if n_rows is None:
-        n_rows = metrics.count()
-    ranked = grouped_rank(metrics, group_cols, ["frequency", id_col], "_frank", n=n_rows)
-    if group_cols:
+    if not group_cols:
+        if n_rows is None:
+            n_rows = metrics.count()
+        ranked = global_rank(metrics, ["frequency", id_col], "_frank", n=n_rows)
+        n = F.lit(n_rows)
+    elif group_sizes is None:
+        ranked = grouped_rank(metrics, group_cols, ["frequency", id_col], "_frank", n=n_rows)
         sizes = metrics.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
         ranked = join_small(ranked, sizes, group_cols)
         n = F.col("_n")
     else:
-        n = F.lit(n_rows)
+        # Groups come first in the global order, so each group's ranks start
+        # right after the customers of all earlier groups.
+        rows, start = [], 0
+        for g in sorted(group_sizes):
+            rows.append(tuple(g) + (start, group_sizes[g]))
+            start += group_sizes[g]
+        schema = ", ".join(f"`{c}` {metrics.schema[c].dataType.simpleString()}" for c in group_cols)
+        starts = metrics.sparkSession.createDataFrame(rows, schema + ", _start long, _n long")
+        ranked = global_rank(metrics, group_cols + ["frequency", id_col], "_grank", n=start)
+        ranked = (join_small(ranked, starts, group_cols, rows=len(rows))
+                  .withColumn("_frank", F.col("_grank") - F.col("_start"))
+                  .drop("_grank", "_start"))
+        n = F.col("_n")
     score = F.ceil(F.try_divide((F.col("_frank") - 1) * k, n - 1))
     return (ranked.withColumn(out, F.greatest(F.lit(1), F.coalesce(score, F.lit(1))).cast("int"))
             .drop("_frank", "_n"))
@@ -123,7 +141,8 @@ def rfm_scores(metrics: DataFrame, id_col: str = "customer_id",
     scored = bins_from_edges(base, "recency", edges["recency"], "_rbin", group_cols)
     scored = bins_from_edges(scored, "monetary", edges["monetary"], "monetary_score", group_cols)
     n_rows = sum(edges["_rows"].values())
-    scored = frequency_scores(scored, id_col, group_cols, n_rows=n_rows)
+    scored = frequency_scores(scored, id_col, group_cols, n_rows=n_rows,
+                              group_sizes=edges["_rows"] if group_cols else None)
     return scored.select(
         *base.columns,
         (F.lit(SCORE_BINS + 1) - F.col("_rbin")).cast("int").alias("recency_score"),
