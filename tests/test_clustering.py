@@ -84,3 +84,16 @@ def test_hierarchical_cut_labels_every_customer(spark, odd_dir):
     assert labels.count() == rfm_jobs.rfm_metrics(spark, odd_dir).count()
     assert {r[0] for r in labels.select("cluster").distinct().collect()} == {1, 2, 3, 4, 5}
     assert labels.where(F.col("cluster").isNull()).count() == 0
+
+
+def test_kmeans_job_keeps_every_customer_at_its_nearest_mean(spark, odd_dir):
+    from custometry.plans import cluster_jobs
+    labels = cluster_jobs.kmeans_segmentation_transactions(spark, odd_dir, n_init=3)
+    scaled = clustering.minmax_features(labels, clustering.FEATURES).toPandas()
+    cols = [f"{c}_scaled" for c in clustering.FEATURES]
+    means = scaled.groupby("cluster")[cols].mean()
+    assert sorted(means.index) == list(range(1, 7))
+    x = scaled[cols].to_numpy()
+    d = ((x[:, None, :] - means.to_numpy()[None, :, :]) ** 2).sum(axis=2)
+    own = d[np.arange(len(x)), scaled["cluster"].to_numpy() - 1]
+    assert (own <= d.min(axis=1) + 1e-12).all()

@@ -116,3 +116,25 @@ def test_distributed_and_local_fit_agree(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(lmod, "LOCAL_STATS_ROWS", 0)
     spread = lmod.fit_gamma_gamma(summary, 0.01)
     assert spread.objective == pytest.approx(local.objective, rel=1e-9)
+
+
+def test_predicted_value_matches_numpy_recomputation(spark, odd_dir):
+    rows = model_jobs.predicted_cltv_fixed(spark, odd_dir).collect()
+    x = np.array([r["frequency"] for r in rows], dtype=float)
+    tx = np.array([r["recency_weeks"] for r in rows])
+    age = np.array([r["tenure_weeks"] for r in rows])
+    m = np.array([r["monetary_avg"] for r in rows])
+
+    def direct_y(t):
+        c = A + B + x - 1
+        z = t / (ALPHA + age + t)
+        h = (1 - z) ** (R + x) * lm.hyp2f1(R + x, B + x, c, z)
+        return c / (A - 1) * (1 - h) / (1 + A / (B + x - 1) * ((ALPHA + age) / (ALPHA + tx)) ** (R + x))
+
+    value = 6.25 * (15.44 + x * m) / (6.25 * x + 3.74 - 1)
+    f = 4.345
+    clv = sum(value * (direct_y(i * f) - (direct_y((i - 1) * f) if i > 1 else 0.0)) / 1.01 ** i
+              for i in range(1, 4))
+    got = np.array([r["clv"] for r in rows])
+    assert np.allclose(got, clv, rtol=1e-8)
+    assert np.allclose([r["expected_purchases_12w"] for r in rows], direct_y(12.0), rtol=1e-8)
