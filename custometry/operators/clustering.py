@@ -25,6 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custometry.session import reliable_checkpoint
+
 FEATURES = ["monetary", "frequency", "recency"]
 ROWS_PER_TASK = 100_000
 MAX_POLISH_STEPS = 100
@@ -46,17 +48,18 @@ def minmax_features(df: DataFrame, columns: list[str], suffix: str = "_scaled")
 
 
 def _sized(points: DataFrame) -> DataFrame:
-    """Cache the points in about ``ROWS_PER_TASK`` rows per partition, so the
-    many small passes of an iterative fit do not pay for idle tasks."""
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    n = points.count()
+    """The points for an iterative fit: about ``ROWS_PER_TASK`` rows per
+    partition (so many small passes do not pay for idle tasks), written to the
+    shared checkpoint folder (so a lost executor costs a re-read, not the
+    scan and aggregation behind the points) and cached."""
+    staged = points.persist(StorageLevel.MEMORY_AND_DISK)
+    n = staged.count()
     target = max(1, -(-n // ROWS_PER_TASK))
-    if target < points.rdd.getNumPartitions():
-        sized = points.coalesce(target).persist(StorageLevel.MEMORY_AND_DISK)
-        sized.count()
-        points.unpersist()
-        return sized
-    return points
+    if target < staged.rdd.getNumPartitions():
+        staged = staged.coalesce(target)
+    fixed = reliable_checkpoint(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    points.unpersist()
+    return fixed
 
 
 def _sq_dist(cols: list[str], center) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql.functions import pandas_udf
 
 from custometry.functions import lifetime_math as lm
 from custometry.operators.fitting import FitResult, minimise
+from custometry.session import reliable_checkpoint
 
 WEEKS_PER_MONTH = 4.345
 
@@ -151,6 +152,12 @@ class _Stats:
         if rows <= LOCAL_STATS_ROWS:
             pdf = self.df.toPandas()
             self.local = {c: pdf[c].to_numpy(dtype=float) for c in pdf.columns}
+        else:
+            # Many passes follow: cut the lineage so a lost executor costs a
+            # re-read of the checkpoint, not the summary job behind it.
+            staged = self.df
+            self.df = reliable_checkpoint(staged).persist(StorageLevel.MEMORY_AND_DISK)
+            staged.unpersist()
 
     def sums(self, row_term, points: list[np.ndarray]) -> list[float]:
         if self.local is None:
