@@ -82,6 +82,7 @@ class KMeansResult:
     centers: list[list[float]]  # scaled feature means, in cluster order
     sizes: list[int]
     cost: float                # total within-cluster squared distance
+    scaled: DataFrame | None = None  # labels with the scaled feature columns kept
 
 
 def _means(points: DataFrame, cols: list[str], label: Column, k: int):
@@ -246,7 +247,8 @@ def _finish(points: DataFrame, scaled_cols: list[str], centers: list[list[float]
         labels=labelled.drop("_nn", *scaled_cols),
         centers=[centers[j] for j in order],
         sizes=[int(sizes.get(j, 0)) for j in order],
-        cost=float(cost))
+        cost=float(cost),
+        scaled=labelled.drop("_nn"))
 
 
 def kmeans_many(df: DataFrame, ks: list[int], features: list[str] | None = None, n_init: int = 10,

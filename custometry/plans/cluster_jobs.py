@@ -99,7 +99,7 @@ def kmeans_silhouette_sweep(spark: SparkSession, data_dir: str, k_min: int = 2,
     results = clustering.kmeans_many(customers, list(range(k_min, k_max + 1)), FEATURES, n_init)
     rows = []
     for k, result in results.items():
-        scaled = clustering.minmax_features(result.labels, FEATURES)
+        scaled = result.scaled
         rows.append((k, clustering.silhouette(scaled, SCALED), result.cost))
     return spark.createDataFrame(rows, "k int, silhouette double, inertia double")
 
