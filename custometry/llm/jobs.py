@@ -22,8 +22,10 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts and the one of each that stays."""
-    return (group_equal_texts(read_documents(spark, data_dir))
-            .select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256")))
+    docs = read_documents(spark, data_dir).withColumn(
+        "text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return (group_equal_texts(docs, carry=["text_sha256"])
+            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def test_equal_texts_are_grouped_and_the_largest_id_stays(spark, odd_rows):
 def test_rows_without_an_id_and_repeated_rows_have_a_result(spark):
     rows = [(None, "t" * 100), (None, "t" * 100), (5, "u" * 100), (5, "u" * 100), (5, "v" * 100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = sorted((str(r.doc_id), r.text[0], r.group_size, r.kept) for r in group_equal_texts(docs).collect())
+    found = sorted((str(r.doc_id), r.text[0], r.group_size, r.kept)
+                   for r in group_equal_texts(docs, carry=["text"]).collect())
     assert found == [("5", "u", 2, True), ("5", "u", 2, True), ("5", "v", 1, True),
                      ("None", "t", 2, True), ("None", "t", 2, True)]
     assert drop_shared_lines(docs).where("n_dropped > 0").count() == 0
