@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.llm.exact_dedup import group_equal_texts
+from custometry.llm.language_id import identify_languages
 from custometry.llm.line_dedup import drop_shared_lines
 from custometry.llm.mixing import mix_sources
 
@@ -32,3 +33,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a weighted mix of sources takes from each document."""
     return (mix_sources(read_documents(spark, data_dir), carry=["doc_id"])
             .select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_documents(spark, data_dir)
+    return (identify_languages(docs, docs.where(~held_out))
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"))
