@@ -27,7 +27,8 @@ def text_blocks(column: pa.Array, size: int = 1 << 18) -> Iterator[Block]:
     """The UTF-8 bytes of a string column in blocks of about ``size`` bytes.
 
     Longer texts are cut between words, always at the same places, so memory
-    stays small whatever the texts are. Nulls must have been replaced before.
+    stays small whatever the texts are; blocks of empty texts only are left out. Nulls
+    must have been replaced before.
     """
     column = column.cast(pa.large_string())
     if not len(column):
@@ -58,7 +59,8 @@ def text_blocks(column: pa.Array, size: int = 1 << 18) -> Iterator[Block]:
     while first < len(rows):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
         last = min(last, len(rows))
-        yield Block(text[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], rows[first:last])
+        if bounds[last] > bounds[first]:
+            yield Block(text[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first], rows[first:last])
         first = last
 
 
