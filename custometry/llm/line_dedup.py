@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custometry.llm.text import WHITESPACE, ascii_lower, join_spread
+from custometry.session import reliable_checkpoint
 
 
 def _line_hash(line: Column, min_chars: int) -> Column:
@@ -36,8 +37,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .select("id", F.explode(F.array_distinct(hashes)).alias("line"))
             .where(F.col("line").isNotNull())
             .select("id", "line.a", "line.b"))
-    if min_documents > 2:
-        held = held.distinct()
+    # Hashing all text costs far more than writing the hashes, which are read twice.
+    held = reliable_checkpoint(held.distinct() if min_documents > 2 else held)
     shared = (held.groupBy("a", "b")
               .agg(F.min("id").alias("keeper"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
               .where((F.col("n") >= min_documents) & (F.col("keeper") < F.col("last")))
