@@ -9,7 +9,7 @@ from custometry.llm.exact_dedup import group_equal_texts
 from custometry.llm.language_id import identify_languages
 from custometry.llm.line_dedup import drop_shared_lines
 from custometry.llm.mixing import mix_sources
-from custometry.llm.pieces import decode_pieces, encode_pieces
+from custometry.llm.pieces import encode_pieces
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,5 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subword_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword ids of each document under merge dropout, and whether they decode to its text."""
-    encoded = encode_pieces(read_documents(spark, data_dir).select("doc_id", "text"))
-    return (decode_pieces(encoded, text_col="decoded")
-            .select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                    F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")))
+    return (encode_pieces(read_documents(spark, data_dir).select("doc_id", "text"), lossless_col="lossless")
+            .select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "lossless"))

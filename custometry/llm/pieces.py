@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -222,8 +223,15 @@ def _encode_chars(chars: np.ndarray, bounds: np.ndarray, keys: np.ndarray, vocab
     return out, np.diff(np.append(0, ends)[bounds])
 
 
+def _spelled(ids: np.ndarray, bounds: np.ndarray, spelling: list[bytes]) -> Iterator[bytes]:
+    """The UTF-8 text of each stretch of ids, without the space that every encoding starts with."""
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        yield b"".join(map(spelling.__getitem__, ids[start:end].tolist()))[1:]
+
+
 def encode_pieces(docs: DataFrame, model_file: str | None = None, dropout: float = 0.1, seed: int = 0,
-                  id_col: str = "doc_id", text_col: str = "text", pieces_col: str = "pieces") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", pieces_col: str = "pieces",
+                  lossless_col: str | None = None) -> DataFrame:
     """Add the subword ids of every text, segmented anew for each ``seed``.
 
     Within a word, merges come up best first and each is skipped with probability
@@ -232,7 +240,9 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, dropout: float
     of the same text. A dropout of 0 gives the model's usual encoding.
 
     Returns the rows and columns of ``docs`` with ``pieces_col``, an array of ids.
-    An empty text has no ids, a null text a null array. ``model_file`` is a local
+    An empty text has no ids, a null text a null array. ``lossless_col`` names a
+    further column, if wanted, which says whether the ids were decoded again and
+    gave the text (null for a null text). ``model_file`` is a local
     file of the driver and defaults to piece_bpe_32k.model in TOKENIZER_DIR.
     """
     if not 0 <= dropout <= 1:
@@ -240,7 +250,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, dropout: float
     vocabulary = docs.sparkSession.sparkContext.broadcast(_load(model_file))
     limit = int(dropout * 2**32)
 
-    def encode(column: pa.Array, keys: np.ndarray) -> pa.Array:
+    def encode(column: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found, counts, read = [np.zeros(0, np.int32)], np.zeros(len(column), np.int64), np.zeros(len(column), np.int64)
         for block in text_blocks(column, 1 << 20):
             begins = (block.data & 0xC0) != 0x80
@@ -256,15 +266,24 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, dropout: float
             found.append(ids)
             np.add.at(counts, block.rows, n)
             np.add.at(read, block.rows, np.diff(bounds))
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)),
-                                        pa.array(np.concatenate(found)))
+        return np.concatenate(found), np.append(0, np.cumsum(counts)).astype(np.int32)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("pieces array<int>, lossless boolean")
     def pieces(text: pa.Array, key: pa.Array) -> pa.Array:
-        return encode(text, key.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
-
-    found = pieces(F.coalesce(F.col(text_col), F.lit("")), F.xxhash64(F.lit(seed), F.col(id_col)))
-    return docs.withColumn(pieces_col, F.when(F.col(text_col).isNotNull(), found))
+        ids, bounds = encode(text, key.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+        same = [None] * len(text)
+        if lossless_col:
+            same = [t.as_buffer().to_pybytes() == back if len(back) else not t.as_py()
+                    for t, back in zip(text, _spelled(ids, bounds, vocabulary.value.spelling))]
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids)), pa.array(same, pa.bool_())],
+            ["pieces", "lossless"])
+
+    found = F.when(F.col(text_col).isNotNull(),
+                   pieces(F.coalesce(F.col(text_col), F.lit("")), F.xxhash64(F.lit(seed), F.col(id_col))))
+    rows = docs.select("*", found.alias("_found"))
+    added = {pieces_col: F.col("_found.pieces")} | ({lossless_col: F.col("_found.lossless")} if lossless_col else {})
+    return rows.withColumns(added).drop("_found")
 
 
 def decode_pieces(rows: DataFrame, model_file: str | None = None, pieces_col: str = "pieces",
@@ -274,11 +293,8 @@ def decode_pieces(rows: DataFrame, model_file: str | None = None, pieces_col: st
 
     @F.arrow_udf("string")
     def spell(pieces: pa.Array) -> pa.Array:
-        bounds, ids = pieces.offsets.to_numpy(), pieces.values.to_numpy()
-        texts = []
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            spelled = b"".join(map(spelling.value.__getitem__, ids[start:end].tolist()))
-            texts.append(spelled[1:].decode(errors="replace"))
+        texts = [text.decode(errors="replace") for text in
+                 _spelled(pieces.values.to_numpy(), pieces.offsets.to_numpy(), spelling.value)]
         return pa.array(texts, pa.string())
 
     found = spell(F.coalesce(F.col(pieces_col), F.array().cast("array<int>")))

@@ -63,10 +63,11 @@ def model():
 
 def test_pieces_decode_to_the_text_and_vary_with_the_seed(spark, model):
     odd = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(ODD)], "doc_id long, text string, ids string")
-    one = pieces.encode_pieces(odd, model, dropout=0.3)
+    one = pieces.encode_pieces(odd, model, dropout=0.3, lossless_col="lossless")
     back = pieces.decode_pieces(one, model, text_col="decoded").collect()
     assert [r.decoded for r in back] == [r.text for r in back] and len(back) == len(ODD)
     assert back[0].pieces is None and back[1].pieces == []
+    assert [r.lossless for r in back] == [None] + [True] * (len(ODD) - 1)
     again = {r.doc_id: r.pieces for r in pieces.encode_pieces(odd.repartition(3), model, dropout=0.3).collect()}
     assert again == {r.doc_id: r.pieces for r in back}
     other = {r.doc_id: r.pieces for r in pieces.encode_pieces(odd, model, dropout=0.3, seed=1).collect()}
