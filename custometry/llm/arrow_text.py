@@ -71,3 +71,51 @@ def sum_pieces(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     if len(filled):
         out[filled] = np.add.reduceat(values, bounds[filled], axis=0)
     return out
+
+
+_BASE = 0x5851F42D4C957F2D
+_BYTE_VALUES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64, endpoint=False)[LOWER]
+
+
+def mix64(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers so that all bits depend on all."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _powers(size: int, base: int) -> np.ndarray:
+    powers = np.full(size, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each lower-cased word of a block, and the piece it lies in.
+
+    A word's hash is a polynomial of its bytes, taken from running sums over the
+    block, so the time doesn't depend on the number of words.
+    """
+    inside = ~IS_SPACE[block.data]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    cuts = block.bounds[1:-1]
+    cuts = cuts[(cuts > 0) & (cuts < len(inside))]
+    begins[cuts], ends[cuts - 1] = inside[cuts], inside[cuts - 1]
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
+    terms = _BYTE_VALUES[block.data] * _powers(len(inside), _BASE)
+    sums = np.cumsum(terms)
+    sums = sums[ends] - sums[begins] + terms[begins]
+    hashes = mix64(sums * _powers(len(inside), pow(_BASE, -1, 2**64))[begins] + (ends - begins).astype(np.uint64))
+    return hashes, np.searchsorted(block.bounds, begins, "right") - 1
+
+
+def row_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of a whole column in order, and the bounds of each row's words."""
+    found, counts = [np.zeros(0, np.uint64)], np.zeros(len(column) + 1, np.int64)
+    for block in text_blocks(column):
+        hashes, piece = word_hashes(block)
+        found.append(hashes)
+        counts[1:] += np.bincount(block.rows[piece], minlength=len(column))
+    return np.concatenate(found), np.cumsum(counts)

@@ -9,6 +9,7 @@ from custometry.llm.exact_dedup import group_equal_texts
 from custometry.llm.language_id import identify_languages
 from custometry.llm.line_dedup import drop_shared_lines
 from custometry.llm.mixing import mix_sources
+from custometry.llm.near_dedup import link_near_duplicates
 from custometry.llm.pieces import encode_pieces
 
 
@@ -48,3 +49,8 @@ def subword_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword ids of each document under merge dropout, and whether they decode to its text."""
     return (encode_pieces(read_documents(spark, data_dir).select("doc_id", "text"), lossless_col="lossless")
             .select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "lossless"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents; the smallest id of each group stays."""
+    return link_near_duplicates(read_documents(spark, data_dir))
