@@ -11,6 +11,7 @@ from custometry.llm.line_dedup import drop_shared_lines
 from custometry.llm.mixing import mix_sources
 from custometry.llm.near_dedup import link_near_duplicates
 from custometry.llm.pieces import encode_pieces
+from custometry.llm.vector_dedup import link_vectors
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,8 @@ def subword_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents; the smallest id of each group stays."""
     return link_near_duplicates(read_documents(spark, data_dir))
+
+
+def vector_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings; the smallest id of each group stays."""
+    return link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
