@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from custometry.llm.exact_dedup import group_equal_texts
 from custometry.llm.language_id import identify_languages
+from custometry.llm.language_model import score_texts
 from custometry.llm.line_dedup import drop_shared_lines
 from custometry.llm.mixing import mix_sources
 from custometry.llm.near_dedup import link_near_duplicates
@@ -60,3 +61,11 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings; the smallest id of each group stays."""
     return link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document; a tenth of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = read_documents(spark, data_dir)
+    return (score_texts(docs, docs.where(~held_out))
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))

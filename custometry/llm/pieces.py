@@ -247,10 +247,10 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, dropout: float
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_load(model_file))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(_load(model_file)))
     limit = int(dropout * 2**32)
 
-    def encode(column: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(column: pa.Array, keys: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         found, counts, read = [np.zeros(0, np.int32)], np.zeros(len(column), np.int64), np.zeros(len(column), np.int64)
         for block in text_blocks(column, 1 << 20):
             begins = (block.data & 0xC0) != 0x80
@@ -262,7 +262,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, dropout: float
             chars = np.insert(chars, bounds[:-1][opened], 0x20)
             bounds = bounds + np.append(0, np.cumsum(opened))
             base = keys[block.rows] + read[block.rows].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-            ids, n = _encode_chars(chars, bounds, base, vocabulary.value, limit)
+            ids, n = _encode_chars(chars, bounds, base, vocabulary, limit)
             found.append(ids)
             np.add.at(counts, block.rows, n)
             np.add.at(read, block.rows, np.diff(bounds))
@@ -270,11 +270,12 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, dropout: float
 
     @F.arrow_udf("pieces array<int>, lossless boolean")
     def pieces(text: pa.Array, key: pa.Array) -> pa.Array:
-        ids, bounds = encode(text, key.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+        vocabulary = Vocabulary(*shared.value)
+        ids, bounds = encode(text, key.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), vocabulary)
         same = [None] * len(text)
         if lossless_col:
             same = [t.as_buffer().to_pybytes() == back if len(back) else not t.as_py()
-                    for t, back in zip(text, _spelled(ids, bounds, vocabulary.value.spelling))]
+                    for t, back in zip(text, _spelled(ids, bounds, vocabulary.spelling))]
         return pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids)), pa.array(same, pa.bool_())],
             ["pieces", "lossless"])
