@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,17 @@ def _line_hash(line: Column, min_chars: int) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      min_chars: int = 10, min_documents: int = 2) -> DataFrame:
+                      min_chars: int = 10, min_documents: int = 2, carry: Sequence[str] = ()) -> DataFrame:
     """Keep each line shared by ``min_documents`` or more only in its smallest document.
 
     Lines are compared without surrounding white space and with A-Z lower-cased.
-    Returns every row of ``docs`` as (id, text, n_lines, n_dropped), the text
-    being the lines that stay, in their order. A null or empty text is one empty
+    Returns every row of ``docs`` as (id, text, n_lines, n_dropped) and the columns
+    named in ``carry``, the text being the lines that stay, in their order. A null or empty text is one empty
     line and stays empty. Lines shorter than ``min_chars`` code points always
     stay, and so do repeats inside the smallest document. Rows that repeat an id
     count as one document of that id; rows without an id are left as they are.
     """
-    base = docs.select(F.col(id_col).alias("id"),
+    base = docs.select(F.col(id_col).alias("id"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"),
                        F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1).alias("lines"))
     hashes = F.transform("lines", lambda line: _line_hash(line, min_chars))
     held = (base.where(F.col("id").isNotNull())
@@ -51,6 +53,6 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return (base.join(lost, "id", "left")
             .withColumn("stay", F.when(F.col("lost").isNull(), F.col("lines")).otherwise(stays))
             .select(F.col("id").alias(id_col),
-                    F.array_join("stay", "\n").alias(text_col),
+                    F.array_join("stay", "\n").alias(text_col), *[F.col(f"carried.`{c}`") for c in carry],
                     F.size("lines").cast("long").alias("n_lines"),
                     (F.size("lines") - F.size("stay")).cast("long").alias("n_dropped")))
