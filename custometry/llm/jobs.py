@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from custometry.llm.exact_dedup import group_equal_texts
 from custometry.llm.language_id import identify_languages
 from custometry.llm.language_model import score_texts
+from custometry.llm.licenses import scan_licenses
 from custometry.llm.line_dedup import drop_shared_lines
 from custometry.llm.mixing import mix_sources
 from custometry.llm.near_dedup import link_near_duplicates
@@ -69,3 +70,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     return (score_texts(docs, docs.where(~held_out))
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in each document."""
+    return (scan_licenses(read_documents(spark, data_dir))
+            .select("doc_id", "n_sentences", F.array_sort(F.array_distinct("matches.license")).alias("licenses"), "matches"))
