@@ -125,7 +125,8 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             & (F.col("x.root") != F.col("y.root")) & alike(F.col("x.n"), F.col("y.n"))
             & ((F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    links = stars.unionAll(confirmed(rest)).unionAll(copies)
+    # The first links are already stars around their smallest node.
+    links = parts.select(F.col("root").alias("a"), F.col("node").alias("b")).unionAll(confirmed(rest)).unionAll(copies)
     parts = smallest_reachable(links)
     return (profiles.select("id", "n").join(parts, F.col("id") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
