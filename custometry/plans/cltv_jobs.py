@@ -30,7 +30,8 @@ def clean_lines(spark: SparkSession, data_dir: str, output: str | None = None) -
     path = output or new_work_path(spark, "clean_lines")
     write_table(cleaned, path, partition_by=["sheet"])
     columns = [f.name for f in INVOICE_LINES_SCHEMA.fields] + ["total_price"]
-    return spark.read.parquet(path).select(*columns)
+    # The declared types keep sheet names made of digits as text.
+    return spark.read.schema(cleaned.schema).parquet(path).select(*columns)
 
 
 def value_lines(spark: SparkSession, data_dir: str, sheet: str = DEFAULT_SHEET) -> DataFrame:

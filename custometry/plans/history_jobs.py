@@ -15,7 +15,7 @@ from custometry.operators.snapshots import snapshot_metrics
 from custometry.plans import rfm_jobs
 from custometry.plans.common import DEFAULT_SHEET
 from custometry.session import new_work_path
-from custometry.sources.sinks import write_once, write_table
+from custometry.sources.sinks import finished, write_once, write_table
 from custometry.sources.tables import LINE_COLUMNS, invoice_lines
 
 FIRST_SHEET = "Year 2023"
@@ -88,8 +88,7 @@ def build_totals(spark: SparkSession, lines: DataFrame, sheet: str, table: str)
     tag = _tag(sheet)
     ledger = ledger.withColumn("_n", F.col(f"n_{tag}"))
     version = f"{table}/v1"
-    write_once(ledger, f"{version}/ledger")
-    written = spark.read.parquet(f"{version}/ledger")
+    written = spark.read.parquet(write_once(ledger, f"{version}/ledger"))
     write_once(_customer_totals(written), f"{version}/customers")
     return version
 
@@ -105,7 +104,7 @@ def merge_totals(spark: SparkSession, lines: DataFrame, sheet: str, previous: st
     keeps it, and re-running an interrupted one completes the missing parts
     from the same inputs, so the result does not change. Nothing is deleted.
     """
-    old = spark.read.parquet(f"{previous}/ledger")
+    old = spark.read.parquet(finished(spark, f"{previous}/ledger"))
     new = _sheet_ledger(lines, sheet)
     tag = _tag(sheet)
     if f"n_{tag}" in old.columns:
@@ -119,11 +118,10 @@ def merge_totals(spark: SparkSession, lines: DataFrame, sheet: str, previous: st
     all_counts = counts + [f"n_{tag}"]
     merged = merged.withColumn("_n", F.greatest(*[F.col(c) for c in all_counts]) if len(all_counts) > 1
                                else F.col(all_counts[0]))
-    write_once(merged, f"{version}/ledger")
-    ledger = spark.read.parquet(f"{version}/ledger")
+    ledger = spark.read.parquet(write_once(merged, f"{version}/ledger"))
     touched = new.select("customer_id").distinct()
     recomputed = _customer_totals(ledger.join(touched, "customer_id", "left_semi"))
-    carried = spark.read.parquet(f"{previous}/customers").join(touched, "customer_id", "left_anti")
+    carried = spark.read.parquet(finished(spark, f"{previous}/customers")).join(touched, "customer_id", "left_anti")
     write_once(carried.unionByName(recomputed), f"{version}/customers")
     return version
 
@@ -135,7 +133,7 @@ def incremental_customer_totals(spark: SparkSession, data_dir: str,
     table = output or new_work_path(spark, "customer_totals")
     v1 = build_totals(spark, lines, FIRST_SHEET, table)
     v2 = merge_totals(spark, lines, SECOND_SHEET, v1, f"{table}/v2")
-    return spark.read.parquet(f"{v2}/customers").select(
+    return spark.read.parquet(finished(spark, f"{v2}/customers")).select(
         "customer_id", "total_transaction", "total_unit", "total_price",
         "first_purchase", "last_purchase")
 

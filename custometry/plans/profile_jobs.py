@@ -66,7 +66,7 @@ def audience_min_spend(spark: SparkSession, data_dir: str, output: str | None =
     members, path = _audience(spark, data_dir, LOYAL_SEGMENTS, WOMEN_CATEGORY, output,
                               "audience_min_spend")
     spend = prepare_profiles(spark, data_dir).select(
-        "master_id", (F.col("customer_value_total") / F.col("order_num_total")).alias("avg_spend"))
+        "master_id", F.try_divide("customer_value_total", "order_num_total").alias("avg_spend"))
     result = members.join(spend, "master_id").where(F.col("avg_spend") > min_average)
     write_csv(result, path)
     return result

@@ -41,16 +41,35 @@ def is_committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def finished(spark: SparkSession, path: str) -> str | None:
+    """The folder of the finished attempt to write ``path`` once, if there is one."""
+    attempt = 0
+    while exists(spark, f"{path}/attempt-{attempt}"):
+        if is_committed(spark, f"{path}/attempt-{attempt}"):
+            return f"{path}/attempt-{attempt}"
+        attempt += 1
+    return None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when there is anything at ``path``, finished or not."""
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``path`` unless a complete write is already there.
+    """Write ``df`` under ``path`` unless a finished write is there; returns its folder.
 
-    For deterministic steps that may be re-run: a finished step is kept as
-    it is, and a step that failed before committing left no visible files
-    (only the committer's hidden temporary folder), so appending completes it.
+    Each attempt has a folder of its own, so files that an interrupted attempt
+    left behind are never read, and nothing has to be deleted.
     """
-    if not is_committed(df.sparkSession, path):
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return path
+    done = finished(df.sparkSession, path)
+    if done:
+        return done
+    attempt = 0
+    while exists(df.sparkSession, f"{path}/attempt-{attempt}"):
+        attempt += 1
+    return write_table(df, f"{path}/attempt-{attempt}", partition_by)

@@ -198,4 +198,5 @@ def read_workbook_folder(spark, folder: str) -> DataFrame:
     """A folder of .xlsx files as a binary-file listing."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
             .option("recursiveFileLookup", "true").load(folder)
+            .withColumnRenamed("modificationTime", "modification_time")
             .select(*[F.col(f.name) for f in BINARY_FILE_SCHEMA.fields]))

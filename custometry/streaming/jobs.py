@@ -93,7 +93,8 @@ def run_country_revenue(spark: SparkSession, lines: DataFrame, work: str) -> str
 
 
 def _source(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/{INVOICE_LINES}.parquet*"
+    """A pattern that only the table matches: streams take a folder or a pattern, not a file."""
+    return f"{data_dir.rstrip('/')}/{INVOICE_LINES}.parque[t]"
 
 
 def streaming_rfm_metrics(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.sources.sinks import is_committed, write_once
+from custometry.sources.sinks import is_committed
 
 BATCH_COLUMN = "batch_id"
 
@@ -24,7 +24,8 @@ def upsert(updates: DataFrame, table: str, batch_id: int) -> None:
     path = f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
     if is_committed(updates.sparkSession, path):
         return
-    write_once(updates, path)
+    # Rows left by an interrupted write of this batch hold the same values again.
+    updates.write.mode("append").parquet(path)
 
 
 def current(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from custometry.plans import cltv_jobs, cltv_sql
 from tests.sql_compare import assert_same, duck
@@ -40,3 +41,10 @@ def test_cap_and_clamp_rules(spark):
     fence = {"x": (0.0, 0.0, 0.0, 36.5)}
     assert [r.x for r in outliers.cap(df, fence).collect()] == [36.4, 36.0]
     assert [r.x for r in outliers.clamp(df, fence).collect()] == [36.0, 36.0]
+
+
+def test_sheet_names_of_digits_stay_text(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/invoice_lines.parquet").withColumn("sheet", F.lit("2023"))
+    lines.write.parquet(f"{scratch}/data/invoice_lines.parquet")
+    found = cltv_jobs.clean_lines(spark, f"{scratch}/data", output=f"{scratch}/out")
+    assert dict(found.dtypes)["sheet"] == "string" and found.first().sheet == "2023"

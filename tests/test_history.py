@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from custometry.plans import history_jobs, history_sql, rfm_jobs
 from custometry.operators.ordering import equal_bin_probs, quantile_edges
+from custometry.sources.sinks import finished
+from custometry.sources.tables import invoice_lines
 from tests.sql_compare import assert_same, duck
 
 
@@ -22,9 +24,9 @@ def test_merge_rerun_leaves_same_table(spark, odd_dir, scratch):
     table = f"{scratch}/totals"
     v1 = history_jobs.build_totals(spark, lines, "Year 2023", table)
     v2 = history_jobs.merge_totals(spark, lines, "Year 2024", v1, f"{table}/v2")
-    first = sorted(map(tuple, spark.read.parquet(f"{v2}/customers").collect()))
+    first = sorted(map(tuple, spark.read.parquet(finished(spark, f"{v2}/customers")).collect()))
     history_jobs.merge_totals(spark, lines, "Year 2024", v1, f"{table}/v2")
-    again = sorted(map(tuple, spark.read.parquet(f"{v2}/customers").collect()))
+    again = sorted(map(tuple, spark.read.parquet(finished(spark, f"{v2}/customers")).collect()))
     assert first == again
 
 
@@ -49,16 +51,16 @@ def test_approx_distinct_within_five_percent(spark, odd_dir):
         assert est[c] == pytest.approx(n, rel=0.05, abs=0.5)
 
 
-def test_interrupted_merge_is_completed(spark, odd_dir, scratch):
-    from custometry.sources.tables import invoice_lines
+def test_interrupted_merge_counts_nothing_twice(spark, odd_dir, scratch):
     lines = invoice_lines(spark, odd_dir)
-    table = f"{scratch}/totals"
-    v1 = history_jobs.build_totals(spark, lines, "Year 2023", table)
-    full = history_jobs.merge_totals(spark, lines, "Year 2024", v1, f"{scratch}/done/v2")
-    # an interrupted merge: the ledger was written, the customer totals were not
-    partial = f"{table}/v2"
-    spark.read.parquet(f"{full}/ledger").write.parquet(f"{partial}/ledger")
-    history_jobs.merge_totals(spark, lines, "Year 2024", v1, partial)
-    a = sorted(map(tuple, spark.read.parquet(f"{full}/customers").collect()))
-    b = sorted(map(tuple, spark.read.parquet(f"{partial}/customers").collect()))
-    assert a == b
+    v1 = history_jobs.build_totals(spark, lines, "Year 2023", f"{scratch}/totals")
+    full = history_jobs.merge_totals(spark, lines, "Year 2024", v1, f"{scratch}/full")
+    for part in ("ledger", "customers"):
+        # Half of the rows moved into place, then the write stopped before its marker.
+        left = f"{scratch}/stopped/{part}/attempt-0"
+        spark.read.parquet(finished(spark, f"{full}/{part}")).sample(0.5, seed=1).write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left)
+        assert finished(spark, f"{scratch}/stopped/{part}") is None
+    again = history_jobs.merge_totals(spark, lines, "Year 2024", v1, f"{scratch}/stopped")
+    totals = [sorted(map(tuple, spark.read.parquet(finished(spark, f"{v}/customers")).collect())) for v in (full, again)]
+    assert totals[0] == totals[1]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from custometry.plans import ingest_jobs
 from custometry.sources import profile_loader
 from custometry.sources.tables import CUSTOMER_PROFILES_SCHEMA
-from custometry.sources.workbooks import parse_workbook, parse_workbooks
+from custometry.sources.workbooks import parse_workbook, parse_workbooks, read_workbook_folder
 
 HEADER = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price",
           "Customer ID", "Country"]
@@ -114,3 +114,13 @@ def test_all_channel_rfm_counts_both_sources(spark, small_dir, scratch):
     assert set(got) == set(expected)
     assert all(abs(got[c] - expected[c]) <= 1e-6 * max(1.0, abs(expected[c])) for c in got)
     assert stores.count() > 0
+
+
+def test_workbook_folder_lists_files_for_the_parser(spark, small_dir, tmp_path):
+    row = spark.read.parquet(f"{small_dir}/store_workbooks.parquet").first()
+    (tmp_path / "stores").mkdir()
+    (tmp_path / "stores" / "week_1.xlsx").write_bytes(row.content)
+    (tmp_path / "stores" / "notes.txt").write_text("not a workbook")
+    files = read_workbook_folder(spark, str(tmp_path))
+    assert files.columns == ["path", "modification_time", "length", "content"]
+    assert files.count() == 1 and parse_workbooks(files).where("error IS NULL").count() > 0

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from custometry.plans import profile_jobs, profile_sql
 from tests.sql_compare import assert_same, duck
@@ -24,3 +25,13 @@ def test_audience_csv_round_trip(spark, odd_dir, scratch):
     members = profile_jobs.audience_loyal_women(spark, odd_dir, output=out)
     back = spark.read.option("header", True).csv(out)
     assert sorted(r[0] for r in back.collect()) == sorted(r[0] for r in members.collect())
+
+
+def test_profiles_without_orders_have_no_average(spark, odd_dir, scratch):
+    profiles = spark.read.parquet(f"{odd_dir}/customer_profiles.parquet")
+    idle = profiles.limit(1).withColumns({
+        "master_id": F.lit("00000000-0000-0000-0000-000000000000"),
+        "order_num_total_ever_online": F.lit(0.0), "order_num_total_ever_offline": F.lit(0.0)})
+    profiles.unionByName(idle).write.parquet(f"{scratch}/data/customer_profiles.parquet")
+    found = profile_jobs.audience_min_spend(spark, f"{scratch}/data", output=f"{scratch}/out")
+    assert found.where("avg_spend IS NULL OR avg_spend <= 250").count() == 0

@@ -30,3 +30,12 @@ def test_restart_neither_loses_nor_double_counts(spark, small_dir, scratch):
     con = duck(small_dir)
     assert_same(jobs.customer_metrics_table(spark, work), con, stream_sql.STREAMING_RFM_METRICS)
     assert_same(jobs.country_revenue_table(spark, work), con, stream_sql.STREAMING_COUNTRY_REVENUE)
+
+
+def test_streams_leave_neighbouring_folders_alone(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/invoice_lines.parquet")
+    for name in ("invoice_lines.parquet", "invoice_lines.parquet_old"):
+        lines.write.parquet(f"{scratch}/data/{name}")
+    one = jobs.streaming_country_revenue(spark, small_dir, f"{scratch}/a").groupBy().sum("lines").first()
+    two = jobs.streaming_country_revenue(spark, f"{scratch}/data", f"{scratch}/b").groupBy().sum("lines").first()
+    assert one == two
