@@ -1,18 +1,13 @@
 """Customer clustering on min-max scaled RFM features.
 
 * ``minmax_features``: each feature to [0, 1]; a constant feature becomes 0.
-* ``kmeans``: k-means with k-means++ seeding, restarted with several seeds.
-  All restarts share each pass over the customers: every task assigns its
-  rows for every restart with numpy and emits per-(restart, cluster) sums,
-  which Spark adds up. The cheapest fit is then polished with Lloyd steps run
-  as DataFrame aggregates until no customer changes cluster, so every
-  customer ends in the cluster whose mean is nearest. Clusters are numbered 1..k by their
+* ``kmeans``: the cheapest of several seeded k-means fits, followed by nearest-mean
+  steps until no customer changes cluster. Clusters are numbered 1..k by their
   means in ascending feature order.
-* ``inertia_curve`` / ``elbow``: within-cluster squared distance per k and the
+* ``bisecting``: a hierarchy of clusters, made by splitting one cluster at a time.
+* ``inertia_curve`` / ``knee``: within-cluster squared distance per k and the
   knee of that curve (the largest gap below the chord of the normalised curve).
-* ``silhouette``: mean Euclidean silhouette. Each customer is compared with a
-  bounded, deterministic sample of anchor customers broadcast to the tasks;
-  when the sample holds every customer the value is exact.
+* ``silhouette``: mean silhouette over all customers, by squared distance.
 """
 
 from __future__ import annotations
@@ -20,17 +15,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
+from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custometry.session import reliable_checkpoint
 
 FEATURES = ["monetary", "frequency", "recency"]
-ROWS_PER_TASK = 100_000
-MAX_POLISH_STEPS = 100
-MAX_SILHOUETTE_ANCHORS = 3000
 
 
 def minmax_features(df: DataFrame, columns: list[str], suffix: str = "_scaled") -> DataFrame:
@@ -47,19 +41,11 @@ def minmax_features(df: DataFrame, columns: list[str], suffix: str = "_scaled")
     return df.withColumns(out)
 
 
-def _sized(points: DataFrame) -> DataFrame:
-    """The points for an iterative fit: about ``ROWS_PER_TASK`` rows per
-    partition (so many small passes do not pay for idle tasks), written to the
-    shared checkpoint folder (so a lost executor costs a re-read, not the
-    scan and aggregation behind the points) and cached."""
-    staged = points.persist(StorageLevel.MEMORY_AND_DISK)
-    n = staged.count()
-    target = max(1, -(-n // ROWS_PER_TASK))
-    if target < staged.rdd.getNumPartitions():
-        staged = staged.coalesce(target)
-    fixed = reliable_checkpoint(staged).persist(StorageLevel.MEMORY_AND_DISK)
-    points.unpersist()
-    return fixed
+def _points(df: DataFrame, features: list[str]) -> DataFrame:
+    """The customers with scaled features, alone and as a vector, ready for many passes."""
+    scaled = [f"{c}_scaled" for c in features]
+    fixed = reliable_checkpoint(minmax_features(df, features))
+    return VectorAssembler(inputCols=scaled, outputCol="features").transform(fixed).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _sq_dist(cols: list[str], center) -> Column:
@@ -82,197 +68,77 @@ class KMeansResult:
     centers: list[list[float]]  # scaled feature means, in cluster order
     sizes: list[int]
     cost: float                # total within-cluster squared distance
-    scaled: DataFrame | None = None  # labels with the scaled feature columns kept
-
-
-def _means(points: DataFrame, cols: list[str], label: Column, k: int):
-    rows = (points.withColumn("_lab", label).groupBy("_lab")
-            .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).collect())
-    means = {r["_lab"]: [r[c] for c in cols] for r in rows}
-    sizes = {r["_lab"]: r["_n"] for r in rows}
-    return means, sizes
-
-
-def _uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
-    """Deterministic uniforms in (0, 1) from row ids, a seed and a step."""
-    h = pd.util.hash_array(ids.astype(str)) ^ np.uint64((seed * 1_000_003 + step) * 0x9E3779B97F4A7C15
-                                                          % (1 << 64))
-    h = pd.util.hash_array(h)
-    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53) + 1e-18
-
-
-def _seed_round(points: DataFrame, cols: list[str], id_col: str, seeds: list[int],
-                centers: list[list[list[float]]], step: int) -> list[list[float]]:
-    """One k-means++ draw per restart: a point with probability proportional
-    to its squared distance to the restart's centers (the first draw is
-    uniform). Each task keeps its best exponential-race candidate per restart;
-    the driver keeps the best of those."""
-    cen = [np.asarray(c, dtype=float) for c in centers]
-    width = len(cols)
-
-    def run(batches):
-        best_key = np.full(len(seeds), np.inf)
-        best_pt = np.zeros((len(seeds), width))
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            ids = pdf[id_col].to_numpy()
-            for r, seed in enumerate(seeds):
-                u = _uniform(ids, seed, step)
-                if len(cen[r]) == 0:
-                    w = np.ones(len(x))
-                else:
-                    w = ((x[:, None, :] - cen[r][None, :, :]) ** 2).sum(axis=2).min(axis=1)
-                with np.errstate(divide="ignore"):
-                    key = np.where(w > 0, -np.log(u) / w, np.inf)
-                if len(key) and key.min() < best_key[r]:
-                    i = int(key.argmin())
-                    best_key[r], best_pt[r] = key[i], x[i]
-        yield pd.DataFrame({"r": np.arange(len(seeds), dtype=np.int32), "key": best_key,
-                            **{f"c{j}": best_pt[:, j] for j in range(width)}})
-
-    schema = "r int, key double, " + ", ".join(f"c{j} double" for j in range(width))
-    rows = points.select(id_col, *cols).mapInPandas(run, schema).collect()
-    best: dict = {}
-    for row in rows:
-        if row["key"] < best.get(row["r"], (np.inf, None))[0]:
-            best[row["r"]] = (row["key"], [row[f"c{j}"] for j in range(width)])
-    return [best[r][1] if r in best else None for r in range(len(seeds))]
-
-
-def _lloyd_round(points: DataFrame, cols: list[str], centers: list[list[list[float]]]):
-    """Sums, counts and squared distances per (restart, nearest center), one job."""
-    cen = [np.asarray(c, dtype=float) for c in centers]
-    k = max(len(c) for c in cen)
-    width = len(cols)
-
-    def run(batches):
-        sums = np.zeros((len(cen), k, width))
-        counts = np.zeros((len(cen), k))
-        cost = np.zeros((len(cen), k))
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            for r, c in enumerate(cen):
-                d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-                lab = d.argmin(axis=1)
-                np.add.at(sums[r], lab, x)
-                np.add.at(counts[r], lab, 1)
-                np.add.at(cost[r], lab, d[np.arange(len(x)), lab])
-        rr, jj = np.meshgrid(np.arange(len(cen)), np.arange(k), indexing="ij")
-        keep = (jj < np.array([len(c) for c in cen])[:, None]).ravel()
-        yield pd.DataFrame({"r": rr.ravel()[keep].astype(np.int32), "j": jj.ravel()[keep].astype(np.int32),
-                            "n": counts.ravel()[keep], "cost": cost.ravel()[keep],
-                            **{f"s{i}": sums[:, :, i].ravel()[keep] for i in range(width)}})
-
-    schema = "r int, j int, n double, cost double, " + ", ".join(f"s{i} double" for i in range(width))
-    # One small partial table per task (restarts x k rows); adding them up on
-    # the driver avoids a shuffle stage per iteration.
-    totals: dict = {}
-    for row in points.select(*cols).mapInPandas(run, schema).collect():
-        key = (row["r"], row["j"])
-        acc = totals.setdefault(key, [0.0, 0.0] + [0.0] * width)
-        acc[0] += row["n"]
-        acc[1] += row["cost"]
-        for i in range(width):
-            acc[2 + i] += row[f"s{i}"]
-    return [{"r": r, "j": j, "n": v[0], "cost": v[1], **{f"s{i}": v[2 + i] for i in range(width)}}
-            for (r, j), v in totals.items()]
-
-
-def _fits(points: DataFrame, cols: list[str], configs: list[tuple[int, int]], max_iter: int,
-          id_col: str = "customer_id"):
-    """k-means for several (k, seed) configurations at once: k-means++
-    seeding and Lloyd steps for every configuration share each pass over the
-    points. Returns (centers, cost) per configuration."""
-    seeds = [seed for _, seed in configs]
-    ks = [k for k, _ in configs]
-    centers: list[list[list[float]]] = [[] for _ in configs]
-    for step in range(max(ks)):
-        active = [r for r in range(len(configs)) if len(centers[r]) < ks[r]]
-        drawn = _seed_round(points, cols, id_col, [seeds[r] for r in active],
-                            [centers[r] for r in active], step)
-        for r, pt in zip(active, drawn):
-            if pt is not None:
-                centers[r].append(pt)
-    for r in range(len(configs)):
-        while len(centers[r]) < ks[r]:
-            centers[r].append(list(centers[r][-1]))
-    costs = [0.0] * len(configs)
-    for _ in range(max_iter):
-        rows = _lloyd_round(points, cols, centers)
-        new = [[list(c) for c in cs] for cs in centers]
-        costs = [0.0] * len(configs)
-        for row in rows:
-            r, j = row["r"], row["j"]
-            costs[r] += row["cost"]
-            if row["n"] > 0:
-                new[r][j] = [row[f"s{i}"] / row["n"] for i in range(len(cols))]
-        if new == centers:
-            break
-        centers = new
-    return [(centers[r], costs[r]) for r in range(len(configs))]
-
-
-def polish(points: DataFrame, cols: list[str], centers: list[list[float]],
-           max_steps: int = MAX_POLISH_STEPS) -> tuple[list[list[float]], dict]:
-    """Lloyd steps until assignments are stable; empty clusters are reseeded
-    with the customer farthest from its center (when enough distinct points)."""
-    k = len(centers)
-    sizes: dict = {}
-    for _ in range(max_steps):
-        means, sizes = _means(points, cols, nearest(cols, centers).getField("j"), k)
-        missing = [j for j in range(k) if j not in means]
-        if missing:
-            far = (points.withColumn("_nd", nearest(cols, centers).getField("d"))
-                   .orderBy(F.col("_nd").desc()).limit(len(missing)).collect())
-            for j, row in zip(missing, far):
-                means[j] = [row[c] for c in cols]
-        new = [means[j] for j in range(k)]
-        if new == centers and not missing:
-            break
-        centers = new
-    return centers, sizes
-
-
-def _finish(points: DataFrame, scaled_cols: list[str], centers: list[list[float]]) -> KMeansResult:
-    """Polish, number clusters by their means and label every customer."""
-    k = len(centers)
-    centers, sizes = polish(points, scaled_cols, centers)
-    order = sorted(range(k), key=lambda j: tuple(centers[j]))
-    rank = {j: i + 1 for i, j in enumerate(order)}
-    nn = nearest(scaled_cols, centers)
-    label = F.element_at(F.array(*[F.lit(rank[j]) for j in range(k)]), nn.getField("j") + 1)
-    labelled = points.withColumn("_nn", nn).withColumn("cluster", label.cast("int"))
-    cost = labelled.agg(F.sum(F.col("_nn").getField("d"))).collect()[0][0] or 0.0
-    return KMeansResult(
-        labels=labelled.drop("_nn", *scaled_cols),
-        centers=[centers[j] for j in order],
-        sizes=[int(sizes.get(j, 0)) for j in order],
-        cost=float(cost),
-        scaled=labelled.drop("_nn"))
-
-
-def kmeans_many(df: DataFrame, ks: list[int], features: list[str] | None = None, n_init: int = 10,
-                max_iter: int = 300, base_seed: int = 1,
-                id_col: str = "customer_id") -> dict[int, KMeansResult]:
-    """The best of ``n_init`` seeded fits for each k in ``ks``, all fitted in
-    shared passes over min-max scaled ``features``."""
-    features = features or FEATURES
-    scaled_cols = [f"{c}_scaled" for c in features]
-    points = _sized(minmax_features(df, features))
-    configs = [(k, base_seed + s) for k in ks for s in range(n_init)]
-    fits = _fits(points, scaled_cols, configs, max_iter, id_col)
-    out = {}
-    for k in ks:
-        candidates = [fit for (kk, _), fit in zip(configs, fits) if kk == k]
-        best = min(candidates, key=lambda f: f[1])
-        out[k] = _finish(points, scaled_cols, best[0])
-    return out
+    scaled: DataFrame | None = None  # labels with the scaled features kept
+
+
+def _cheapest(points: DataFrame, k: int, n_init: int, max_iter: int, base_seed: int) -> tuple[list[list[float]], float]:
+    """Means and cost of the best of ``n_init`` seeded fits."""
+    fits = []
+    for seed in range(base_seed, base_seed + n_init):
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6).fit(points)
+        fits.append(([[float(x) for x in c] for c in model.clusterCenters()], float(model.summary.trainingCost)))
+    return min(fits, key=lambda fit: fit[1])
+
+
+def polish(points: DataFrame, cols: list[str], centers: list[list[float]]) -> tuple[list[list[float]], list[int], float]:
+    """Nearest-mean steps until the means stay: (means, sizes, cost).
+
+    Each step lowers the cost, so the steps end. A cluster that loses all its
+    customers is left out.
+    """
+    while True:
+        near = nearest(cols, centers)
+        rows = (points.select(*cols, near.alias("near")).groupBy("near.j")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("near.d").alias("cost"), *[F.avg(c).alias(c) for c in cols])
+                .orderBy("j").collect())
+        means = [[row[c] for c in cols] for row in rows]
+        if len(means) == len(centers) and np.allclose(means, centers, rtol=0, atol=1e-13):
+            return centers, [row["n"] for row in rows], float(sum(row["cost"] for row in rows))
+        centers = means
 
 
 def kmeans(df: DataFrame, k: int = 6, features: list[str] | None = None, n_init: int = 10,
-           max_iter: int = 300, base_seed: int = 1, id_col: str = "customer_id") -> KMeansResult:
-    """Best of ``n_init`` seeded k-means fits on min-max scaled ``features``."""
-    return kmeans_many(df, [k], features, n_init, max_iter, base_seed, id_col)[k]
+           max_iter: int = 300, base_seed: int = 1) -> KMeansResult:
+    """Best of ``n_init`` seeded k-means fits on min-max scaled ``features``.
+
+    With fewer than ``k`` distinct customers there are fewer clusters.
+    """
+    features = features or FEATURES
+    points = _points(df, features)
+    return _kmeans(points, k, [f"{c}_scaled" for c in features], n_init, max_iter, base_seed)
+
+
+def _kmeans(points: DataFrame, k: int, scaled: list[str], n_init: int, max_iter: int, base_seed: int) -> KMeansResult:
+    centers, _ = _cheapest(points, k, n_init, max_iter, base_seed)
+    centers, sizes, cost = polish(points, scaled, centers)
+    order = sorted(range(len(centers)), key=lambda j: centers[j])
+    centers = [centers[j] for j in order]
+    labelled = points.withColumn("cluster", nearest(scaled, centers).getField("j") + 1)
+    return KMeansResult(labels=labelled.drop("features", *scaled), centers=centers, sizes=[sizes[j] for j in order],
+                        cost=cost, scaled=labelled)
+
+
+def kmeans_sweep(df: DataFrame, ks: list[int], features: list[str] | None = None, n_init: int = 1,
+                 max_iter: int = 300, base_seed: int = 1) -> dict[int, KMeansResult]:
+    """A separate k-means result for each k, over features scaled once."""
+    features = features or FEATURES
+    points = _points(df, features)
+    return {k: _kmeans(points, k, [f"{c}_scaled" for c in features], n_init, max_iter, base_seed) for k in ks}
+
+
+def bisecting(df: DataFrame, k: int = 5, features: list[str] | None = None, seed: int = 1) -> DataFrame:
+    """``df`` with ``cluster`` (1..k): clusters from the top of a hierarchy of splits.
+
+    All customers start in one cluster, and clusters are split in two until there
+    are ``k``, or none can be split. They are numbered by their means.
+    """
+    features = features or FEATURES
+    scaled = [f"{c}_scaled" for c in features]
+    points = _points(df, features)
+    labelled = BisectingKMeans(k=k, seed=seed, predictionCol="leaf").fit(points).transform(points)
+    means = labelled.groupBy("leaf").agg(*[F.avg(c).alias(c) for c in scaled]).orderBy(*scaled).collect()
+    number = F.create_map(*[F.lit(x) for i, row in enumerate(means) for x in (row["leaf"], i + 1)]) if means else F.lit(None)
+    return labelled.withColumn("cluster", number[F.col("leaf")]).drop("leaf", "features", *scaled)
 
 
 def total_variance_cost(df: DataFrame, cols: list[str]) -> float:
@@ -283,24 +149,16 @@ def total_variance_cost(df: DataFrame, cols: list[str]) -> float:
 
 
 def inertia_curve(df: DataFrame, k_values: list[int], features: list[str] | None = None,
-                  n_init: int = 1, max_iter: int = 300, base_seed: int = 1,
-                  id_col: str = "customer_id") -> list[tuple[int, float]]:
+                  n_init: int = 1, max_iter: int = 300, base_seed: int = 1) -> list[tuple[int, float]]:
     """(k, cost) for each k; the features are scaled and cached once."""
     features = features or FEATURES
-    scaled_cols = [f"{c}_scaled" for c in features]
-    points = _sized(minmax_features(df, features).select(id_col, *scaled_cols))
-    distinct = points.select(*scaled_cols).distinct().count()
-    fitted = [k for k in k_values if 1 < k <= distinct]
-    configs = [(k, base_seed + s) for k in fitted for s in range(n_init)]
-    costs: dict[int, float] = {}
-    for (k, _), (_, cost) in zip(configs, _fits(points, scaled_cols, configs, max_iter, id_col)):
-        costs[k] = min(costs.get(k, float("inf")), float(cost))
+    points = _points(df, features)
     out = []
     for k in k_values:
         if k == 1:
-            out.append((1, total_variance_cost(points, scaled_cols)))
+            out.append((1, total_variance_cost(points, [f"{c}_scaled" for c in features])))
         else:
-            out.append((k, costs.get(k, 0.0)))
+            out.append((k, _cheapest(points, k, n_init, max_iter, base_seed)[1]))
     points.unpersist()
     return out
 
@@ -321,57 +179,8 @@ def knee(curve: list[tuple[int, float]]) -> int | None:
     return int(xs[i]) if gap[i] > 0 else None
 
 
-def silhouette(labelled: DataFrame, cols: list[str], label: str = "cluster",
-               id_col: str = "customer_id", max_anchors: int = MAX_SILHOUETTE_ANCHORS,
-               seed: int = 7) -> float:
-    """Mean Euclidean silhouette of a labelling.
-
-    Distances are taken to a deterministic sample of at most about
-    ``max_anchors`` anchor rows (all rows when there are fewer), broadcast to
-    the tasks; each task scores its own rows with numpy.
-    """
-    base = labelled.select(id_col, label, *cols).persist(StorageLevel.MEMORY_AND_DISK)
-    n = base.count()
-    if n < 2:
+def silhouette(labelled: DataFrame, label: str = "cluster") -> float:
+    """Mean silhouette of labelled ``features`` vectors over all rows, by squared distance; 0 for a single cluster."""
+    if labelled.select(label).distinct().count() < 2:
         return 0.0
-    fraction = min(1.0, max_anchors / n)
-    anchors_df = base if fraction >= 1.0 else base.sample(False, fraction, seed)
-    anchors = anchors_df.toPandas()
-    spark = labelled.sparkSession
-    bc = spark.sparkContext.broadcast((
-        anchors[id_col].to_numpy(), anchors[label].to_numpy(),
-        anchors[cols].to_numpy(dtype=float)))
-
-    def score_rows(x, own, own_ids, ids, labs, pts, clusters):
-        d = np.sqrt(((x[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
-        is_self = own_ids[:, None] == ids[None, :]
-        a = np.zeros(len(x))
-        b = np.full(len(x), np.inf)
-        own_size = np.zeros(len(x))
-        for c in clusters:
-            member = labs == c
-            sums = d[:, member].sum(axis=1)
-            counts = member.sum() - is_self[:, member].sum(axis=1)
-            mean = np.divide(sums, counts, out=np.zeros_like(sums), where=counts > 0)
-            mine = own == c
-            a = np.where(mine, mean, a)
-            own_size = np.where(mine, counts, own_size)
-            b = np.where(~mine & (counts > 0), np.minimum(b, mean), b)
-        return np.where((own_size > 0) & np.isfinite(b),
-                        (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
-
-    def score(batches):
-        ids, labs, pts = bc.value
-        clusters = np.unique(labs)
-        step = max(1, 2_000_000 // max(1, len(ids)))
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
-            own = pdf[label].to_numpy()
-            own_ids = pdf[id_col].to_numpy()
-            parts = [score_rows(x[i:i + step], own[i:i + step], own_ids[i:i + step],
-                                ids, labs, pts, clusters) for i in range(0, len(pdf), step)]
-            yield pd.DataFrame({"s": np.concatenate(parts) if parts else np.zeros(0)})
-
-    result = base.mapInPandas(score, "s double").agg(F.avg("s")).collect()[0][0]
-    base.unpersist()
-    return float(result or 0.0)
+    return ClusteringEvaluator(predictionCol=label, distanceMeasure="squaredEuclidean").evaluate(labelled)

@@ -1,5 +1,5 @@
 """Clustering jobs: k-means segments of invoice-line and profile customers,
-the cost curve, the elbow, silhouettes, and average-linkage segments."""
+the cost curve, the elbow, silhouettes, and segments from a hierarchy of splits."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custometry.operators import clustering, linkage
+from custometry.operators import clustering
 from custometry.operators.profiles import prepare, rfm_metrics as profile_metrics
 from custometry.plans import rfm_jobs
 from custometry.plans.common import DEFAULT_SHEET
@@ -18,13 +18,16 @@ from custometry.sources.tables import customer_profiles
 log = logging.getLogger(__name__)
 
 FEATURES = clustering.FEATURES
-SCALED = [f"{c}_scaled" for c in FEATURES]
 
 
 def _customers(spark, data_dir, sheet):
     return rfm_jobs.rfm_metrics(spark, data_dir, sheet).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _profile_customers(spark, data_dir):
+    return profile_metrics(prepare(customer_profiles(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _report(result: clustering.KMeansResult, what: str) -> None:
     log.info("%s: k-means cost %.6g, cluster means %s, sizes %s", what, result.cost,
              result.centers, result.sizes)
@@ -49,7 +52,10 @@ def kmeans_cluster_report(spark: SparkSession, data_dir: str, k: int = 6,
                           sheet: str = DEFAULT_SHEET, n_init: int = 10) -> DataFrame:
     """Per k-means cluster: size, scaled feature means and the total
     within-cluster squared distance of the labelling (same on every row)."""
-    result = kmeans_result_transactions(spark, data_dir, k, sheet, n_init)
+    return _cluster_report(spark, kmeans_result_transactions(spark, data_dir, k, sheet, n_init))
+
+
+def _cluster_report(spark: SparkSession, result: clustering.KMeansResult) -> DataFrame:
     rows = [(i + 1, result.sizes[i], *map(float, result.centers[i]), result.cost)
             for i in range(len(result.centers))]
     return spark.createDataFrame(
@@ -60,12 +66,16 @@ def kmeans_cluster_report(spark: SparkSession, data_dir: str, k: int = 6,
 def kmeans_segmentation_profiles(spark: SparkSession, data_dir: str, k: int = 6,
                                  n_init: int = 10) -> DataFrame:
     """k-means cluster (1..k) of every profile customer."""
-    metrics = profile_metrics(prepare(customer_profiles(spark, data_dir)))
-    result = clustering.kmeans(metrics.persist(StorageLevel.MEMORY_AND_DISK), k, FEATURES, n_init)
+    result = clustering.kmeans(_profile_customers(spark, data_dir), k, FEATURES, n_init)
     _report(result, "profile customers")
     return result.labels.select("customer_id", "recency", "frequency", "monetary", "cluster")
 
 
+def kmeans_cluster_report_profiles(spark: SparkSession, data_dir: str, k: int = 6, n_init: int = 10) -> DataFrame:
+    """``kmeans_cluster_report`` for profile customers."""
+    return _cluster_report(spark, clustering.kmeans(_profile_customers(spark, data_dir), k, FEATURES, n_init))
+
+
 def cluster_summary(spark: SparkSession, data_dir: str, k: int = 6,
                     sheet: str = DEFAULT_SHEET) -> DataFrame:
     """Size and mean unscaled metrics of each k-means cluster."""
@@ -85,8 +95,16 @@ def kmeans_inertia_curve(spark: SparkSession, data_dir: str, k_max: int = 29,
 def kmeans_elbow(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 19,
                  sheet: str = DEFAULT_SHEET) -> DataFrame:
     """The cost curve over k_min..k_max with the chosen (knee) k flagged."""
-    curve = clustering.inertia_curve(_customers(spark, data_dir, sheet),
-                                     list(range(k_min, k_max + 1)))
+    return _elbow(spark, _customers(spark, data_dir, sheet), k_min, k_max)
+
+
+def kmeans_elbow_profiles(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 19) -> DataFrame:
+    """The cost curve of profile customers over k_min..k_max with the chosen (knee) k flagged."""
+    return _elbow(spark, _profile_customers(spark, data_dir), k_min, k_max)
+
+
+def _elbow(spark: SparkSession, customers: DataFrame, k_min: int, k_max: int) -> DataFrame:
+    curve = clustering.inertia_curve(customers, list(range(k_min, k_max + 1)))
     best = clustering.knee(curve)
     rows = [(k, cost, k == best) for k, cost in curve]
     return spark.createDataFrame(rows, "k int, inertia double, elbow boolean")
@@ -95,48 +113,16 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int
 def kmeans_silhouette_sweep(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 9,
                             sheet: str = DEFAULT_SHEET, n_init: int = 1) -> DataFrame:
     """Mean silhouette of a separate k-means fit for each k."""
-    customers = _customers(spark, data_dir, sheet)
-    results = clustering.kmeans_many(customers, list(range(k_min, k_max + 1)), FEATURES, n_init)
-    rows = []
-    for k, result in results.items():
-        scaled = result.scaled
-        rows.append((k, clustering.silhouette(scaled, SCALED), result.cost))
+    results = clustering.kmeans_sweep(_customers(spark, data_dir, sheet), list(range(k_min, k_max + 1)), FEATURES, n_init)
+    rows = [(k, clustering.silhouette(result.scaled), result.cost) for k, result in results.items()]
     return spark.createDataFrame(rows, "k int, silhouette double, inertia double")
 
 
-def _tree(spark, data_dir, sheet):
-    customers = _customers(spark, data_dir, sheet)
-    scaled = clustering.minmax_features(customers, FEATURES)
-    return linkage.build_tree(scaled, SCALED)
-
-
-def hierarchical_segmentation(spark: SparkSession, data_dir: str, n_clusters: int = 5,
-                              sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """Average-linkage clusters (1..n) of RFM customers, numbered by their means."""
-    tree, keyed = _tree(spark, data_dir, sheet)
-    leaf_cluster = linkage.cut(tree, n_clusters)
-    weights = tree.weights
-    means = {}
-    for c in set(leaf_cluster.tolist()):
-        mask = leaf_cluster == c
-        means[c] = tuple((tree.centers[mask] * weights[mask, None]).sum(axis=0) / weights[mask].sum())
-    order = sorted(means, key=lambda c: means[c])
-    number = {c: i + 1 for i, c in enumerate(order)}
-    labels = spark.createDataFrame(
-        [(i, number[int(c)]) for i, c in enumerate(leaf_cluster.tolist())], "_leaf int, cluster int")
-    leaf_map = tree.point_keys.join(labels, "_leaf")
-    # leaf_map has one row per leaf point, at most linkage.MAX_POINTS
-    return (keyed.join(F.broadcast(leaf_map), tree.key_cols)
-            .select("customer_id", "recency", "frequency", "monetary", "cluster"))
-
-
-def linkage_top(spark: SparkSession, data_dir: str, p: int = 10,
-                sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """The last ``p`` merges of the average-linkage tree: heights and sizes."""
-    tree, _ = _tree(spark, data_dir, sheet)
-    return spark.createDataFrame(
-        linkage.last_merges(tree, p),
-        "merge int, height double, left_size bigint, right_size bigint, size bigint")
+def bisecting_segmentation(spark: SparkSession, data_dir: str, n_clusters: int = 5,
+                           sheet: str = DEFAULT_SHEET) -> DataFrame:
+    """Cluster (1..n) of every RFM customer from a hierarchy of splits, numbered by their means."""
+    return clustering.bisecting(_customers(spark, data_dir, sheet), n_clusters, FEATURES).select(
+        "customer_id", "recency", "frequency", "monetary", "cluster")
 
 
 def compare_clusterings(spark: SparkSession, data_dir: str, k: int = 6, n_clusters: int = 5,
@@ -144,7 +130,7 @@ def compare_clusterings(spark: SparkSession, data_dir: str, k: int = 6, n_cluste
     """Customers per (k-means cluster, hierarchical cluster) pair."""
     km = kmeans_segmentation_transactions(spark, data_dir, k, sheet).select(
         "customer_id", F.col("cluster").alias("kmeans_cluster"))
-    hc = hierarchical_segmentation(spark, data_dir, n_clusters, sheet).select(
+    hc = bisecting_segmentation(spark, data_dir, n_clusters, sheet).select(
         "customer_id", F.col("cluster").alias("hierarchical_cluster"))
     return (km.join(hc, "customer_id").groupBy("kmeans_cluster", "hierarchical_cluster")
             .agg(F.count(F.lit(1)).alias("customers")))

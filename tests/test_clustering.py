@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from custometry.operators import clustering, linkage
+from custometry.operators import clustering
 
 
 def _blobs(spark, n_per=60, seed=3):
@@ -40,21 +40,25 @@ def test_kmeans_finds_blobs_and_is_a_lloyd_fixed_point(spark):
 
 
 def test_silhouette_matches_brute_force(spark):
-    df = _blobs(spark, n_per=15)
-    labelled = clustering.kmeans(df, k=3, n_init=2).labels
-    scaled = clustering.minmax_features(labelled, clustering.FEATURES)
-    cols = [f"{c}_scaled" for c in clustering.FEATURES]
-    got = clustering.silhouette(scaled, cols)
+    scaled = clustering.kmeans(_blobs(spark, n_per=15), k=3, n_init=2).scaled
     pdf = scaled.toPandas()
-    x, lab = pdf[cols].to_numpy(), pdf["cluster"].to_numpy()
-    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    x, lab = np.array([v.toArray() for v in pdf["features"]]), pdf["cluster"].to_numpy()
+    d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
     s = []
     for i in range(len(x)):
         own = lab == lab[i]
         a = d[i, own].sum() / (own.sum() - 1)
         b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
         s.append((b - a) / max(a, b))
-    assert got == pytest.approx(float(np.mean(s)), rel=1e-9)
+    assert clustering.silhouette(scaled) == pytest.approx(float(np.mean(s)), rel=1e-9)
+    assert clustering.silhouette(scaled.withColumn("cluster", F.lit(1))) == 0
+
+
+def test_fewer_distinct_customers_than_clusters(spark):
+    df = spark.createDataFrame([(i, float(i % 2), 1.0, 3.0) for i in range(8)],
+                               "customer_id long, monetary double, frequency double, recency double")
+    result = clustering.kmeans(df, k=4, n_init=2)
+    assert result.sizes == [4, 4] and result.cost == 0
 
 
 def test_knee_of_a_convex_curve():
@@ -62,33 +66,24 @@ def test_knee_of_a_convex_curve():
     assert clustering.knee(curve) in (3, 4, 5)
 
 
-def test_average_linkage_matches_brute_force():
-    rng = np.random.default_rng(1)
-    pts = rng.random((12, 2))
-    merges = linkage.average_linkage(pts, np.ones(12))
-    clusters = {i: [i] for i in range(12)}
-    d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(axis=2))
-    nid = 12
-    for a, b, h, size in merges:
-        best = min(((np.mean([d[i, j] for i in clusters[p] for j in clusters[q]]), p, q)
-                    for p in clusters for q in clusters if p < q))
-        assert h == pytest.approx(best[0]) and {a, b} == {best[1], best[2]}
-        clusters[nid] = clusters.pop(a) + clusters.pop(b)
-        assert size == len(clusters[nid])
-        nid += 1
+def test_bisecting_separates_blobs(spark):
+    labels = clustering.bisecting(_blobs(spark), k=3).toPandas()
+    assert (labels["cluster"] - 1).isin(range(3)).all()
+    assert labels.groupby(labels["customer_id"] // 60)["cluster"].nunique().tolist() == [1, 1, 1]
+    assert labels["cluster"].nunique() == 3
 
 
-def test_hierarchical_cut_labels_every_customer(spark, odd_dir):
+def test_comparison_counts_every_customer(spark, odd_dir):
     from custometry.plans import cluster_jobs, rfm_jobs
-    labels = cluster_jobs.hierarchical_segmentation(spark, odd_dir)
-    assert labels.count() == rfm_jobs.rfm_metrics(spark, odd_dir).count()
-    assert {r[0] for r in labels.select("cluster").distinct().collect()} == {1, 2, 3, 4, 5}
-    assert labels.where(F.col("cluster").isNull()).count() == 0
+    rows = cluster_jobs.compare_clusterings(spark, odd_dir).collect()
+    assert sum(r.customers for r in rows) == rfm_jobs.rfm_metrics(spark, odd_dir).count()
+    assert {r.hierarchical_cluster for r in rows} == {1, 2, 3, 4, 5}
 
 
-def test_kmeans_job_keeps_every_customer_at_its_nearest_mean(spark, odd_dir):
+@pytest.mark.parametrize("job", ["kmeans_segmentation_transactions", "kmeans_segmentation_profiles"])
+def test_kmeans_job_keeps_every_customer_at_its_nearest_mean(spark, odd_dir, job):
     from custometry.plans import cluster_jobs
-    labels = cluster_jobs.kmeans_segmentation_transactions(spark, odd_dir, n_init=3)
+    labels = getattr(cluster_jobs, job)(spark, odd_dir, n_init=3)
     scaled = clustering.minmax_features(labels, clustering.FEATURES).toPandas()
     cols = [f"{c}_scaled" for c in clustering.FEATURES]
     means = scaled.groupby("cluster")[cols].mean()
@@ -97,3 +92,19 @@ def test_kmeans_job_keeps_every_customer_at_its_nearest_mean(spark, odd_dir):
     d = ((x[:, None, :] - means.to_numpy()[None, :, :]) ** 2).sum(axis=2)
     own = d[np.arange(len(x)), scaled["cluster"].to_numpy() - 1]
     assert (own <= d.min(axis=1) + 1e-12).all()
+
+
+def test_profile_report_adds_up(spark, odd_dir):
+    from custometry.plans import cluster_jobs
+    report = cluster_jobs.kmeans_cluster_report_profiles(spark, odd_dir, n_init=2).collect()
+    customers = cluster_jobs._profile_customers(spark, odd_dir)
+    scaled = clustering.minmax_features(customers, ["monetary"]).agg(F.count("*"), F.sum("monetary_scaled")).first()
+    assert sum(r.customers for r in report) == scaled[0]
+    assert sum(r.customers * r.monetary_scaled_mean for r in report) == pytest.approx(scaled[1])
+
+
+def test_cost_falls_with_more_clusters(spark, odd_dir):
+    from custometry.plans import cluster_jobs
+    rows = cluster_jobs.kmeans_elbow_profiles(spark, odd_dir, k_max=6).orderBy("k").collect()
+    assert [r.k for r in rows] == [2, 3, 4, 5, 6] and rows[0].inertia > rows[-1].inertia > 0
+    assert sum(r.elbow for r in rows) <= 1
