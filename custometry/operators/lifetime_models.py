@@ -136,40 +136,16 @@ def _count_table(stats: DataFrame) -> list[tuple[float, int]]:
             stats.groupBy("_x").agg(F.sum("_n")).collect()]
 
 
-LOCAL_STATS_ROWS = 250_000
-
-
-class _Stats:
-    """The grouped model inputs. When the table has at most
-    ``LOCAL_STATS_ROWS`` rows (checked with a count) it is evaluated on the
-    driver, saving a job per iteration; above that every evaluation is a
-    distributed pass."""
-
-    def __init__(self, df: DataFrame):
-        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = self.df.count()
-        self.local = None
-        if rows <= LOCAL_STATS_ROWS:
-            pdf = self.df.toPandas()
-            self.local = {c: pdf[c].to_numpy(dtype=float) for c in pdf.columns}
-        else:
-            # Many passes follow: cut the lineage so a lost executor costs a
-            # re-read of the checkpoint, not the summary job behind it.
-            staged = self.df
-            self.df = reliable_checkpoint(staged).persist(StorageLevel.MEMORY_AND_DISK)
-            staged.unpersist()
-
-    def sums(self, row_term, points: list[np.ndarray]) -> list[float]:
-        if self.local is None:
-            return _point_sums(self.df, row_term, points)
-        out = []
-        with np.errstate(all="ignore"):
-            for p in points:
-                out.append(float(np.sum(self.local["_n"] * row_term(self.local, np.exp(p)))))
-        return out
+def _fixed(stats: DataFrame) -> DataFrame:
+    """The model inputs for many passes: written to the shared checkpoint folder, so
+    a lost executor costs a re-read and not the summary behind them, and cached."""
+    return reliable_checkpoint(stats).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def release(self) -> None:
-        self.df.unpersist()
+
+def _converged(theta: np.ndarray, ok: bool, iterations: int) -> list[float]:
+    if not ok:
+        raise RuntimeError(f"the fit did not converge in {iterations} iterations; raise max_iter or the penalizer")
+    return [float(v) for v in np.exp(theta)]
 
 
 def _point_sums(stats: DataFrame, row_term, points: list[np.ndarray]) -> list[float]:
@@ -188,12 +164,8 @@ def _point_sums(stats: DataFrame, row_term, points: list[np.ndarray]) -> list[fl
                     acc[i] += float(np.sum(cols["_n"] * row_term(cols, prm)))
         yield pd.DataFrame({"point": np.arange(len(pts), dtype=np.int32), "value": acc})
 
-    # One partial sum per (task, point): adding them on the driver avoids a
-    # shuffle stage per evaluation.
-    out = [0.0] * len(pts)
-    for r in stats.mapInPandas(run, "point int, value double").collect():
-        out[r["point"]] += r["value"]
-    return out
+    sums = stats.mapInPandas(run, "point int, value double").groupBy("point").agg(F.sum("value"))
+    return [value for _, value in sorted(map(tuple, sums.collect()))]
 
 
 def _bgnbd_row_term(cols, prm):
@@ -214,7 +186,7 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = 0.001, x: str = "frequency"
               t_x: str = "recency_weeks", age: str = "tenure_weeks",
               max_iter: int = 200) -> FitResult:
     """Penalised ML fit of (r, alpha, a, b); times are rescaled by 10 / max(T)
-    during the fit and alpha is scaled back."""
+    during the fit and alpha is scaled back. Raises an error without convergence."""
     grouped = (summary.groupBy(x, t_x, age).agg(F.count(F.lit(1)).alias("_n"))
                .select(F.col(x).cast("double").alias("_x"), F.col(t_x).cast("double").alias("_tx"),
                        F.col(age).cast("double").alias("_T"), F.col("_n").cast("double")))
@@ -222,12 +194,12 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = 0.001, x: str = "frequency"
     if not max_age:
         raise ValueError("no customers to fit")
     scale = 10.0 / max_age
-    stats = _Stats(grouped.withColumns({"_tx": F.col("_tx") * scale, "_T": F.col("_T") * scale}))
-    counts = _count_table(stats.df)
+    stats = _fixed(grouped.withColumns({"_tx": F.col("_tx") * scale, "_T": F.col("_T") * scale}))
+    counts = _count_table(stats)
     n = sum(c for _, c in counts)
 
     def objective(points):
-        sums = stats.sums(_bgnbd_row_term, points)
+        sums = _point_sums(stats, _bgnbd_row_term, points)
         out = []
         for theta, row_sum in zip(points, sums):
             r, al, a, b = (float(v) for v in np.exp(theta))
@@ -239,8 +211,8 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = 0.001, x: str = "frequency"
         return out
 
     theta, f, iters, ok = minimise(objective, np.zeros(4), max_iter)
-    stats.release()
-    r, al, a, b = (float(v) for v in np.exp(theta))
+    stats.unpersist()
+    r, al, a, b = _converged(theta, ok, iters)
     notes = []
     if a < 1e-6 or b < 1e-6:
         notes.append("degenerate BG/NBD fit: a or b is near zero (dropout barely identified)")
@@ -253,19 +225,18 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01, x: str = "frequ
                     m: str = "monetary_avg", max_iter: int = 200) -> FitResult:
     """Penalised ML fit of (p, q, v) on customers with x > 0 and m > 0.
 
-    Objective: -mean(LL) + penalizer * (p^2 + q^2 + v^2).
+    Objective: -mean(LL) + penalizer * (p^2 + q^2 + v^2). Raises an error without convergence.
     """
-    stats = _Stats(summary.where((F.col(x) > 0) & (F.col(m) > 0))
-                   .groupBy(x, m).agg(F.count(F.lit(1)).alias("_n"))
+    stats = _fixed(summary.where((F.col(x) > 0) & (F.col(m) > 0))
                    .select(F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m"),
-                           F.col("_n").cast("double")))
-    counts = _count_table(stats.df)
+                           F.lit(1.0).alias("_n")))
+    counts = _count_table(stats)
     n = sum(c for _, c in counts)
     if n == 0:
         raise ValueError("no customers with positive frequency and spend")
 
     def objective(points):
-        sums = stats.sums(_gamma_gamma_row_term, points)
+        sums = _point_sums(stats, _gamma_gamma_row_term, points)
         out = []
         for theta, row_sum in zip(points, sums):
             p, q, v = (float(u) for u in np.exp(theta))
@@ -276,8 +247,8 @@ def fit_gamma_gamma(summary: DataFrame, penalizer: float = 0.01, x: str = "frequ
         return out
 
     theta, f, iters, ok = minimise(objective, np.zeros(3), max_iter)
-    stats.release()
-    p, q, v = (float(u) for u in np.exp(theta))
+    stats.unpersist()
+    p, q, v = _converged(theta, ok, iters)
     notes = []
     if q <= 1.0:
         notes.append("Gamma-Gamma q <= 1: the population mean order value is undefined")

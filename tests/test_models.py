@@ -110,12 +110,9 @@ def test_predicted_value_tiers_cover_customers(spark, odd_dir):
     assert df.where(F.col("clv") < 0).count() == 0
 
 
-def test_distributed_and_local_fit_agree(spark, odd_dir, monkeypatch):
-    summary = model_jobs._summary(spark, odd_dir)
-    local = lmod.fit_gamma_gamma(summary, 0.01)
-    monkeypatch.setattr(lmod, "LOCAL_STATS_ROWS", 0)
-    spread = lmod.fit_gamma_gamma(summary, 0.01)
-    assert spread.objective == pytest.approx(local.objective, rel=1e-9)
+def test_unfinished_fit_is_an_error(spark, odd_dir):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        lmod.fit_gamma_gamma(model_jobs._summary(spark, odd_dir), 0.01, max_iter=1)
 
 
 def test_predicted_value_matches_numpy_recomputation(spark, odd_dir):
