@@ -141,6 +141,35 @@ def bisecting(df: DataFrame, k: int = 5, features: list[str] | None = None, seed
     return labelled.withColumn("cluster", number[F.col("leaf")]).drop("leaf", "features", *scaled)
 
 
+def split_tree(df: DataFrame, k: int = 5, features: list[str] | None = None, n_init: int = 3) -> DataFrame:
+    """``df`` with ``path`` and ``cluster`` (1..k): nested groups from repeated 2-means splits.
+
+    The group with the largest squared distance to its mean is split next, until
+    there are ``k`` groups or each holds only equal customers. Side 0 of a split
+    has the smaller mean.
+    """
+    features = features or FEATURES
+    scaled = [f"{c}_scaled" for c in features]
+    points = _points(df, features)
+    side = {"": F.lit(True)}  # the customers of each group, as a condition
+    cost = {"": total_variance_cost(points, scaled)}
+    while len(side) < k and max(cost.values()) > 0:
+        path = max(cost, key=lambda group: (cost[group], group))
+        group = points.where(side[path])
+        halves = _kmeans(group, 2, scaled, n_init, 300, 1)
+        if len(halves.centers) < 2:  # equal but for rounding
+            cost[path] = 0.0
+            continue
+        held, _ = side.pop(path), cost.pop(path)
+        for j in (0, 1):
+            side[f"{path}{j}"] = held & (nearest(scaled, halves.centers).getField("j") == j)
+            cost[f"{path}{j}"] = total_variance_cost(points.where(side[f"{path}{j}"]), scaled)
+    order = sorted(side)
+    label = F.coalesce(*[F.when(side[path], F.struct(F.lit(path).alias("path"), F.lit(i + 1).alias("cluster")))
+                         for i, path in enumerate(order)])
+    return points.withColumn("_group", label).select(*df.columns, "_group.path", "_group.cluster")
+
+
 def total_variance_cost(df: DataFrame, cols: list[str]) -> float:
     """k = 1 cost: n times the sum of population variances."""
     row = df.agg(F.count(F.lit(1)).alias("n"),

@@ -184,8 +184,8 @@ def _gamma_gamma_row_term(cols, prm):
 
 def fit_bgnbd(summary: DataFrame, penalizer: float = 0.001, x: str = "frequency",
               t_x: str = "recency_weeks", age: str = "tenure_weeks",
-              max_iter: int = 200) -> FitResult:
-    """Penalised ML fit of (r, alpha, a, b); times are rescaled by 10 / max(T)
+              max_iter: int = 200, span: float = 10.0) -> FitResult:
+    """Penalised ML fit of (r, alpha, a, b); times are rescaled by span / max(T)
     during the fit and alpha is scaled back. Raises an error without convergence."""
     grouped = (summary.groupBy(x, t_x, age).agg(F.count(F.lit(1)).alias("_n"))
                .select(F.col(x).cast("double").alias("_x"), F.col(t_x).cast("double").alias("_tx"),
@@ -193,7 +193,7 @@ def fit_bgnbd(summary: DataFrame, penalizer: float = 0.001, x: str = "frequency"
     max_age = grouped.agg(F.max("_T")).collect()[0][0]
     if not max_age:
         raise ValueError("no customers to fit")
-    scale = 10.0 / max_age
+    scale = span / max_age
     stats = _fixed(grouped.withColumns({"_tx": F.col("_tx") * scale, "_T": F.col("_T") * scale}))
     counts = _count_table(stats)
     n = sum(c for _, c in counts)

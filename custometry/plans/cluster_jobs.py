@@ -98,9 +98,16 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int
     return _elbow(spark, _customers(spark, data_dir, sheet), k_min, k_max)
 
 
-def kmeans_elbow_profiles(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 19) -> DataFrame:
-    """The cost curve of profile customers over k_min..k_max with the chosen (knee) k flagged."""
-    return _elbow(spark, _profile_customers(spark, data_dir), k_min, k_max)
+def kmeans_elbow_profiles(spark: SparkSession, data_dir: str, k_max: int = 29, elbow_from: int = 2,
+                          elbow_to: int = 19, n_init: int = 3) -> DataFrame:
+    """The k-means cost of profile customers for 1..k_max clusters. The elbow is the
+    k whose cost lies furthest below the line between those of elbow_from and elbow_to."""
+    curve = clustering.inertia_curve(_profile_customers(spark, data_dir), list(range(1, k_max + 1)), n_init=n_init)
+    costs = dict(curve)
+    slope = (costs[elbow_to] - costs[elbow_from]) / (elbow_to - elbow_from)
+    best = max(range(elbow_from, elbow_to + 1),
+               key=lambda k: (costs[elbow_from] + slope * (k - elbow_from) - costs[k], -k))
+    return spark.createDataFrame([(k, cost, k == best) for k, cost in curve], "k int, cost double, elbow boolean")
 
 
 def _elbow(spark: SparkSession, customers: DataFrame, k_min: int, k_max: int) -> DataFrame:
@@ -134,3 +141,10 @@ def compare_clusterings(spark: SparkSession, data_dir: str, k: int = 6, n_cluste
         "customer_id", F.col("cluster").alias("hierarchical_cluster"))
     return (km.join(hc, "customer_id").groupBy("kmeans_cluster", "hierarchical_cluster")
             .agg(F.count(F.lit(1)).alias("customers")))
+
+
+def customer_split_tree(spark: SparkSession, data_dir: str, k: int = 5, sheet: str = DEFAULT_SHEET) -> DataFrame:
+    """Nested groups of all RFM customers: ``path`` tells the side (0 or 1) a
+    customer took in each split of their group, ``cluster`` numbers the groups."""
+    return clustering.split_tree(_customers(spark, data_dir, sheet), k, FEATURES).select(
+        "customer_id", "recency", "frequency", "monetary", "path", "cluster")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custometry.operators import rfm
@@ -22,27 +22,13 @@ FIRST_SHEET = "Year 2023"
 SECOND_SHEET = "Year 2024"
 
 
-MAX_SHEETS_ONE_PASS = 64
-
-
 def combined_lines(lines: DataFrame) -> DataFrame:
     """One history from all sheets: each distinct line (all columns but the
     sheet, nulls equal) appears as often as in the sheet holding it most, so
-    lines copied into two sheets count once while true repeats stay.
-
-    With a handful of sheets the per-sheet counts come from one aggregation;
-    otherwise counts are taken per (line, sheet) first.
-    """
-    sheets = [r[0] for r in lines.select("sheet").distinct().limit(MAX_SHEETS_ONE_PASS + 1).collect()]
-    if len(sheets) <= MAX_SHEETS_ONE_PASS:
-        counts = [F.count_if(F.col("sheet").eqNullSafe(F.lit(sh))) for sh in sheets]
-        copies = lines.groupBy(*LINE_COLUMNS).agg(
-            (F.greatest(*counts) if len(counts) > 1 else counts[0]).alias("_n"))
-    else:
-        per_sheet = lines.groupBy(*LINE_COLUMNS, "sheet").agg(F.count(F.lit(1)).alias("_n"))
-        copies = per_sheet.groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("_n"))
-    return copies.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_n")))) \
-        .select(*LINE_COLUMNS)
+    lines copied into two sheets count once while true repeats stay."""
+    per_sheet = lines.groupBy(*LINE_COLUMNS, "sheet").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_sheet.groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("_n"))
+            .withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*LINE_COLUMNS))
 
 
 def combine_yearly_sheets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -138,6 +124,28 @@ def incremental_customer_totals(spark: SparkSession, data_dir: str,
         "first_purchase", "last_purchase")
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who return, and their spend, in each month after the month of
+    their first purchase; months without purchases included."""
+    lines = clean_preset(combined_lines(invoice_lines(spark, data_dir)), "value")
+    monthly = lines.groupBy("customer_id", F.trunc("invoicedate", "month").alias("month")).agg(
+        F.sum(F.col("quantity") * F.col("price")).alias("revenue"))
+    # A customer has at most one row a month here, so the window stays small.
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    active = (monthly.withColumn("cohort", first).groupBy("cohort", "month")
+              .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    last = active.agg(F.max("month")).scalar()
+    grid = active.where("month = cohort").select(
+        "cohort", F.col("customers").alias("cohort_size"),
+        F.explode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    found = F.coalesce("customers", F.lit(0))
+    return grid.join(active, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("month_number"), "cohort_size",
+        found.alias("customers"), (found / F.col("cohort_size")).alias("retention"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
 def _month_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
     out = []
     y, m = first.year, first.month

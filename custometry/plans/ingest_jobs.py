@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,12 @@ from custometry.sources import profile_loader
 from custometry.sources.sinks import write_table
 from custometry.sources.tables import (
     LINE_COLUMNS,
+    PROFILE_EXPORTS,
+    PROFILE_EXPORTS_SCHEMA,
     customer_profiles,
     invoice_lines,
+    read_profiles_csv,
+    read_table,
     store_workbooks,
 )
 from custometry.sources.workbooks import parse_workbooks
@@ -49,6 +56,29 @@ def load_profiles(spark: SparkSession, data_dir: str, output: str | None = None)
     return spark.read.parquet(f"{path}/profiles")
 
 
+def load_profile_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load a folder of headed CSV exports: records that break a rule go to
+    ``quarantine`` with their reasons, the others become the typed ``profiles``."""
+    rules = profile_loader.broken_rules()
+    reasons = F.array_compact(F.array(*[F.when(broken, F.lit(reason)) for reason, broken in rules.items()]))
+    checked = read_profiles_csv(spark, folder, PROFILE_EXPORTS_SCHEMA).withColumn("reasons", reasons)
+    path = output or new_work_path(spark, "profile_exports")
+    write_table(checked.where(F.size("reasons") > 0), f"{path}/quarantine")
+    write_table(profile_loader.typed_records(checked.where(F.size("reasons") == 0).drop("reasons")), f"{path}/profiles")
+    return spark.read.parquet(f"{path}/profiles")
+
+
+def profile_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many exported profile records validation quarantines, per reason."""
+    rules = profile_loader.broken_rules()
+    counts = read_table(spark, data_dir, PROFILE_EXPORTS).agg(
+        F.count_if(reduce(or_, rules.values())).alias("quarantined"),
+        *[F.count_if(broken).alias(reason) for reason, broken in rules.items()])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(reason).alias("reason"), F.col(reason).alias("records"), "quarantined") for reason in rules
+    ])).alias("row")).select("row.*")
+
+
 def all_channel_rfm_segmentation(spark: SparkSession, data_dir: str, as_of=None,
                                  output: str | None = None) -> DataFrame:
     """RFM segments over the whole invoice-line history together with the

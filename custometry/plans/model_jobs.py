@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.operators import lifetime_models as lmod
+from custometry.operators.cleaning import clean_lines, with_line_total
 from custometry.operators.cltv import TIER_LABELS
+from custometry.operators.lifetime import lifetime_summary
 from custometry.operators.ordering import quantile_bins, top_k
-from custometry.plans import cltv_jobs, profile_jobs
-from custometry.plans.common import DEFAULT_SHEET
+from custometry.plans import cltv_jobs, history_jobs, profile_jobs
+from custometry.plans.common import DEFAULT_SHEET, timestamp_param
 from custometry.session import new_work_path
 from custometry.sources.sinks import write_csv
+from custometry.sources.tables import invoice_lines
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +87,16 @@ def predicted_cltv_fixed(spark: SparkSession, data_dir: str, sheet: str = DEFAUL
                          "expected_order_value", "clv", "segment")
 
 
+def cltv_tier_actions(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    """Customers, expected purchases and expected value per predicted-value tier,
+    to size campaigns; takes the parameters of ``predicted_cltv_fixed``."""
+    valued = predicted_cltv_fixed(spark, data_dir, **parameters)
+    figures = [c for c in valued.columns if c not in ("customer_id", "segment")]
+    return valued.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[total(c).alias(f"{c}_{name}") for c in figures for name, total in (("mean", F.avg), ("sum", F.sum))])
+
+
 def top_expected_purchases(spark: SparkSession, data_dir: str, sheet: str = DEFAULT_SHEET,
                            k: int = 10) -> DataFrame:
     """The customers expected to buy most at each horizon (one top list each)."""
@@ -146,6 +159,28 @@ def bgnbd_fit(spark: SparkSession, data_dir: str, sheet: str = DEFAULT_SHEET,
         "converged boolean")
 
 
+def purchase_forecast_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01 00:00:00",
+                               penalizer: float = 0.001) -> DataFrame:
+    """Fit the purchase model on the history before ``cutoff`` and compare its
+    forecast of the next 12 weeks with what the same customers then bought,
+    per number of earlier purchases."""
+    history = clean_lines(history_jobs.combined_lines(invoice_lines(spark, data_dir)), "value")
+    lines = with_line_total(history).persist(StorageLevel.MEMORY_AND_DISK)
+    start = timestamp_param(cutoff)
+    summary = lifetime_summary(lines.where(F.col("invoicedate") < start), start).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = lmod.fit_bgnbd(summary, penalizer, span=1.0)
+    for note in fit.warnings:
+        log.warning(note)
+    forecast = lmod.expected_purchases(summary, [12], lmod.BGNBDParams(**fit.params), ["expected"])
+    later = (lines.where((F.col("invoicedate") >= start) & (F.col("invoicedate") < start + F.expr("INTERVAL 84 DAYS")))
+             .select("customer_id", "invoice").distinct().groupBy("customer_id").agg(F.count(F.lit(1)).alias("bought")))
+    return (forecast.join(later, "customer_id", "left").groupBy("frequency")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("expected").alias("expected"),
+                 F.coalesce(F.sum("bought"), F.lit(0)).alias("actual"))
+            .withColumns({name: F.lit(fit.params[name]) for name in ("r", "alpha", "a", "b")})
+            .withColumn("objective", F.lit(fit.objective)))
+
+
 def _predict(summary: DataFrame, months: int, horizons: dict[str, float],
              bg_penalizer: float, gg_penalizer: float) -> DataFrame:
     bg = lmod.fit_bgnbd(summary, bg_penalizer)

@@ -37,6 +37,11 @@ def rfm_segmentation_profiles(spark: SparkSession, data_dir: str, as_of=None) ->
     return rfm.with_segments(rfm.rfm_scores(metrics, id_col="customer_id"))
 
 
+def segment_summary_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many profile customers each RFM segment holds, and their mean metrics."""
+    return rfm.segment_summary(rfm_segmentation_profiles(spark, data_dir))
+
+
 def _audience(spark, data_dir, segments, categories, output, name):
     raw = customer_profiles(spark, data_dir)
     members = profiles.audience(rfm_segmentation_profiles(spark, data_dir), raw,

@@ -7,13 +7,19 @@ become a typed table (dates as dates, order counts as whole numbers).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custometry.sources.tables import EVER_COLUMNS, PROFILE_DATE_COLUMNS
 
-ID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Not below zero, without and with a fraction.
+WHOLE_PATTERN = r"^([0-9]+|-0+)(\.0+)?\z"
+AMOUNT_PATTERN = r"^([0-9]+(\.[0-9]+)?|-0+(\.0+)?)\z"
 ORDER_COLUMNS = EVER_COLUMNS[:2]
 VALUE_COLUMNS = EVER_COLUMNS[2:]
 
@@ -54,3 +60,30 @@ def typed(valid: DataFrame) -> DataFrame:
     }).select(
         "master_id", "order_channel", "last_order_channel", *PROFILE_DATE_COLUMNS,
         *ORDER_COLUMNS, *VALUE_COLUMNS, "interested_in_categories_12")
+
+
+def broken_rules() -> dict[str, Column]:
+    """For each reason to quarantine a record of a text export, whether it applies.
+
+    A missing value breaks the rule of its column. Numbers are digits with an
+    optional minus and an optional point and digits; '3.0' is whole.
+    """
+    dates = {c: F.when(F.col(c).rlike(DATE_PATTERN), _date(c)) for c in PROFILE_DATE_COLUMNS}
+    broken = lambda columns, pattern: ~F.coalesce(
+        reduce(and_, [F.col(c).rlike(pattern) for c in columns]), F.lit(False))
+    return {
+        "master_id": broken(["master_id"], ID_PATTERN),
+        "date": reduce(or_, [day.isNull() for day in dates.values()]),
+        "date_order": F.coalesce(dates["first_order_date"] > dates["last_order_date"], F.lit(False)),
+        "order_count": broken(ORDER_COLUMNS, WHOLE_PATTERN),
+        "value": broken(VALUE_COLUMNS, AMOUNT_PATTERN),
+    }
+
+
+def typed_records(valid: DataFrame) -> DataFrame:
+    """Valid text records with dates, whole order counts and numeric values."""
+    return valid.withColumns({
+        **{c: _date(c) for c in PROFILE_DATE_COLUMNS},
+        **{c: F.substring_index(c, ".", 1).try_cast("long") for c in ORDER_COLUMNS},
+        **{c: F.col(c).cast("double") for c in VALUE_COLUMNS},
+    })

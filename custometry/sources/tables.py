@@ -66,7 +66,14 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# Numbered records of a profile export, every value still as text.
+PROFILE_EXPORTS = "profile_exports"
+PROFILE_EXPORTS_SCHEMA = T.StructType(
+    [T.StructField("export_row", T.LongType())]
+    + [T.StructField(name, T.StringType()) for name in CUSTOMER_PROFILES_SCHEMA.names])
+
 _SCHEMAS = {
+    PROFILE_EXPORTS: PROFILE_EXPORTS_SCHEMA,
     INVOICE_LINES: INVOICE_LINES_SCHEMA,
     CUSTOMER_PROFILES: CUSTOMER_PROFILES_SCHEMA,
     STORE_WORKBOOKS: BINARY_FILE_SCHEMA,
@@ -97,9 +104,9 @@ def store_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORE_WORKBOOKS)
 
 
-def read_profiles_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_profiles_csv(spark: SparkSession, path: str, schema: T.StructType = CUSTOMER_PROFILES_SCHEMA) -> DataFrame:
     """A headed CSV export of customer profiles, read with the declared schema."""
-    return (spark.read.schema(CUSTOMER_PROFILES_SCHEMA)
+    return (spark.read.schema(schema)
             .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))

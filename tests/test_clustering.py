@@ -103,8 +103,28 @@ def test_profile_report_adds_up(spark, odd_dir):
     assert sum(r.customers * r.monetary_scaled_mean for r in report) == pytest.approx(scaled[1])
 
 
-def test_cost_falls_with_more_clusters(spark, odd_dir):
+def test_profile_elbow_lies_below_the_line(spark, odd_dir):
     from custometry.plans import cluster_jobs
-    rows = cluster_jobs.kmeans_elbow_profiles(spark, odd_dir, k_max=6).orderBy("k").collect()
-    assert [r.k for r in rows] == [2, 3, 4, 5, 6] and rows[0].inertia > rows[-1].inertia > 0
-    assert sum(r.elbow for r in rows) <= 1
+    rows = cluster_jobs.kmeans_elbow_profiles(spark, odd_dir, k_max=7, elbow_to=6, n_init=1).orderBy("k").collect()
+    cost = {r.k: r.cost for r in rows}
+    assert list(cost) == [1, 2, 3, 4, 5, 6, 7] and cost[1] > cost[2] > cost[7] > 0
+    gap = {k: cost[2] + (cost[6] - cost[2]) * (k - 2) / 4 - cost[k] for k in range(2, 7)}
+    assert [r.k for r in rows if r.elbow] == [max(gap, key=gap.get)]
+
+
+def test_split_tree_sides_are_nearest(spark, odd_dir):
+    from custometry.plans import cluster_jobs
+    rows = cluster_jobs.customer_split_tree(spark, odd_dir).toPandas()
+    assert rows.customer_id.is_unique and sorted(rows.cluster.unique()) == [1, 2, 3, 4, 5]
+    paths = sorted(rows.path.unique())
+    assert len(paths) == 5 and not any(b.startswith(a) for a in paths for b in paths if a != b)
+    assert (rows.cluster == rows.path.map(lambda path: paths.index(path) + 1)).all()
+    raw = rows[["monetary", "frequency", "recency"]].astype(float)
+    points = ((raw - raw.min()) / (raw.max() - raw.min())).to_numpy()
+    for top in {path[:n] for path in paths for n in range(len(path))}:
+        zero, one = (rows.path.str.startswith(top + side).to_numpy() for side in "01")
+        means = points[zero].mean(0), points[one].mean(0)
+        assert tuple(means[0]) < tuple(means[1])
+        for own, mean, other in ((zero, *means), (one, *means[::-1])):
+            assert (np.linalg.norm(points[own] - mean, axis=1) <= np.linalg.norm(points[own] - other, axis=1) + 1e-9).all()
+

@@ -1,6 +1,8 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from custometry.operators.cleaning import clean_lines
 from custometry.plans import history_jobs, history_sql, rfm_jobs
 from custometry.operators.ordering import equal_bin_probs, quantile_edges
 from custometry.sources.sinks import finished
@@ -64,3 +66,20 @@ def test_interrupted_merge_counts_nothing_twice(spark, odd_dir, scratch):
     again = history_jobs.merge_totals(spark, lines, "Year 2024", v1, f"{scratch}/stopped")
     totals = [sorted(map(tuple, spark.read.parquet(finished(spark, f"{v}/customers")).collect())) for v in (full, again)]
     assert totals[0] == totals[1]
+
+
+def test_cohorts_return(spark, odd_dir):
+    rows = history_jobs.cohort_retention(spark, odd_dir).toPandas()
+    lines = clean_lines(history_jobs.combined_lines(invoice_lines(spark, odd_dir)), "value").toPandas()
+    lines["month"] = lines.invoicedate.dt.to_period("M")
+    lines["cohort"] = lines.groupby("customer_id").month.transform("min")
+    lines["revenue"] = lines.quantity * lines.price
+    found = lines.groupby(["cohort", "month"]).agg(customers=("customer_id", "nunique"), revenue=("revenue", "sum"))
+    sizes, last = lines.groupby("cohort").customer_id.nunique(), lines.month.max()
+    want = {(c, n) for c in sizes.index for n in range((last - c).n + 1)}
+    got = {(pd.Period(r.cohort, "M"), r.month_number): r for r in rows.itertuples()}
+    assert set(got) == want and len(rows) == len(want)
+    for (cohort, n), row in got.items():
+        customers, revenue = found.loc[(cohort, cohort + n)] if (cohort, cohort + n) in found.index else (0, 0.0)
+        assert (row.cohort_size, row.customers) == (sizes[cohort], customers)
+        assert row.retention == pytest.approx(customers / sizes[cohort]) and row.revenue == pytest.approx(revenue)

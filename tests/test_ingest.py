@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from custometry.plans import ingest_jobs
 from custometry.sources import profile_loader
-from custometry.sources.tables import CUSTOMER_PROFILES_SCHEMA
+from custometry.sources.tables import CUSTOMER_PROFILES_SCHEMA, PROFILE_EXPORTS_SCHEMA
 from custometry.sources.workbooks import parse_workbook, parse_workbooks, read_workbook_folder
 
 HEADER = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price",
@@ -124,3 +124,34 @@ def test_workbook_folder_lists_files_for_the_parser(spark, small_dir, tmp_path):
     files = read_workbook_folder(spark, str(tmp_path))
     assert files.columns == ["path", "modification_time", "length", "content"]
     assert files.count() == 1 and parse_workbooks(files).where("error IS NULL").count() > 0
+
+
+def test_csv_exports_are_checked_and_typed(spark, scratch):
+    # Made-up records: one valid, the others each with damage named by the reasons expected.
+    good = ["0a1b2c3d-0000-4000-8000-00000000000f", "Mobile", 'a "b", c ', "2024-01-31", "2024-02-01", "2024-02-01",
+            "2024-01-31", "3.0", "0", "12.50", "0", None]
+    names = CUSTOMER_PROFILES_SCHEMA.names
+    place = {name: i for i, name in enumerate(names)}
+    changes = [({}, []), ({"master_id": good[0][:-1]}, ["master_id"]), ({"master_id": None}, ["master_id"]),
+               ({"last_order_date_online": "2024-02-30"}, ["date"]), ({"first_order_date": "2024-02-02"}, ["date_order"]),
+               ({"order_num_total_ever_online": "1.5"}, ["order_count"]),
+               ({"order_num_total_ever_offline": "-1", "customer_value_total_ever_online": "1,5"}, ["order_count", "value"]),
+               ({"customer_value_total_ever_offline": "N/A", "last_order_date": "1.2.2024"}, ["date", "value"])]
+    rows = []
+    for number, (change, _) in enumerate(changes):
+        row = dict(zip(names, good)) | change
+        rows.append((number, *[row[name] for name in names]))
+    records = spark.createDataFrame(rows, PROFILE_EXPORTS_SCHEMA)
+    records.write.parquet(f"{scratch}/data/profile_exports.parquet")
+    records.repartition(3).write.option("header", True).option("escape", '"').option(
+        "ignoreTrailingWhiteSpace", False).csv(f"{scratch}/csv")
+    loaded = ingest_jobs.load_profile_exports(spark, f"{scratch}/csv", f"{scratch}/out").collect()
+    day = dt.date(2024, 1, 31)
+    assert [r.export_row for r in loaded] == [0]
+    assert loaded[0][place["last_order_channel"] + 1] == 'a "b", c ' and loaded[0].first_order_date == day
+    assert (loaded[0].order_num_total_ever_online, loaded[0].customer_value_total_ever_offline) == (3, 12.5)
+    bad = {r.export_row: r.reasons for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
+    assert bad == {number: reasons for number, (_, reasons) in enumerate(changes) if reasons}
+    summary = {r.reason: (r.records, r.quarantined) for r in ingest_jobs.profile_quarantine_summary(spark, f"{scratch}/data").collect()}
+    assert summary == {reason: (sum(reason in reasons for _, reasons in changes), 7)
+                       for reason in ("master_id", "date", "date_order", "order_count", "value")}

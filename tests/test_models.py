@@ -135,3 +135,28 @@ def test_predicted_value_matches_numpy_recomputation(spark, odd_dir):
     got = np.array([r["clv"] for r in rows])
     assert np.allclose(got, clv, rtol=1e-8)
     assert np.allclose([r["expected_purchases_12w"] for r in rows], direct_y(12.0), rtol=1e-8)
+
+
+def test_tier_actions_add_up(spark, odd_dir):
+    tiers = model_jobs.cltv_tier_actions(spark, odd_dir).collect()
+    total = model_jobs.expected_sales_total(spark, odd_dir).first()
+    assert sum(t.customers for t in tiers) == total.customers
+    assert sum(t.expected_purchases_12w_sum for t in tiers) == pytest.approx(total.expected_purchases_12w)
+    by_value = sorted(tiers, key=lambda t: t.clv_mean)
+    assert [t.segment for t in by_value] == ["D", "C", "B", "A"]
+    assert all(t.clv_mean * t.customers == pytest.approx(t.clv_sum) for t in tiers)
+
+
+def test_backtest_counts_later_invoices(spark, small_dir):
+    from custometry.operators.cleaning import clean_lines
+    from custometry.plans.history_jobs import combined_lines
+    from custometry.sources.tables import invoice_lines
+    rows = model_jobs.purchase_forecast_backtest(spark, small_dir).collect()
+    lines = clean_lines(combined_lines(invoice_lines(spark, small_dir)), "value").toPandas()
+    early = lines[lines.invoicedate < "2024-07-01"].groupby("customer_id").invoice.nunique()
+    early = early[early > 1]
+    later = lines[(lines.invoicedate >= "2024-07-01") & (lines.invoicedate < "2024-09-23")].groupby("customer_id").invoice.nunique()
+    actual = later.reindex(early.index).fillna(0).groupby(early).sum()
+    assert {r.frequency: (r.customers, r.actual) for r in rows} == {
+        x: (n, actual[x]) for x, n in early.value_counts().items()}
+    assert all(r.expected > 0 for r in rows) and len({r.objective for r in rows}) == 1

@@ -35,3 +35,12 @@ def test_profiles_without_orders_have_no_average(spark, odd_dir, scratch):
     profiles.unionByName(idle).write.parquet(f"{scratch}/data/customer_profiles.parquet")
     found = profile_jobs.audience_min_spend(spark, f"{scratch}/data", output=f"{scratch}/out")
     assert found.where("avg_spend IS NULL OR avg_spend <= 250").count() == 0
+
+
+def test_segment_summary_covers_all_profiles(spark, odd_dir):
+    segmented = profile_jobs.rfm_segmentation_profiles(spark, odd_dir).toPandas()
+    want = segmented.groupby("segment")[["recency", "frequency", "monetary"]].mean()
+    rows = profile_jobs.segment_summary_profiles(spark, odd_dir).collect()
+    assert sum(r.customers for r in rows) == len(segmented) and len(rows) == len(want)
+    for r in rows:
+        assert [r.recency_mean, r.frequency_mean, r.monetary_mean] == pytest.approx(list(want.loc[r.segment]))
