@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,12 +33,15 @@ SENTENCES = {
     "cc-by-nc-4.0-named": "Licensed under CC BY-NC 4.0.",
     "cc-by-4.0-named": "Licensed under CC BY 4.0.",
     "cc-by-sa-4.0-named": "Licensed under CC BY-SA 4.0.",
+    "unlicense-domain": "This is free and unencumbered software released into the public domain.",
+    "unlicense-anyone": "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
 }
 
 #: The sentences that make up a licence, in their order.
 RULES = [
     ("Apache-2.0", ("apache-2.0-notice", "apache-comply", "apache-express")),
     ("Apache-2.0", ("apache-2.0-notice", "apache-comply")),
+    ("Apache-2.0", ("apache-2.0-notice",)),
     ("Apache-2.0", ("apache-2.0-named",)),
     ("MIT", ("mit-grant", "mit-condition")),
     ("MIT", ("mit-named",)),
@@ -47,14 +51,63 @@ RULES = [
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-terms", "gpl-warranty")),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-terms")),
+    ("GPL-3.0-or-later", ("gpl-terms",)),
     ("GPL-3.0-only", ("gpl-3-named",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4.0-named",)),
     ("CC-BY-4.0", ("cc-by-4.0-named",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4.0-named",)),
+    ("Unlicense", ("unlicense-domain", "unlicense-anyone")),
+    ("Unlicense", ("unlicense-domain",)),
 ]
 
-#: Each rule's sentences hold one of these words; texts without any are not split.
-_TELLING = r"(?i)licen[sc]e|permission|redistribution"
+
+def _pattern(words: str) -> re.Pattern:
+    """A pattern in which a space stands for all that can part two words, such as comment signs."""
+    return re.compile(words.replace(" ", r"[\W_]+"), re.I | re.M)
+
+
+#: What comes before the name of a licence in a notice.
+_OPENING = _pattern(
+    r"\b(?:(?:licen[sc]e[ds]?|released|distributed|published|provided|available|offered|shared|covered)(?: \w+){0,4}? under"
+    r"|(?:under|subject to) the terms(?: and conditions)? of|spdx license identifier|^[^\w\n]*licen[sc]e\s*:)"
+    r"(?: (?:either|one) of)?(?: the terms(?: and conditions)? of)?(?: (?:the|an?|this))? ")
+_NEXT = _pattern(r"(?: licen[sc]e)?(?:\s*/\s*| (?:or|and)(?: under)?(?: (?:the|an?))? )")
+_VERSION = r"(?: version| v(?:er)?)?[\W_]*v?(?P<version>\d(?:\.\d)?)(?!\.?\d)"
+#: A short name counts before the word licence or at the end of a phrase.
+_SHORT = r"(?: licen[sc]e\b|(?=\s*(?:$|[.,;:()/\"'<>*`\]]|or\b|and\b)))"
+_GNU = (r"(?: a?l?gpl)?(?: as published by the free software foundation(?: either)?(?= version))?(?:" + _VERSION
+        + r"(?: of the(?: gnu)? licen[sc]e)?(?P<later>\+| or(?: at your option)?(?: any)? (?:later|newer|higher|greater))?)?")
+_CC = r"(?:cc|creative commons) (?:by|attribution)"
+_NC, _SA, _ND = r" (?:nc|non[\W_]*commercial)", r" (?:sa|share[\W_]*alike)", r" (?:nd|no[\W_]*deriv\w*)"
+
+#: Names of licences in notices; {} is the version.
+NAMES = [(name, _pattern(words)) for name, words in [
+    ("Apache-{}", r"apache(?: software)?(?: licen[sc]e)?" + _VERSION),
+    ("MIT", r"(?:mit|expat)" + _SHORT),
+    ("ISC", r"isc" + _SHORT),
+    ("BSD-3-Clause", r"(?:bsd (?:3|three) clause|(?:(?:3|three) clause|new|modified|revised) bsd)\b"),
+    ("BSD-2-Clause", r"(?:bsd (?:2|two) clause|(?:(?:2|two) clause|simplified) bsd)\b"),
+    ("AGPL-{}", r"(?:gnu )?(?:affero general public licen[sc]e|agpl)" + _GNU),
+    ("LGPL-{}", r"(?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)" + _GNU),
+    ("GPL-{}", r"(?:gnu )?(?:general public licen[sc]e|gpl)" + _GNU),
+    ("MPL-{}", r"(?:mozilla public licen[sc]e|mpl)" + _VERSION),
+    ("EPL-{}", r"(?:eclipse public licen[sc]e|epl)" + _VERSION),
+    ("CC0-1.0", r"(?:cc0|cc zero|creative commons (?:cc0|zero))\b"),
+    ("Unlicense", r"unlicense\b"),
+    ("CC-BY-NC-SA-{}", _CC + _NC + _SA + _VERSION),
+    ("CC-BY-NC-ND-{}", _CC + _NC + _ND + _VERSION),
+    ("CC-BY-NC-{}", _CC + _NC + _VERSION),
+    ("CC-BY-SA-{}", _CC + _SA + _VERSION),
+    ("CC-BY-ND-{}", _CC + _ND + _VERSION),
+    ("CC-BY-{}", _CC + _VERSION),
+]]
+#: The first version of each GNU licence; a notice without a version allows them all.
+_FIRST = {"GPL-{}": "1.0", "LGPL-{}": "2.0", "AGPL-{}": "3.0"}
+_WAIVER = _pattern(r"\bwaived all copyright and related or neighbou?ring rights\b")
+
+#: Each rule's sentences and each notice hold one of these words; texts without any are not split.
+_TELLING = (r"(?i)licen[sc]e|permission|redistribution|unencumbered|waived|commons"
+            r"|\b(?:[al]?gpl|mpl|epl|apache|cc0|(?:mit|expat|isc|bsd|cc)\b)")
 _END = re.compile(r"[.;:!?](?=\s)|\n[^\S\n]*\n")
 _WORDS = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
@@ -86,6 +139,32 @@ def recognise(text: str, known: dict[str, str], gaps: list[tuple[str, str, str]]
     return found
 
 
+def named_licenses(text: str) -> list[tuple[int, str]]:
+    """(position, licence) of the notices in a text that name their licence, whatever the sentence around them."""
+    out = [(m.start(), "CC0-1.0") for m in _WAIVER.finditer(text)]
+    for opening in _OPENING.finditer(text):
+        start, at = opening.start(), opening.end()
+        while found := next(((name, m) for name, words in NAMES if (m := words.match(text, at))), None):
+            name, match = found
+            parts = match.groupdict()
+            version = parts.get("version") or _FIRST.get(name, "")
+            if name in _FIRST:
+                name += "-only" if parts["version"] and not parts["later"] else "-or-later"
+            out.append((start, name.format(version if "." in version else f"{version}.0")))
+            more = _NEXT.match(text, match.end())
+            if not more:
+                break
+            start = at = more.end()
+    return sorted(out)
+
+
+def _apart(notices: list[tuple[int, str]], found: list[tuple[int, str]], text: str) -> list[tuple[int, str]]:
+    """The notices that don't lie in one of the known sentences found."""
+    starts = [at for at, _ in found]
+    before = [bisect_right(starts, at) for at, _ in notices]
+    return [notice for notice, k in zip(notices, before) if not k or _END.search(text, starts[k - 1], notice[0])]
+
+
 def match_rules(found: list[tuple[int, str]], rules: list[tuple[str, tuple[str, ...]]]) -> list[tuple[str, int, int]]:
     """(licence, position, sentences) wherever a rule's identifiers follow each other.
 
@@ -106,11 +185,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Find licences and licence notices in whole texts.
 
     Sentences are normalised and looked up among the known ones, and the
-    identifiers found, in their order, are matched against the rules. Returns one
+    identifiers found, in their order, are matched against the rules. With the
+    built-in ones, notices that name a licence within another sentence count as
+    known sentences too. Returns one
     row per input row: id, n_sentences (known ones found; texts that no built-in
     rule can match are not searched) and matches, an array of
     (license, position, sentences), empty for null texts and those without any.
     """
+    built_in = not sentences and not rules
     rules, known, gaps = rules or RULES, {}, []
     for name, sentence in (sentences or SENTENCES).items():
         first, gap, last = sentence.partition("...")
@@ -123,14 +205,17 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for batch in batches:
             counts, matches = [], []
             for text in batch.column(1):
-                found = recognise(text.as_py(), known, gaps) if text.is_valid else []
-                counts.append(len(found))
-                matches.append([dict(zip(("license", "position", "sentences"), m)) for m in match_rules(found, rules)])
+                text = text.as_py() or ""
+                found = recognise(text, known, gaps)
+                notices = _apart(named_licenses(text), found, text) if built_in else []
+                counts.append(len(found) + len(notices))
+                matched = match_rules(found, rules) + [(name, at, 1) for at, name in notices]
+                matches.append([dict(zip(("license", "position", "sentences"), m)) for m in sorted(matched, key=lambda m: m[1])])
             kind = pa.list_(pa.struct([("license", pa.string()), ("position", pa.int64()), ("sentences", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(matches, kind)],
                                              ["id", "n_sentences", "matches"])
 
-    text = F.col(text_col) if sentences or rules is not RULES else F.when(F.col(text_col).rlike(_TELLING), F.col(text_col))
+    text = F.when(F.col(text_col).rlike(_TELLING), F.col(text_col)) if built_in else F.col(text_col)
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(

@@ -27,6 +27,43 @@ def test_every_rule_is_found_in_prose_and_across_line_breaks(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+GNU = ("This {0} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {1}General Public\n"
+       " * License as published by the Free Software Foundation; either\n * version {2} of the License, or (at your option) any later version.")
+NOTICES = {
+    GNU.format("program", "", 2): ["GPL-2.0-or-later"],
+    GNU.format("program", "", 3): ["GPL-3.0-or-later"],
+    GNU.format("library", "Lesser ", 2.1): ["LGPL-2.1-or-later"],
+    GNU.format("library", "Library ", 2): ["LGPL-2.0-or-later"],
+    GNU.format("program", "Affero ", 3): ["AGPL-3.0-or-later"],
+    "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.": ["GPL-2.0-only"],
+    "This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy": ["MPL-2.0"],
+    "are made available under the terms of the Eclipse Public License v1.0 which accompanies": ["EPL-1.0"],
+    "are made available under the\n * terms of the Eclipse Public License 2.0 which is available at": ["EPL-2.0"],
+    "To the extent possible under law, the maker has waived all copyright and related or neighboring rights to this.": ["CC0-1.0"],
+    "Released under CC0 1.0 Universal.": ["CC0-1.0"],
+    SENTENCES["unlicense-domain"]: ["Unlicense"],
+    "This project is licensed under the MIT License.": ["MIT"],
+    "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+    "The makers license this file to you under the Apache License, Version 2.0 (the \"License\"); you may": ["Apache-2.0"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+    "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+    "// SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT", "Apache-2.0"],
+    "License: BSD 3-Clause": ["BSD-3-Clause"],
+    "Distributed under GPLv3+": ["GPL-3.0-or-later"],
+    "Distributed under the GNU General Public License (GPLv2)": ["GPL-2.0-only"],
+    "It is released under the GPL.": ["GPL-1.0-or-later"],
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+    "The courses are provided under MIT supervision, and a driving license is issued under the law.": [],
+    "You should have received a copy of the GNU General Public License along with this program.": [],
+}
+
+
+def test_notices_name_their_licence_in_any_sentence(spark):
+    rows = list(enumerate(NOTICES))
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {dict(rows)[r.doc_id]: [m.license for m in r.matches] for r in found} == NOTICES
+
+
 def test_every_rule_has_a_telling_word():
     assert all(re.search(licenses._TELLING, " ".join(SENTENCES[n] for n in names)) for _, names in RULES)
 
