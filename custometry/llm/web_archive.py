@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9]*)(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+>|<[!?/a-zA-Z][^<>]*+>""")
-_HIDDEN = ("script", "style", "template", "noscript")
+#: Elements whose content isn't read, and what ends each; only A-Z have two cases in tag names.
+_HIDDEN = {name: re.compile(f"</{name}", re.I | re.A) for name in ("script", "style", "template", "noscript")}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "small", "span",
            "strong", "sub", "sup", "time", "u", "var", "wbr"}
 
 
 def plain_text(page: str) -> str:
     """The readable text of an HTML page, a line for each block; one pass over the page."""
-    parts, at, low = [], 0, page.lower()
+    parts, at = [], 0
     while (start := page.find("<", at)) >= 0:
         parts.append(page[at:start])
         if page.startswith("<!--", start):
@@ -31,8 +32,8 @@ def plain_text(page: str) -> str:
             continue
         at, name = tag.end(), (tag[2] or "").lower()
         if name in _HIDDEN and not tag[1]:
-            end = low.find(f"</{name}", at)
-            at = len(page) if end < 0 else end
+            end = _HIDDEN[name].search(page, at)
+            at = end.start() if end else len(page)
         elif name and name not in _INLINE:
             parts.append("\n")
     parts.append(page[at:])

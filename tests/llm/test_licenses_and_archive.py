@@ -74,6 +74,9 @@ def test_plain_text_of_pages():
     assert plain_text(page) == "T & x\nHead\nOne bold <tag>\ntwo é"
     assert plain_text("a < b <unclosed") == "a < b <unclosed" and plain_text("x<script>never closed") == "x"
     assert len(plain_text("<" * 200_000)) == 200_000
+    # Lower-casing makes two characters of each dotted capital I.
+    assert plain_text("İ" * 50 + "<script>var a</SCRIPT><p>Readable text after the script</p>") == (
+        "İ" * 50 + "\nReadable text after the script")
 
 
 def test_records_refer_to_their_response(spark, tmp_path):
