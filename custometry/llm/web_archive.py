@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9]*)(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+>|<[!?/a-zA-Z][^<>]*+>""")
+#: The address of a link without quotes, outside other quoted values, or in quotes.
+_LINK = re.compile(r"""<a\s(?:(?:[^<>"']|"[^"<>]*"|'[^'<>]*')*?(?<![\w-])href\s*=\s*([^\s"'<>][^\s<>]*)"""
+                   r"""|[^<>]*?href\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'))""", re.I)
 #: Elements whose content isn't read, and what ends each; only A-Z have two cases in tag names.
 _HIDDEN = {name: re.compile(f"</{name}", re.I | re.A) for name in ("script", "style", "template", "noscript")}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "small", "span",
@@ -42,7 +45,7 @@ def plain_text(page: str) -> str:
 
 
 def _links(page: str) -> list[str]:
-    return [html.unescape(a or b) for a, b in re.findall(r"""<a\s[^<>]*?href\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)')""", page, re.I)]
+    return [html.unescape(next(filter(None, found), "")) for found in _LINK.findall(page)]
 
 
 def _read_page(pages: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ import re
 import textwrap
 from pathlib import Path
 
-from custometry.llm import licenses
+from custometry.llm import licenses, web_archive
 from custometry.llm.licenses import RULES, SENTENCES, scan_licenses
 from custometry.llm.web_archive import derive_records, plain_text, write_records
 
@@ -79,6 +79,12 @@ def test_plain_text_of_pages():
         "İ" * 50 + "\nReadable text after the script")
 
 
+def test_links_with_and_without_quotes():
+    page = ("<a href=/x>1</a><A class=b HREF=/y?a=1&amp;b=2 id=c>2</A><a href='/z'>3</a><a data-href=no href=\"/q r\">4</a>"
+            "<a title=\"say href=no\" href=/w>5</a><a title=\"href=no\">6</a><a href=>7</a>")
+    assert web_archive._links(page) == ["/x", "/y?a=1&b=2", "/z", "/q r", "/w"]
+
+
 def test_records_refer_to_their_response(spark, tmp_path):
     page = '<title>Tea\nroom</title><p>Wörds</p><a href="/next?a=1&amp;b=2">go</a>'
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: x\r\n", page, "sha1:ABC", 1),
