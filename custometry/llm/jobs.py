@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custometry.llm.decontamination import find_benchmark_passages
 from custometry.llm.exact_dedup import group_equal_texts
 from custometry.llm.language_id import identify_languages
 from custometry.llm.language_model import score_texts
@@ -76,3 +77,10 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named or quoted in each document."""
     return (scan_licenses(read_documents(spark, data_dir))
             .select("doc_id", "n_sentences", F.array_sort(F.array_distinct("matches.license")).alias("licenses"), "matches"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that repeat a passage of the benchmark, and the items they come from."""
+    found = find_benchmark_passages(read_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
