@@ -7,6 +7,7 @@
 * ``bisecting``: a hierarchy of clusters, made by splitting one cluster at a time.
 * ``inertia_curve`` / ``knee``: within-cluster squared distance per k and the
   knee of that curve (the largest gap below the chord of the normalised curve).
+* ``dendrogram``: the splits of a split tree with sizes, means and heights.
 * ``silhouette``: mean silhouette over all customers, by squared distance.
 """
 
@@ -22,6 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custometry.operators.distances import group_distances
 from custometry.session import reliable_checkpoint
 
 FEATURES = ["monetary", "frequency", "recency"]
@@ -58,8 +60,8 @@ def _sq_dist(cols: list[str], center) -> Column:
 
 def nearest(cols: list[str], centers: list) -> Column:
     """struct(d = squared distance, j = index) of the nearest center."""
-    return F.least(*[F.struct(_sq_dist(cols, c).alias("d"), F.lit(j).alias("j"))
-                     for j, c in enumerate(centers)])
+    found = [F.struct(_sq_dist(cols, c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centers)]
+    return F.least(*found) if len(found) > 1 else found[0]
 
 
 @dataclass
@@ -83,25 +85,30 @@ def _cheapest(points: DataFrame, k: int, n_init: int, max_iter: int, base_seed:
 def polish(points: DataFrame, cols: list[str], centers: list[list[float]]) -> tuple[list[list[float]], list[int], float]:
     """Nearest-mean steps until the means stay: (means, sizes, cost).
 
-    Each step lowers the cost, so the steps end. A cluster that loses all its
-    customers is left out.
+    A cluster that loses all its customers is left out. Each step lowers the cost,
+    except that sums over very many customers differ slightly from run to run; so
+    the steps also end when all clusters keep their size and the cost no longer falls.
     """
+    before = None
     while True:
         near = nearest(cols, centers)
         rows = (points.select(*cols, near.alias("near")).groupBy("near.j")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("near.d").alias("cost"), *[F.avg(c).alias(c) for c in cols])
                 .orderBy("j").collect())
         means = [[row[c] for c in cols] for row in rows]
-        if len(means) == len(centers) and np.allclose(means, centers, rtol=0, atol=1e-13):
-            return centers, [row["n"] for row in rows], float(sum(row["cost"] for row in rows))
-        centers = means
+        sizes, cost = [row["n"] for row in rows], float(sum(row["cost"] for row in rows))
+        settled = len(means) == len(centers) and np.allclose(means, centers, rtol=0, atol=1e-13)
+        if settled or (before and before[0] == sizes and cost >= before[1]):
+            return centers, sizes, cost
+        before, centers = (sizes, cost), means
 
 
 def kmeans(df: DataFrame, k: int = 6, features: list[str] | None = None, n_init: int = 10,
            max_iter: int = 300, base_seed: int = 1) -> KMeansResult:
     """Best of ``n_init`` seeded k-means fits on min-max scaled ``features``.
 
-    With fewer than ``k`` distinct customers there are fewer clusters.
+    With fewer than ``k`` distinct customers there are fewer clusters, and without
+    customers there are none.
     """
     features = features or FEATURES
     points = _points(df, features)
@@ -109,6 +116,9 @@ def kmeans(df: DataFrame, k: int = 6, features: list[str] | None = None, n_init:
 
 
 def _kmeans(points: DataFrame, k: int, scaled: list[str], n_init: int, max_iter: int, base_seed: int) -> KMeansResult:
+    if points.isEmpty():
+        unlabelled = points.withColumn("cluster", F.lit(0))
+        return KMeansResult(labels=unlabelled.drop("features", *scaled), centers=[], sizes=[], cost=0.0, scaled=unlabelled)
     centers, _ = _cheapest(points, k, n_init, max_iter, base_seed)
     centers, sizes, cost = polish(points, scaled, centers)
     order = sorted(range(len(centers)), key=lambda j: centers[j])
@@ -170,6 +180,29 @@ def split_tree(df: DataFrame, k: int = 5, features: list[str] | None = None, n_i
     return points.withColumn("_group", label).select(*df.columns, "_group.path", "_group.cluster")
 
 
+def dendrogram(df: DataFrame, features: list[str] | None = None, error: float = 0.005) -> list[tuple]:
+    """The splits behind ``path`` (from ``split_tree``), without their customers.
+
+    Each is (path, customers of side 0, of side 1, scaled feature means of side 0,
+    of side 1, height). The height is the mean distance between a customer of one
+    side and one of the other, right to ``error`` as a share of it.
+    """
+    scaled = [f"{c}_scaled" for c in features or FEATURES]
+    points = reliable_checkpoint(minmax_features(df, features or FEATURES).select("path", *scaled))
+    rows = {row.path: row for row in points.groupBy("path").agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in scaled]).collect()}
+    if len(rows) < 2:
+        return []
+    groups, distance = group_distances(points, "path", scaled, error)
+    size, means = np.array([rows[g].n for g in groups]), np.array([[rows[g][c] for c in scaled] for g in groups])
+    splits = []
+    for top in sorted({g[:n] for g in groups for n in range(len(g))}):
+        zero, one = ([i for i, g in enumerate(groups) if g.startswith(top + side)] for side in "01")
+        height = size[zero] @ distance[np.ix_(zero, one)] @ size[one] / size[zero].sum() / size[one].sum()
+        splits.append((top, int(size[zero].sum()), int(size[one].sum()), np.average(means[zero], 0, size[zero]).tolist(),
+                       np.average(means[one], 0, size[one]).tolist(), float(height)))
+    return splits
+
+
 def total_variance_cost(df: DataFrame, cols: list[str]) -> float:
     """k = 1 cost: n times the sum of population variances."""
     row = df.agg(F.count(F.lit(1)).alias("n"),

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custometry.operators import clustering
+from custometry.operators.distances import silhouettes
 from custometry.operators.profiles import prepare, rfm_metrics as profile_metrics
 from custometry.plans import rfm_jobs
 from custometry.plans.common import DEFAULT_SHEET
+from custometry.session import reliable_checkpoint
 from custometry.sources.tables import customer_profiles
 
 log = logging.getLogger(__name__)
@@ -148,3 +150,20 @@ def customer_split_tree(spark: SparkSession, data_dir: str, k: int = 5, sheet: s
     customer took in each split of their group, ``cluster`` numbers the groups."""
     return clustering.split_tree(_customers(spark, data_dir, sheet), k, FEATURES).select(
         "customer_id", "recency", "frequency", "monetary", "path", "cluster")
+
+
+def split_tree_dendrogram(spark: SparkSession, data_dir: str, k: int = 10, sheet: str = DEFAULT_SHEET) -> DataFrame:
+    """Every split of the customers into nested groups: both sides' sizes and means, and the distance between them."""
+    customers = clustering.split_tree(_customers(spark, data_dir, sheet), k, FEATURES)
+    return spark.createDataFrame(clustering.dendrogram(customers, FEATURES), (
+        "path string, customers_0 bigint, customers_1 bigint, mean_0 array<double>, mean_1 array<double>, height double"))
+
+
+def customer_silhouettes(spark: SparkSession, data_dir: str, k: int = 6, sheet: str = DEFAULT_SHEET,
+                         n_init: int = 10, error: float = 0.005) -> DataFrame:
+    """How well each customer fits their k-means cluster, by plain distance, and the mean over all customers."""
+    scaled = [f"{c}_scaled" for c in FEATURES]
+    labelled = reliable_checkpoint(kmeans_result_transactions(spark, data_dir, k, sheet, n_init).scaled.select(
+        "customer_id", "cluster", *scaled))
+    judged = silhouettes(labelled, "cluster", scaled, error).select("customer_id", F.col("cluster").cast("int").alias("cluster"), "silhouette")
+    return judged.crossJoin(F.broadcast(judged.agg(F.avg("silhouette").alias("mean_silhouette"))))

@@ -128,3 +128,11 @@ def test_split_tree_sides_are_nearest(spark, odd_dir):
         for own, mean, other in ((zero, *means), (one, *means[::-1])):
             assert (np.linalg.norm(points[own] - mean, axis=1) <= np.linalg.norm(points[own] - other, axis=1) + 1e-9).all()
 
+
+
+@pytest.mark.parametrize("customers", [0, 1, 5])
+def test_equal_few_or_no_customers(spark, customers):
+    df = spark.createDataFrame([(i, 2.0, 1.0, 3.0) for i in range(customers)],
+                               "customer_id long, monetary double, frequency double, recency double")
+    result = clustering.kmeans(df, k=6, n_init=2)
+    assert [r.cluster for r in result.labels.collect()] == [1] * customers and sum(result.sizes) == customers
