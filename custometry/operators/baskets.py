@@ -15,7 +15,7 @@ consequents), and the lift bound is tested on integer counts.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,8 +56,8 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float,
             .select("items", F.size("items").cast("int").alias("size"), "baskets", "support"))
 
 
-def association_rules(itemsets: DataFrame, n: int, min_lift: float = 1.0) -> DataFrame:
-    """Every antecedent -> consequent split of each frequent set of 2+ items.
+def _counted_rules(itemsets: DataFrame, n: int, min_lift: float) -> DataFrame:
+    """Every antecedent -> consequent split of each frequent set of 2+ items, with basket counts.
 
     Splits are enumerated by bit masks over the sorted items; antecedent and
     consequent counts come from joins with the item-set table (every subset
@@ -81,10 +81,15 @@ def association_rules(itemsets: DataFrame, n: int, min_lift: float = 1.0) -> Dat
                    >= F.col("n_a").cast(big) * F.col("n_c").cast(big))
     else:
         lift_ok = F.lit(float(n)) * F.col("n_ac") >= F.lit(min_lift) * F.col("n_a") * F.col("n_c")
+    return rules.where(lift_ok)
+
+
+def association_rules(itemsets: DataFrame, n: int, min_lift: float = 1.0) -> DataFrame:
+    """Support, confidence, lift, leverage and conviction of every rule that reaches ``min_lift``."""
     nd = F.lit(float(n))
     s_a, s_c, s_ac = F.col("n_a") / nd, F.col("n_c") / nd, F.col("n_ac") / nd
     confidence = F.col("n_ac") / F.col("n_a")
-    return rules.where(lift_ok).select(
+    return _counted_rules(itemsets, n, min_lift).select(
         "antecedent", "consequent",
         s_a.alias("antecedent_support"), s_c.alias("consequent_support"), s_ac.alias("support"),
         confidence.alias("confidence"),
@@ -92,3 +97,31 @@ def association_rules(itemsets: DataFrame, n: int, min_lift: float = 1.0) -> Dat
         (s_ac - s_a * s_c).alias("leverage"),
         F.when(F.col("n_ac") == F.col("n_a"), F.lit(None).cast("double"))
          .otherwise((F.lit(1.0) - s_c) / (F.lit(1.0) - confidence)).alias("conviction"))
+
+
+def owned_products(lines: DataFrame) -> DataFrame:
+    """(customer_id, description) of the products that customers bought and kept."""
+    return (lines.where("customer_id IS NOT NULL AND description IS NOT NULL").groupBy("customer_id", "description")
+            .agg(F.sum("quantity").alias("kept")).where("kept > 0").select("customer_id", "description"))
+
+
+def recommend(owned: DataFrame, itemsets: DataFrame, n: int, top: int, min_lift: float = 1.0) -> DataFrame:
+    """The ``top`` products that rules with a single consequent suggest to each customer.
+
+    An index from product to antecedents finds the antecedents a customer owns
+    part of; those owned whole suggest their consequents, best confidence first,
+    then by name. Owned products are never suggested.
+    """
+    rules = _counted_rules(itemsets, n, min_lift).where(F.size("consequent") == 1)
+    # Confidence in two whole numbers of 30 bits each: unlike a double it tells apart all ratios of up to a billion baskets.
+    rules = rules.select("antecedent", F.col("consequent")[0].alias("description"),
+                         F.struct(F.expr("(n_ac * 1073741824L) div n_a").alias("high"), F.expr("((n_ac * 1073741824L) % n_a * 1073741824L) div n_a").alias("low"),
+                                  (F.col("n_ac") / F.col("n_a")).alias("value")).alias("confidence"))
+    index = rules.select("antecedent").distinct().select("antecedent", F.explode("antecedent").alias("description"))
+    whole = (owned.join(index, "description").groupBy("customer_id", "antecedent").agg(F.count(F.lit(1)).alias("held"))
+             .where(F.col("held") == F.size("antecedent")))
+    suggested = (whole.join(rules, "antecedent").groupBy("customer_id", "description").agg(F.max("confidence").alias("confidence"))
+                 .join(owned, ["customer_id", "description"], "left_anti"))
+    order = Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "description")
+    return (suggested.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
+            .select("customer_id", "position", "description", F.col("confidence.value").alias("confidence")))

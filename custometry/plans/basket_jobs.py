@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from custometry.operators import baskets as bk
 from custometry.plans.common import DEFAULT_SHEET
-from custometry.session import new_work_path
+from custometry.session import new_work_path, reliable_checkpoint
 from custometry.sources.sinks import write_table
 from custometry.operators.cleaning import select_sheet
 from custometry.sources.tables import invoice_lines
@@ -59,3 +59,13 @@ def basket_rules(spark: SparkSession, data_dir: str, sheet: str = DEFAULT_SHEET,
     rules = bk.association_rules(spark.read.parquet(f"{out}/itemsets"), n, min_lift)
     write_table(rules, f"{out}/rules")
     return spark.read.parquet(f"{out}/rules")
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, n: int = 3, sheet: str = DEFAULT_SHEET,
+                            country: str = DEFAULT_COUNTRY, min_support: float = DEFAULT_MIN_SUPPORT,
+                            min_lift: float = 1.0) -> DataFrame:
+    """Up to ``n`` products for each customer that go with what they already bought."""
+    basket_df, count = _baskets_cached(spark, data_dir, sheet, country)
+    itemsets = reliable_checkpoint(bk.frequent_itemsets(basket_df, min_support, count))
+    owned = reliable_checkpoint(bk.owned_products(country_lines(spark, data_dir, sheet, country)))
+    return bk.recommend(owned, itemsets, count, n, min_lift)

@@ -29,10 +29,10 @@ LINE_OUTPUT = ["path", "row_number", "invoice", "stockcode", "description", "qua
                "invoicedate", "price", "customer_id", "country"]
 
 
-def ingest_workbook_files(spark: SparkSession, files: DataFrame, output: str) -> DataFrame:
+def ingest_workbook_files(spark: SparkSession, files: DataFrame, output: str, sheet: str | None = None) -> DataFrame:
     """Parse a binary-file listing of workbooks; parsed lines and quarantined
     files are written in one pass, partitioned by status."""
-    parsed = parse_workbooks(files).withColumn(
+    parsed = parse_workbooks(files, sheet).withColumn(
         "status", F.when(F.col("error").isNull(), F.lit("parsed")).otherwise(F.lit("quarantined")))
     write_table(parsed, output, partition_by=["status"])
     return spark.read.parquet(output).where(F.col("status") == "parsed").select(*LINE_OUTPUT)
@@ -44,6 +44,21 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = No
                                  output or new_work_path(spark, "store_lines"))
 
 
+def load_yearly_worksheet(spark: SparkSession, files: DataFrame, sheet: str = "Year 2024",
+                          output: str | None = None) -> DataFrame:
+    """Invoice lines of the worksheet named ``sheet`` of every workbook in a binary-file listing.
+
+    Workbooks without that worksheet are quarantined like unreadable ones. When
+    none of them has it, the name must be wrong and the job fails.
+    """
+    path = output or new_work_path(spark, "yearly_lines")
+    lines = ingest_workbook_files(spark, files, path, sheet).select(*LINE_COLUMNS)
+    left_out = spark.read.parquet(path).where("status = 'quarantined'").count()
+    if left_out == files.count():
+        raise ValueError(f"no workbook has a worksheet named {sheet!r}")
+    return lines
+
+
 def load_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Typed, validated profile table; invalid rows are quarantined with reasons."""
     checked = profile_loader.validate(customer_profiles(spark, data_dir))

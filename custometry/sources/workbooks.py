@@ -4,8 +4,9 @@ Input is a binary-file listing (``path, modification_time, length,
 content``), as produced by ``spark.read.format("binaryFile")``. Each task
 parses its own files with the standard library (zip + XML) and emits one row
 per worksheet data row; a file that cannot be parsed becomes one quarantine
-row with the reason, so a bad file never fails the job. Only the first
-worksheet is read and its first row must name the columns.
+row with the reason, so a bad file never fails the job. The worksheet named by
+the caller is read, or the first one; its first row must name the columns. Rows
+are passed on file by file.
 """
 
 from __future__ import annotations
@@ -57,11 +58,12 @@ def _column_index(ref: str) -> int:
     return idx - 1
 
 
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
+def _sheet_path(z: zipfile.ZipFile, name: str | None) -> str:
+    """Where the worksheet called ``name`` lies in the workbook; the first one for no name."""
     wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheet = wb.find("m:sheets/m:sheet", _NS)
+    sheet = next((s for s in wb.findall("m:sheets/m:sheet", _NS) if name in (None, s.get("name"))), None)
     if sheet is None:
-        raise ValueError("workbook has no worksheet")
+        raise ValueError("workbook has no worksheet" + (f" named {name!r}" if name is not None else ""))
     rid = sheet.get(f"{{{_NS['r']}}}id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.iter(f"{_REL_NS}Relationship"):
@@ -95,11 +97,11 @@ def _cell_value(c, shared: list[str]):
     return float(v.text)
 
 
-def read_sheet_rows(content: bytes):
+def read_sheet_rows(content: bytes, sheet: str | None = None):
     """(worksheet row number, {column index: value}) for every row."""
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = _shared_strings(z)
-    with z.open(_first_sheet_path(z)) as fh:
+    with z.open(_sheet_path(z, sheet)) as fh:
         for _, elem in ET.iterparse(fh):
             if elem.tag == f"{{{_NS['m']}}}row":
                 cells = {}
@@ -135,9 +137,9 @@ def _timestamp(v):
     return SPREADSHEET_EPOCH + dt.timedelta(seconds=seconds)
 
 
-def parse_workbook(path: str, content: bytes) -> list[dict]:
-    """Invoice-line rows of one workbook; raises on an unreadable file."""
-    rows = read_sheet_rows(content)
+def parse_workbook(path: str, content: bytes, sheet: str | None = None) -> list[dict]:
+    """Invoice-line rows of one worksheet; raises on an unreadable file."""
+    rows = read_sheet_rows(content, sheet)
     try:
         _, header = next(rows)
     except StopIteration as exc:
@@ -167,31 +169,33 @@ def parse_workbook(path: str, content: bytes) -> list[dict]:
     return out
 
 
-def _parse_batches(batches):
+def _frame(records: list[dict]) -> pd.DataFrame:
     columns = ["path", "row_number", "invoice", "stockcode", "description", "quantity",
                "invoicedate", "price", "customer_id", "country", "error"]
-    for pdf in batches:
-        records = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                records.extend(parse_workbook(path, bytes(content)))
-            except Exception as exc:  # a bad file is quarantined, not fatal
-                records.append({"path": path, "row_number": None,
-                                "error": f"{type(exc).__name__}: {exc}"})
-        frame = pd.DataFrame.from_records(records, columns=columns)
-        frame["invoicedate"] = pd.to_datetime(frame["invoicedate"])
-        frame["price"] = frame["price"].astype("float64")
-        for text in ("path", "invoice", "stockcode", "description", "country", "error"):
-            frame[text] = frame[text].astype(object)
-        frame["row_number"] = frame["row_number"].astype("Int32")
-        frame["quantity"] = frame["quantity"].astype("Int64")
-        frame["customer_id"] = frame["customer_id"].astype("Int64")
-        yield frame
-
-
-def parse_workbooks(files: DataFrame) -> DataFrame:
-    """Parsed rows (``error`` null) and quarantined files (``error`` set)."""
-    return files.select("path", "content").mapInPandas(_parse_batches, OUTPUT_SCHEMA)
+    frame = pd.DataFrame.from_records(records, columns=columns)
+    frame["invoicedate"] = pd.to_datetime(frame["invoicedate"])
+    frame["price"] = frame["price"].astype("float64")
+    for text in ("path", "invoice", "stockcode", "description", "country", "error"):
+        frame[text] = frame[text].astype(object)
+    frame["row_number"] = frame["row_number"].astype("Int32")
+    frame["quantity"] = frame["quantity"].astype("Int64")
+    frame["customer_id"] = frame["customer_id"].astype("Int64")
+    return frame
+
+
+def parse_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
+    """Parsed rows (``error`` null) and quarantined files (``error`` set) of one
+    worksheet of each workbook: the one named ``sheet``, or the first."""
+    def parse(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    records = parse_workbook(path, bytes(content), sheet)
+                except Exception as exc:  # a bad file is quarantined, not fatal
+                    records = [{"path": path, "row_number": None, "error": f"{type(exc).__name__}: {exc}"}]
+                yield _frame(records)
+
+    return files.select("path", "content").mapInPandas(parse, OUTPUT_SCHEMA)
 
 
 def read_workbook_folder(spark, folder: str) -> DataFrame:

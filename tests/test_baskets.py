@@ -57,3 +57,23 @@ def test_itemsets_match_brute_force(spark, small_dir):
 def test_rules_respect_lift_bound(spark, small_dir):
     rules = basket_jobs.basket_rules(spark, small_dir, min_support=0.005)
     assert rules.where(F.col("lift") < 1 - 1e-12).count() == 0
+
+
+@pytest.mark.parametrize("min_support", [0.02])
+def test_recommendations_equal_a_search_of_all_rules(spark, odd_dir, min_support):
+    rules = [r for r in basket_jobs.basket_rules(spark, odd_dir, min_support=min_support).collect() if len(r.consequent) == 1]
+    kept = {}
+    for r in basket_jobs.country_lines(spark, odd_dir).where("customer_id IS NOT NULL AND description IS NOT NULL").collect():
+        kept.setdefault(r.customer_id, {}).setdefault(r.description, []).append(r.quantity)
+    expected = []
+    for customer, products in kept.items():
+        owned = {p for p, quantities in products.items() if sum(quantities) > 0}
+        best = {}
+        for r in rules:
+            if owned.issuperset(r.antecedent) and r.consequent[0] not in owned:
+                best[r.consequent[0]] = max(best.get(r.consequent[0], 0), r.confidence)
+        ranked = sorted(best.items(), key=lambda item: (-round(item[1], 12), item[0]))[:3]
+        expected += [(customer, i, product, pytest.approx(c)) for i, (product, c) in enumerate(ranked, 1)]
+    got = basket_jobs.product_recommendations(spark, odd_dir, min_support=min_support).collect()
+    assert sorted(map(tuple, got)) == sorted(expected, key=lambda row: row[:2])
+    assert len(got) > 10

@@ -2,6 +2,7 @@ import datetime as dt
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from custometry.plans import ingest_jobs
@@ -22,8 +23,8 @@ def _cell(ref, value, date=False):
     return f'<c r="{ref}"{style}><v>{value}</v></c>'
 
 
-def make_workbook(rows) -> bytes:
-    """A minimal .xlsx with one worksheet; the rows are made up for the test."""
+def make_workbook(rows, name="S", first=None) -> bytes:
+    """A minimal .xlsx with one worksheet, or an empty one called ``first`` before it; the rows are made up for the test."""
     sheet_rows = []
     for r, values in enumerate([HEADER] + rows, start=1):
         cells = "".join(_cell(f"{chr(65 + i)}{r}", v, date=(i == 4 and r > 1))
@@ -33,10 +34,14 @@ def make_workbook(rows) -> bytes:
     rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel_ns}><sheets>'
+                   + (f'<sheet name="{first}" sheetId="2" r:id="rId2"/>' if first else "")
+                   + f'<sheet name="{name}" sheetId="1" r:id="rId1"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels",
                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+                   '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/>'
+                   '<Relationship Id="rId2" Type="worksheet" Target="worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet2.xml", f"<worksheet {ns}><sheetData/></worksheet>")
         z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{"".join(sheet_rows)}</sheetData></worksheet>')
     return buf.getvalue()
 
@@ -155,3 +160,14 @@ def test_csv_exports_are_checked_and_typed(spark, scratch):
     summary = {r.reason: (r.records, r.quarantined) for r in ingest_jobs.profile_quarantine_summary(spark, f"{scratch}/data").collect()}
     assert summary == {reason: (sum(reason in reasons for _, reasons in changes), 7)
                        for reason in ("master_id", "date", "date_order", "order_count", "value")}
+
+
+def test_worksheet_by_name(spark):
+    line = lambda invoice: [invoice, "2", " X ", 1, 45000.5, 1.0, 1.0, "UK"]
+    one, both = make_workbook([line("1")], "Year 2023"), make_workbook([line("2")], "Year 2024", first="Year 2023")
+    files = spark.createDataFrame([("a", bytearray(one)), ("b", bytearray(both)), ("c", bytearray(b"no workbook"))],
+                                  "path string, content binary")
+    rows = ingest_jobs.load_yearly_worksheet(spark, files, "Year 2024").collect()
+    assert [(r.invoice, r.description) for r in rows] == [("2", " X ")]
+    with pytest.raises(ValueError, match="no workbook has a worksheet named 'year 2024'"):
+        ingest_jobs.load_yearly_worksheet(spark, files, "year 2024")
