@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from custometry.session import reliable_checkpoint
 
 #: Of two sets with a similarity of 0.75, 1 in 18,000 pairs shares none of 50 bands of 6.
 BANDS, ROWS = 50, 6
+#: Pairs from buckets of up to this many documents become rows; those of larger ones are compared inside tasks.
+CROWDED = 8
+#: Documents and shingles on each side of one such comparison.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 1 << 21
 _SEEDS = np.random.default_rng(11).integers(0, 2**32, (2, BANDS * ROWS, 1), np.uint32, endpoint=False)
 
 
@@ -67,7 +72,9 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets are one node. Nodes that agree in a band of their MinHash signatures are
     candidates: first each with the smallest node of its bucket, which ties large
     groups together at a cost in proportion to their size, then those that a
-    bucket still holds in different components. Signatures are compared in
+    bucket still holds in different components. Crowded buckets are dealt into
+    blocks and every two blocks compared in one task, which returns only links
+    between components. Signatures are compared in
     batches; a pair is dropped once it is similar enough only with probability
     ``miss``, and the others are confirmed on their full sets.
 
@@ -103,7 +110,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .dropDuplicates(["id"]))
     members = nodes.select("id", "n", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda k: F.xxhash64(k, F.substring("signature", k * ROWS + 1, F.lit(ROWS))))).alias("band", "bucket")).drop("band")
+        lambda k: F.xxhash64(k, F.substring("signature", k * ROWS + 1, F.lit(ROWS))))).alias("band", "bucket"))
     buckets = reliable_checkpoint(members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("held"))
                                   .where("held > 1").drop("held"))
     members = reliable_checkpoint(members.join(buckets, "bucket"))
@@ -115,18 +122,21 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stars = confirmed(members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
     parts = smallest_reachable(stars)
     placed = reliable_checkpoint(members.join(parts, members.id == parts.node, "left").select(
-        "bucket", "pivot", "id", "n", F.coalesce("root", "id").alias("root")))
+        "band", "bucket", "pivot", "id", "n", F.coalesce("root", "id").alias("root")))
     # In each bucket, whoever is outside its largest component meets the others.
-    largest = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
-               .groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("roots"))
+    largest = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles"))
+               .groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("roots"),
+                                      F.sum("size").alias("held"), F.sum("shingles").alias("shingles"))
                .where("roots > 1"))
     open_ = reliable_checkpoint(placed.join(largest.drop("roots"), "bucket").where("id != pivot"))
-    rest = (open_.where("root != main").alias("x").join(open_.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
+    quiet, crowded = open_.where(F.col("held") <= CROWDED), open_.where(F.col("held") > CROWDED)
+    rest = (quiet.where("root != main").alias("x").join(quiet.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
             & (F.col("x.root") != F.col("y.root")) & alike(F.col("x.n"), F.col("y.n"))
             & ((F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     # The first links are already stars around their smallest node.
     links = parts.select(F.col("root").alias("a"), F.col("node").alias("b")).unionAll(confirmed(rest)).unionAll(copies)
+    links = links.unionAll(_crowded_links(crowded, nodes, texts, percent, words, miss, batch))
     parts = smallest_reachable(links)
     return (profiles.select("id", "n").join(parts, F.col("id") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -137,14 +147,13 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, words: int, miss: float,
              batch: int) -> DataFrame:
     """The pairs (a, b) that are at least ``percent`` percent alike."""
-    steps = [(k, min(k + batch, BANDS * ROWS)) for k in range(0, BANDS * ROWS, batch)]
-    needed = [fewest_matches(end, percent / 100, miss) for _, end in steps]
+    steps = _batches(percent, miss, batch)
 
     @F.arrow_udf("boolean")
     def likely(a: pa.Array, b: pa.Array) -> pa.Array:
         one, two = (np.array([np.frombuffer(x.as_buffer(), np.uint8) for x in side]).reshape(-1, BANDS * ROWS) for side in (a, b))
         left, equal = np.arange(len(one)), np.zeros(len(one), np.int64)
-        for (start, end), least in zip(steps, needed):
+        for start, end, least in steps:
             equal[left] += (one[left, start:end] == two[left, start:end]).sum(1)
             left = left[equal[left] >= least]
         goes_on = np.zeros(len(one), bool)
@@ -160,10 +169,6 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int,
             found.append(100 * common >= percent * (len(x) + len(y) - common))
         return pa.array(found, pa.bool_())
 
-    @F.arrow_udf("binary")
-    def full_set(text: pa.Array) -> pa.Array:
-        return pa.array([shingles.tobytes() for shingles in shingle_sets(text, words)], pa.binary())
-
     def with_both(pairs: DataFrame, facts: DataFrame, fact: str) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(facts.select(F.col("id").alias(side), F.col(fact).alias(f"{fact}_{side}")), side)
@@ -172,5 +177,72 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int,
     likely_pairs = reliable_checkpoint(
         with_both(pairs, nodes, "signature").where(likely("signature_a", "signature_b")).select("a", "b"))
     wanted = likely_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = reliable_checkpoint(texts.join(wanted, "id").dropDuplicates(["id"]).select("id", full_set("text").alias("shingles")))
-    return with_both(likely_pairs, sets, "shingles").where(alike("shingles_a", "shingles_b")).select("a", "b")
+    return with_both(likely_pairs, _full_sets(texts, wanted, words), "shingles").where(alike("shingles_a", "shingles_b")).select("a", "b")
+
+
+def _batches(percent: int, miss: float, batch: int) -> list[tuple[int, int, int]]:
+    """(start, end, fewest equal hashes up to there) of each signature batch."""
+    ends = [min(k + batch, BANDS * ROWS) for k in range(0, BANDS * ROWS, batch)]
+    return [(start, end, fewest_matches(end, percent / 100, miss)) for start, end in zip([0, *ends], ends)]
+
+
+def _full_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The shingles of the texts whose ids are ``wanted``."""
+    @F.arrow_udf("binary")
+    def full_set(text: pa.Array) -> pa.Array:
+        return pa.array([shingles.tobytes() for shingles in shingle_sets(text, words)], pa.binary())
+
+    return reliable_checkpoint(texts.join(wanted, "id").dropDuplicates(["id"]).select("id", full_set("text").alias("shingles")))
+
+
+def _crowded_links(crowded: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, words: int, miss: float,
+                   batch: int) -> DataFrame:
+    """Links (a, b) that join different components inside crowded buckets."""
+    kind = nodes.schema["id"].dataType.simpleString()
+    parts = F.greatest(F.ceil(F.col("held") / BLOCK_DOCUMENTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    part = F.pmod(F.xxhash64("id"), parts).cast("int")
+    dealt = reliable_checkpoint(crowded.select("bucket", "band", "id", "n", "root", part.alias("part"), parts.alias("parts")))
+    sets = _full_sets(texts, dealt.select("id").distinct(), words)
+    return (dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+            .join(nodes.select("id", "signature"), "id").join(sets, "id")
+            .select("bucket", "band", "id", "n", "root", "part", "signature", "shingles",
+                    F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+            .groupBy("bucket", "low", "high").applyInPandas(_compare_blocks(percent, _batches(percent, miss, batch)), f"a {kind}, b {kind}"))
+
+
+def _compare_blocks(percent: int, steps: list[tuple[int, int, int]]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function that links the documents of one block of a bucket with those of another.
+
+    Pairs that already met in an earlier band are left to it. A link ties two
+    components together, so their other pairs need no comparison.
+    """
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        ids, sizes = rows["id"].to_numpy(), rows["n"].to_numpy()
+        part, low, high = rows["part"].to_numpy(), rows["low"].iloc[0], rows["high"].iloc[0]
+        root = np.unique(rows["root"].to_numpy(), return_inverse=True)[1]
+        if root.any():
+            signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+            band = int(rows["band"].iloc[0])
+            shingles = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint64), return_inverse=True)[1]
+            ends = np.cumsum(sizes)
+            for i in np.flatnonzero(part == low):
+                left = np.flatnonzero((part == high) & (root != root[i]) & ((low != high) | (np.arange(len(rows)) > i))
+                                      & (np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * percent))
+                equal = np.zeros(len(rows), np.int64)
+                for start, end, least in steps:
+                    equal[left] += (signatures[left, start:end] == signatures[i, start:end]).sum(1)
+                    left = left[equal[left] >= least]
+                met = (signatures[left, :band * ROWS] == signatures[i, :band * ROWS]).reshape(len(left), band, ROWS).all(2).any(1)
+                left = left[~met]
+                if len(left):
+                    own = np.zeros(shingles.max() + 1, np.int64)
+                    own[shingles[ends[i] - sizes[i]:ends[i]]] = 1
+                    common = np.add.reduceat(own[shingles], ends - sizes)[left]
+                    left = left[100 * common >= percent * (sizes[left] + sizes[i] - common)]
+                for j in left:
+                    if root[j] != root[i]:
+                        found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                        root[root == root[j]] = root[i]
+        return pd.DataFrame(found, columns=["a", "b"])
+    return compare

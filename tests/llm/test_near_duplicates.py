@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from custometry.llm import near_dedup
 from custometry.llm.components import smallest_reachable
 from custometry.llm.near_dedup import fewest_matches, link_near_duplicates
 
@@ -41,10 +42,18 @@ def made_up_texts():
         near = hot[:]
         near[i % 80] = word()
         texts.append(" ".join(near))
+    crowd = [word() for _ in range(150)]
+    for i in range(120):  # copies of one text that are about as far apart as links may be
+        near = crowd[:]
+        for _ in range(rng.randint(2, 6)):
+            near[rng.randrange(150)] = word()
+        texts.append(" ".join(near))
     return texts + [passage + " " + " ".join(word() for _ in range(30)) for _ in range(40)]
 
 
-def test_groups_are_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [1024, 20])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", block)
     texts = made_up_texts()
     lower = lambda s: "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in s)
     sets = {}
