@@ -170,15 +170,14 @@ def _exact_position(n: int, prob) -> tuple[int, Fraction]:
 
 
 def quantile_edges(df: DataFrame, value: str, probs: list,
-                   group_cols: list[str] | None = None,
-                   with_counts: bool = False) -> dict[tuple, list[float]]:
+                   group_cols: list[str] | None = None) -> dict[tuple, list[float]]:
     """Exact, linearly interpolated quantiles of ``value`` (nulls ignored).
 
     The quantile at probability p is the value at 0-based sorted position
     (n-1)*p, interpolated between its neighbours; this matches the usual
     'linear' definition. ``probs`` may hold floats (read as exact decimals)
     or Fractions. Returns ``{group_tuple: [edge per prob]}``; ungrouped input
-    uses the key ``()``. With ``with_counts`` each value is ``(edges, n)``.
+    uses the key ``()``.
     Only a bounded number of values reaches the driver: two per
     (group, prob) plus one total per group.
     """
@@ -237,7 +236,7 @@ def quantile_edges(df: DataFrame, value: str, probs: list,
                     edges.append(float(lo_v))
                 else:
                     edges.append(float(lo_v) + float(frac) * (float(hi_v) - float(lo_v)))
-            result[g] = (edges, totals[g]) if with_counts else edges
+            result[g] = edges
         return result
     finally:
         hist.unpersist()

@@ -140,9 +140,10 @@ def rfm_scores(metrics: DataFrame, id_col: str = "customer_id",
     edges = metric_edges(base, ["recency", "monetary"], group_cols)
     scored = bins_from_edges(base, "recency", edges["recency"], "_rbin", group_cols)
     scored = bins_from_edges(scored, "monetary", edges["monetary"], "monetary_score", group_cols)
-    n_rows = sum(edges["_rows"].values())
-    scored = frequency_scores(scored, id_col, group_cols, n_rows=n_rows,
-                              group_sizes=edges["_rows"] if group_cols else None)
+    # Customers without a recency or spend are ranked by frequency too.
+    sizes = {tuple(row)[:-1]: row["count"] for row in base.groupBy(*group_cols).count().collect()}
+    scored = frequency_scores(scored, id_col, group_cols, n_rows=sum(sizes.values()),
+                              group_sizes=sizes if group_cols else None)
     return scored.select(
         *base.columns,
         (F.lit(SCORE_BINS + 1) - F.col("_rbin")).cast("int").alias("recency_score"),
@@ -161,21 +162,16 @@ def metric_edges(metrics: DataFrame, columns: list[str], group_cols: list[str],
                  k: int = SCORE_BINS) -> dict:
     """Quantile edges of several metrics in one grouped histogram pass.
 
-    Returns ``{metric: {group: edges}}`` plus ``"_rows": {group: n}``.
+    Returns ``{metric: {group: edges}}``.
     """
     long = metrics.select(*group_cols, F.explode(F.array(*[
         F.struct(F.lit(c).alias("_metric"), F.col(c).cast("double").alias("_value"))
         for c in columns])).alias("_kv")).select(*group_cols, "_kv.*")
     probs = equal_bin_probs(k)
-    found = quantile_edges(long, "_value", probs, ["_metric"] + list(group_cols),
-                           with_counts=True)
+    found = quantile_edges(long, "_value", probs, ["_metric"] + list(group_cols))
     out: dict = {c: {} for c in columns}
-    out["_rows"] = {}
-    for key, (edges, n) in found.items():
-        metric, group = key[0], tuple(key[1:])
-        out[metric][group] = edges
-        if metric == columns[0]:
-            out["_rows"][group] = n
+    for key, edges in found.items():
+        out[key[0]][tuple(key[1:])] = edges
     return out
 
 

@@ -105,8 +105,12 @@ def store_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_profiles_csv(spark: SparkSession, path: str, schema: T.StructType = CUSTOMER_PROFILES_SCHEMA) -> DataFrame:
-    """A headed CSV export of customer profiles, read with the declared schema."""
+    """A headed CSV export of customer profiles, read with the declared schema.
+
+    Quoted texts may hold line breaks, so each file is read by one task; large
+    exports should come in several files.
+    """
     return (spark.read.schema(schema)
-            .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+            .option("header", True).option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))

@@ -133,7 +133,7 @@ def test_workbook_folder_lists_files_for_the_parser(spark, small_dir, tmp_path):
 
 def test_csv_exports_are_checked_and_typed(spark, scratch):
     # Made-up records: one valid, the others each with damage named by the reasons expected.
-    good = ["0a1b2c3d-0000-4000-8000-00000000000f", "Mobile", 'a "b", c ', "2024-01-31", "2024-02-01", "2024-02-01",
+    good = ["0a1b2c3d-0000-4000-8000-00000000000f", "Mobile", 'a "b",\nc ', "2024-01-31", "2024-02-01", "2024-02-01",
             "2024-01-31", "3.0", "0", "12.50", "0", None]
     names = CUSTOMER_PROFILES_SCHEMA.names
     place = {name: i for i, name in enumerate(names)}
@@ -153,7 +153,7 @@ def test_csv_exports_are_checked_and_typed(spark, scratch):
     loaded = ingest_jobs.load_profile_exports(spark, f"{scratch}/csv", f"{scratch}/out").collect()
     day = dt.date(2024, 1, 31)
     assert [r.export_row for r in loaded] == [0]
-    assert loaded[0][place["last_order_channel"] + 1] == 'a "b", c ' and loaded[0].first_order_date == day
+    assert loaded[0][place["last_order_channel"] + 1] == 'a "b",\nc ' and loaded[0].first_order_date == day
     assert (loaded[0].order_num_total_ever_online, loaded[0].customer_value_total_ever_offline) == (3, 12.5)
     bad = {r.export_row: r.reasons for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()}
     assert bad == {number: reasons for number, (_, reasons) in enumerate(changes) if reasons}

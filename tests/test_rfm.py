@@ -63,3 +63,10 @@ def test_global_rank_is_exact_with_many_buckets(spark, monkeypatch):
     expected = sorted(((r["frequency"], r["customer_id"]) for r in ranked))
     by_key = {(r["frequency"], r["customer_id"]): r["rank"] for r in ranked}
     assert [by_key[k] for k in expected] == list(range(1, 1001))
+
+
+def test_frequency_scores_count_customers_without_a_recency(spark):
+    rows = [(i, None if i % 3 == 0 else i, i + 1, float(i)) for i in range(30)]
+    scores = rfm.rfm_scores(spark.createDataFrame(rows, "customer_id long, recency long, frequency long, monetary double"))
+    got = {r.customer_id: r.frequency_score for r in scores.collect()}
+    assert got == {i: max(1, -(-i * 5 // 29)) for i in range(30)}
