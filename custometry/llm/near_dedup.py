@@ -202,12 +202,13 @@ def _crowded_links(crowded: DataFrame, nodes: DataFrame, texts: DataFrame, perce
     parts = F.greatest(F.ceil(F.col("held") / BLOCK_DOCUMENTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     part = F.pmod(F.xxhash64("id"), parts).cast("int")
     dealt = reliable_checkpoint(crowded.select("bucket", "band", "id", "n", "root", part.alias("part"), parts.alias("parts")))
-    sets = _full_sets(texts, dealt.select("id").distinct(), words)
-    return (dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-            .join(nodes.select("id", "signature"), "id").join(sets, "id")
-            .select("bucket", "band", "id", "n", "root", "part", "signature", "shingles",
-                    F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-            .groupBy("bucket", "low", "high").applyInPandas(_compare_blocks(percent, _batches(percent, miss, batch)), f"a {kind}, b {kind}"))
+    # A document lies in many buckets; its signature and shingles are put together once.
+    profiles = _full_sets(texts, dealt.select("id").distinct(), words).join(nodes.select("id", "signature"), "id")
+    return reliable_checkpoint(
+        dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).join(profiles, "id")
+        .select("bucket", "band", "id", "n", "root", "part", "signature", "shingles",
+                F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .groupBy("bucket", "low", "high").applyInPandas(_compare_blocks(percent, _batches(percent, miss, batch)), f"a {kind}, b {kind}"))
 
 
 def _compare_blocks(percent: int, steps: list[tuple[int, int, int]]) -> Callable[[pd.DataFrame], pd.DataFrame]:
