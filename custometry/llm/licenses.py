@@ -109,6 +109,7 @@ _WAIVER = _pattern(r"\bwaived all copyright and related or neighbou?ring rights\
 _TELLING = (r"(?i)licen[sc]e|permission|redistribution|unencumbered|waived|commons"
             r"|\b(?:[al]?gpl|mpl|epl|apache|cc0|(?:mit|expat|isc|bsd|cc)\b)")
 _END = re.compile(r"[.;:!?](?=\s)|\n[^\S\n]*\n")
+_LINE = re.compile(r"\n")
 _WORDS = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 
@@ -122,19 +123,24 @@ def recognise(text: str, known: dict[str, str], gaps: list[tuple[str, str, str]]
 
     A sentence ends at punctuation or an empty line; since the line before a
     notice often has no full stop, one that starts on a new line counts too.
+    Each word is normalised once, so time grows with the length of the text alone.
     """
+    longest = max(map(len, known), default=0)
     found, start = [], 0
     for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
-        sentence = text[start:end]
+        lines = [start, *(m.start() for m in _LINE.finditer(text, start + 1, end))]
+        words = [normalised(text[a:b]) for a, b in zip(lines, [*lines[1:], end])]
+        sentence = " ".join(filter(None, words))
+        closing = [gap for gap in gaps if sentence.endswith(gap[1])]
         at = 0
-        while at >= 0:
-            words = normalised(sentence[at:])
-            name = known.get(words) or next(
-                (n for first, last, n in gaps if words.startswith(first) and words.endswith(last)), None)
+        for position, line in zip(lines, words):
+            left = len(sentence) - at
+            name = (known.get(sentence[at:]) if left <= longest else None) or next(
+                (n for first, last, n in closing if left >= len(last) and sentence.startswith(first, at)), None)
             if name:
-                found.append((start + at, name))
+                found.append((position, name))
                 break
-            at = sentence.find("\n", at + 1) if len(sentence) - at > 1 else -1
+            at += len(line) + 1 if line else 0
         start = end
     return found
 

@@ -32,26 +32,30 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stay, and so do repeats inside the smallest document. Rows that repeat an id
     count as one document of that id; rows without an id are left as they are.
     """
-    base = docs.select(F.col(id_col).alias("id"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"),
-                       F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1).alias("lines"))
-    hashes = F.transform("lines", lambda line: _line_hash(line, min_chars))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    # Rows that repeat an id may differ in text, so line positions belong to an id and a text.
+    base = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"),
+                       F.struct(F.lit(0).alias("_"), *carry).alias("carried"), F.split(text, "\n", -1).alias("lines"))
     held = (base.where(F.col("id").isNotNull())
-            .select("id", F.explode(F.array_distinct(hashes)).alias("line"))
+            .select("id", "version", F.posexplode(F.transform("lines", lambda line: _line_hash(line, min_chars)))
+                    .alias("position", "line"))
             .where(F.col("line").isNotNull())
-            .select("id", "line.a", "line.b"))
+            .select("id", "version", "position", "line.a", "line.b"))
     # Hashing all text costs far more than writing the hashes, which are read twice.
-    held = reliable_checkpoint(held.distinct() if min_documents > 2 else held)
-    shared = (held.groupBy("a", "b")
+    held = reliable_checkpoint(held)
+    counted = held.select("id", "a", "b").distinct() if min_documents > 2 else held
+    shared = (counted.groupBy("a", "b")
               .agg(F.min("id").alias("keeper"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
               .where((F.col("n") >= min_documents) & (F.col("keeper") < F.col("last")))
               .select("a", "b", "keeper"))
     lost = (join_spread(held, shared, ["a", "b"], "id")
             .where(F.col("id") != F.col("keeper"))
-            .groupBy("id").agg(F.collect_set(F.struct("a", "b")).alias("lost")))
-    stays = F.filter("lines", lambda line: ~F.coalesce(
-        F.array_contains("lost", _line_hash(line, min_chars)), F.lit(False)))
-    return (base.join(lost, "id", "left")
-            .withColumn("stay", F.when(F.col("lost").isNull(), F.col("lines")).otherwise(stays))
+            .groupBy("id", "version").agg(F.collect_set("position").alias("lost")))
+    # The difference of two arrays of numbers takes linear time, a search of each line in a list does not.
+    positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("lost"))
+    return (base.join(lost, ["id", "version"], "left")
+            .withColumn("stay", F.when(F.col("lost").isNull(), F.col("lines"))
+                        .otherwise(F.transform(positions, lambda at: F.get("lines", at))))
             .select(F.col("id").alias(id_col),
                     F.array_join("stay", "\n").alias(text_col), *[F.col(f"carried.`{c}`") for c in carry],
                     F.size("lines").cast("long").alias("n_lines"),

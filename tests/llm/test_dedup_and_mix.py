@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import hashlib
 import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -48,6 +49,16 @@ def test_shared_lines_stay_only_in_the_smallest_document(spark, odd_rows):
     assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in found} == expected
 
 
+def test_documents_of_very_many_lines_take_linear_time(spark):
+    text = "\n".join(f"made-up line number {i}" for i in range(200_000))
+    began = time.monotonic()
+    found = {r.doc_id: r for r in drop_shared_lines(spark.createDataFrame(
+        [(1, text), (2, text), (2, f"{text}\nits own last line")], "doc_id long, text string")).where("doc_id = 1 OR length(text) > 0").collect()}
+    assert time.monotonic() - began < 60
+    assert (found[1].text, found[1].n_dropped) == (text, 0)
+    assert (found[2].text, found[2].n_lines, found[2].n_dropped) == ("its own last line", 200_001, 200_000)
+
+
 def test_lines_need_the_given_number_of_documents(spark):
     rows = [(1, "a common line"), (2, "a common line"), (3, "a rare line too"), (4, "a common line\na rare line too")]
     found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_documents=3)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import re
 import textwrap
+import time
 from pathlib import Path
 
 from custometry.llm import licenses, web_archive
@@ -64,6 +65,15 @@ def test_notices_name_their_licence_in_any_sentence(spark):
     assert {dict(rows)[r.doc_id]: [m.license for m in r.matches] for r in found} == NOTICES
 
 
+def test_long_lists_without_full_stops_take_linear_time(spark):
+    listed = "\n".join(f"package {i} license MIT" for i in range(45_000))
+    closing = "\n".join([listed, SENTENCES["unlicense-domain"]])
+    began = time.monotonic()
+    found = scan_licenses(spark.createDataFrame([(1, listed), (2, closing)], "doc_id long, text string")).collect()
+    assert time.monotonic() - began < 30
+    assert {r.doc_id: [(m.license, m.position) for m in r.matches] for r in found} == {1: [], 2: [("Unlicense", len(listed))]}
+
+
 def test_every_rule_has_a_telling_word():
     assert all(re.search(licenses._TELLING, " ".join(SENTENCES[n] for n in names)) for _, names in RULES)
 
