@@ -14,6 +14,7 @@ consequents), and the lift bound is tested on integer counts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,3 +126,35 @@ def recommend(owned: DataFrame, itemsets: DataFrame, n: int, top: int, min_lift:
     order = Window.partitionBy("customer_id").orderBy(F.desc("confidence"), "description")
     return (suggested.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
             .select("customer_id", "position", "description", F.col("confidence.value").alias("confidence")))
+
+
+def follow_ons(lines: DataFrame, min_support: float) -> DataFrame:
+    """Pairs of products where customers bought the second on a later visit than the first.
+
+    A customer follows when the first purchase of one product lies before the
+    last purchase of the other, so two times per customer and product are all
+    that is kept. Both products of a pair must reach ``min_support`` on their
+    own, which leaves few products before customers' pairs are counted; the
+    count starts in the task that finds them, so pairs are never written.
+    """
+    seen = (lines.groupBy("customer_id", "description")
+            .agg(F.min("invoicedate").alias("first"), F.max("invoicedate").alias("last"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    n = seen.select("customer_id").distinct().count()
+    share = lambda column: F.col(column) / F.lit(float(n))
+    products = (seen.groupBy("description").agg(F.count(F.lit(1)).alias("buyers")).where(share("buyers") >= min_support)
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    common = seen.join(products.select("description"), "description", "left_semi")
+    pairs = (common.select("customer_id", F.col("description").alias("first_product"), "first")
+             .join(common.select("customer_id", F.col("description").alias("next_product"), "last"), "customer_id")
+             .where("first < last AND first_product != next_product")
+             .groupBy("first_product", "next_product").agg(F.count(F.lit(1)).alias("followers"))
+             .where(share("followers") >= min_support))
+    big = "decimal(38,0)"
+    return (pairs.join(products.withColumnRenamed("description", "first_product"), "first_product")
+            .join(products.withColumnsRenamed({"description": "next_product", "buyers": "next_buyers"}), "next_product")
+            .where(F.col("followers").cast(big) * F.lit(n).cast(big) >= F.col("buyers").cast(big) * F.col("next_buyers").cast(big))
+            .withColumn("confidence", F.col("followers") / F.col("buyers"))
+            .select("first_product", "next_product", "buyers", "next_buyers", "followers",
+                    share("followers").alias("support"), "confidence",
+                    (F.col("confidence") / share("next_buyers")).alias("lift")))

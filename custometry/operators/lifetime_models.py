@@ -79,6 +79,14 @@ def expected_order_value(params: GammaGammaParams, x: str = "frequency",
     return F.lit(p) * (F.lit(v) + F.col(x) * F.col(m)) / (F.lit(p) * F.col(x) + F.lit(q - 1.0))
 
 
+def alive_probability(params: BGNBDParams, x: str = "frequency", t_x: str = "recency_weeks",
+                      age: str = "tenure_weeks") -> Column:
+    """Probability that a customer who has bought hasn't dropped out by now; 0 where the odds exceed a double."""
+    r, alpha, a, b = params.r, params.alpha, params.a, params.b
+    silence = F.pow((F.lit(alpha) + F.col(age)) / (F.lit(alpha) + F.col(t_x)), F.lit(r) + F.col(x))
+    return F.lit(1.0) / (F.lit(1.0) + F.lit(a) / (F.lit(b - 1.0) + F.col(x)) * silence)
+
+
 def pmf_column(k: int, params: BGNBDParams, age: str = "tenure_weeks") -> Column:
     """P(X(T) = k) per customer as column arithmetic (model constants inlined)."""
     r, alpha, a, b = params.r, params.alpha, params.a, params.b

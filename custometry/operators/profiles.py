@@ -7,10 +7,13 @@ texts. Repeated export rows of one customer are copies and are kept once.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custometry.sources.tables import PROFILE_DATE_COLUMNS
+from custometry.sources.tables import CUSTOMER_PROFILES_SCHEMA, PROFILE_DATE_COLUMNS
 
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -64,3 +67,23 @@ def audience(segmented: DataFrame, profiles: DataFrame, segments: list[str],
         F.col("customer_id").alias(key))
     wanted = profiles.where(interested).select(key)
     return members.join(wanted, key, "left_semi").distinct()
+
+
+def refresh(table: DataFrame, export: DataFrame) -> DataFrame:
+    """Typed profiles brought up to date by a later typed export, with a status per customer.
+
+    Ids match whatever their case. A customer's record with the highest
+    ``export_row`` replaces all of the old columns, nulls included. ``status`` is
+    new, missing (from the export), updated or unchanged.
+    """
+    columns = [c for c in CUSTOMER_PROFILES_SCHEMA.names if c != "master_id"]
+    customer = F.lower("master_id").alias("master_id")
+    # The remaining columns only settle ties between rows with the same id or number.
+    old = table.groupBy(customer).agg(F.max(F.struct("master_id", *columns)).alias("old"))
+    new = export.groupBy(customer).agg(F.max(F.struct("export_row", *columns)).alias("new"))
+    same = reduce(and_, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in columns])
+    status = (F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "missing")
+              .when(same, "unchanged").otherwise("updated"))
+    return old.join(new, "master_id", "full").select(
+        "master_id", *[F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in columns],
+        status.alias("status"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from custometry.operators import baskets as bk
 from custometry.plans.common import DEFAULT_SHEET
+from custometry.plans.history_jobs import combined_lines
 from custometry.session import new_work_path, reliable_checkpoint
 from custometry.sources.sinks import write_table
-from custometry.operators.cleaning import select_sheet
+from custometry.operators.cleaning import clean_lines, select_sheet
 from custometry.sources.tables import invoice_lines
 
 DEFAULT_COUNTRY = "United Kingdom"
@@ -69,3 +70,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, n: int = 3, shee
     itemsets = reliable_checkpoint(bk.frequent_itemsets(basket_df, min_support, count))
     owned = reliable_checkpoint(bk.owned_products(country_lines(spark, data_dir, sheet, country)))
     return bk.recommend(owned, itemsets, count, n, min_lift)
+
+
+def follow_on_products(spark: SparkSession, data_dir: str, min_support: float = 0.02) -> DataFrame:
+    """Products that buyers of another product come back for, over the whole history."""
+    return bk.follow_ons(clean_lines(combined_lines(invoice_lines(spark, data_dir)), "value"), min_support)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from custometry.operators import rfm
 from custometry.operators.cleaning import clean_lines as clean_preset
+from custometry.operators.cleaning import drop_missing
+from custometry.operators.returns import net_sales
 from custometry.operators.snapshots import snapshot_metrics
 from custometry.plans import rfm_jobs
 from custometry.plans.common import DEFAULT_SHEET
@@ -146,6 +148,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
 
 
+def sales_net_of_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale of the whole history with the units that credit notes took back
+    and the revenue of those that customers kept."""
+    return net_sales(drop_missing(combined_lines(invoice_lines(spark, data_dir))).where("price > 0"))
+
+
 def _month_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
     out = []
     y, m = first.year, first.month

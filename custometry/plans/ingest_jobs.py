@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from custometry.operators import rfm
 from custometry.operators.cleaning import clean_lines
+from custometry.operators.profiles import refresh
 from custometry.session import new_work_path
 from custometry.sources import profile_loader
-from custometry.sources.sinks import write_table
+from custometry.sources.sinks import write_once, write_table
 from custometry.sources.tables import (
     LINE_COLUMNS,
     PROFILE_EXPORTS,
@@ -71,18 +72,39 @@ def load_profiles(spark: SparkSession, data_dir: str, output: str | None = None)
     return spark.read.parquet(f"{path}/profiles")
 
 
+def with_broken_rules(records: DataFrame) -> DataFrame:
+    """Exported text records with ``reasons``, the names of the rules that each one breaks."""
+    rules = profile_loader.broken_rules()
+    return records.withColumn("reasons", F.array_compact(F.array(*[F.when(broken, F.lit(reason)) for reason, broken in rules.items()])))
+
+
 def load_profile_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load a folder of headed CSV exports: records that break a rule go to
     ``quarantine`` with their reasons, the others become the typed ``profiles``."""
-    rules = profile_loader.broken_rules()
-    reasons = F.array_compact(F.array(*[F.when(broken, F.lit(reason)) for reason, broken in rules.items()]))
-    checked = read_profiles_csv(spark, folder, PROFILE_EXPORTS_SCHEMA).withColumn("reasons", reasons)
+    checked = with_broken_rules(read_profiles_csv(spark, folder, PROFILE_EXPORTS_SCHEMA))
     path = output or new_work_path(spark, "profile_exports")
     write_table(checked.where(F.size("reasons") > 0), f"{path}/quarantine")
     write_table(profile_loader.typed_records(checked.where(F.size("reasons") == 0).drop("reasons")), f"{path}/profiles")
     return spark.read.parquet(f"{path}/profiles")
 
 
+def refresh_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the typed profile table up to date from a later export.
+
+    Under ``output``, ``profiles`` holds the table before, ``quarantine`` the
+    export records that break a rule, with the rules, and ``refreshed`` the table
+    after, with each customer's status. Each is written once: repeating the job,
+    or running it again after an interruption, keeps the finished parts.
+    """
+    path = output or new_work_path(spark, "refreshed_profiles")
+    valid = profile_loader.validate(customer_profiles(spark, data_dir)).where(F.col("reasons").isNull())
+    table = spark.read.parquet(write_once(profile_loader.typed(valid), f"{path}/profiles"))
+    checked = with_broken_rules(read_table(spark, data_dir, PROFILE_EXPORTS))
+    write_once(checked.where(F.size("reasons") > 0), f"{path}/quarantine")
+    export = profile_loader.typed_records(checked.where(F.size("reasons") == 0))
+    return spark.read.parquet(write_once(refresh(table, export), f"{path}/refreshed"))
+
+
 def profile_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many exported profile records validation quarantines, per reason."""
     rules = profile_loader.broken_rules()

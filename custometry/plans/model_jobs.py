@@ -14,7 +14,7 @@ from custometry.operators.cleaning import clean_lines, with_line_total
 from custometry.operators.cltv import TIER_LABELS
 from custometry.operators.lifetime import lifetime_summary
 from custometry.operators.ordering import quantile_bins, top_k
-from custometry.plans import cltv_jobs, history_jobs, profile_jobs
+from custometry.plans import cltv_jobs, history_jobs, profile_jobs, rfm_jobs
 from custometry.plans.common import DEFAULT_SHEET, timestamp_param
 from custometry.session import new_work_path
 from custometry.sources.sinks import write_csv
@@ -87,6 +87,22 @@ def predicted_cltv_fixed(spark: SparkSession, data_dir: str, sheet: str = DEFAUL
                          "expected_order_value", "clv", "segment")
 
 
+def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer for campaigns: RFM segment, historical value tier,
+    predicted value and the chance of still being active.
+
+    Customers whom one of the three analyses leaves out have nulls in its columns.
+    """
+    segments = rfm_jobs.rfm_segmentation(spark, data_dir).select(
+        "customer_id", "recency", "frequency", "monetary", "rfm_score", "segment")
+    values = cltv_jobs.historical_cltv(spark, data_dir).select(
+        "customer_id", "cltv", F.col("segment").alias("value_tier"))
+    predicted = predicted_cltv_fixed(spark, data_dir).select(
+        "customer_id", "expected_purchases_12w", F.col("clv").alias("predicted_clv"),
+        F.col("segment").alias("predicted_tier"), lmod.alive_probability(lmod.FIXED_BGNBD).alias("alive_probability"))
+    return segments.join(values, "customer_id", "full").join(predicted, "customer_id", "full")
+
+
 def cltv_tier_actions(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Customers, expected purchases and expected value per predicted-value tier,
     to size campaigns; takes the parameters of ``predicted_cltv_fixed``."""

@@ -11,6 +11,7 @@ from tests.sql_compare import assert_same, duck
 @pytest.mark.parametrize("name,job", [
     ("BASKET_MATRIX", basket_jobs.basket_matrix),
     ("BASKETS", basket_jobs.baskets),
+    ("FOLLOW_ON_PRODUCTS", basket_jobs.follow_on_products),
 ])
 def test_basket_jobs_match_sql(spark, odd_dir, name, job):
     assert_same(job(spark, odd_dir), duck(odd_dir), getattr(basket_sql, name))
