@@ -63,15 +63,17 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Returns one row per input row: ``doc`` (a struct of the columns in ``carry``,
     all by default), size in words, source_size, target, copies. Reruns agree. A
-    null source is a source of its own; null and empty texts have size 0.
+    null source is a source of its own; null and empty texts have size 0. Rows
+    that share an id, or have none, are told apart by their texts; those equal in
+    both share the copies in any order.
     """
-    # Cells of similar size, split by a hash of the id, hold few documents each
+    # Cells of similar size, split by a hash of id and text, hold few documents each
     # even in a hot source; ranks are counted inside cells and summed over them.
     rows = (docs.select(
         F.struct(*[F.col(f"`{c}`") for c in (carry or docs.columns)]).alias("doc"),
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+        F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("mark"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
         .withColumn("like", F.floor(4 * F.log2(F.col("size") + 1)).cast("int"))
-        .withColumn("cell", F.pmod(F.xxhash64("id"), F.lit(cells_per_size)).cast("int")))
+        .withColumn("cell", F.pmod("mark", F.lit(cells_per_size)).cast("int")))
     cells = (rows.groupBy("source", "like", "cell")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")))
     along = Window.partitionBy("source").orderBy("like", "cell")
@@ -84,7 +86,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     plan = (starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
             .select(F.col("s.source").alias("p_source"), F.col("like").alias("p_like"), F.col("cell").alias("p_cell"),
                     "before", "source_size", "target", "rate"))
-    in_cell = Window.partitionBy("source", "like", "cell").orderBy("size", "id")
+    in_cell = Window.partitionBy("source", "like", "cell").orderBy("size", "id", "mark")
     crossed = lambda rank: F.floor(rank * F.col("rate") + offset)
     return (rows.withColumn("place", F.row_number().over(in_cell))
             .join(plan, F.col("source").eqNullSafe(F.col("p_source"))

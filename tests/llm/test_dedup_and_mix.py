@@ -9,6 +9,7 @@ import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from custometry.llm.exact_dedup import group_equal_texts
 from custometry.llm.line_dedup import drop_shared_lines
@@ -117,6 +118,13 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert take_mix(docs).columns == docs.columns
 
 
+def test_mix_of_rows_without_an_id_agrees_between_runs(spark):
+    rows = [(None if i % 2 else 7, f"made-up text {i} " + "word " * (i % 5), "a" if i % 3 else "b") for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = [{r.doc.text: r.copies for r in mix_sources(d).collect()} for d in (docs, docs.orderBy(F.reverse("text")).repartition(3))]
+    assert copies[0] == copies[1] and len(copies[0]) == 240 and len(set(copies[0].values())) > 1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert drop_shared_lines(docs).count() == group_equal_texts(docs).count() == take_mix(docs).count() == 0
