@@ -47,19 +47,44 @@ def test_counts_and_base_scores_are_exact_and_the_model_beats_them(spark):
     assert sum(found[i].score for i in range(300)) > 0.9 * sum(found[i].base_score for i in range(300))
 
 
-def test_probabilities_add_up_to_one():
+def test_probabilities_of_all_words_add_up_to_one():
     rng = np.random.default_rng(0)
-    model = lm.Model(*[rng.normal(size=s).astype(np.float32) for s in ((9, 4), (2, 4), (8, 4), (8,))])
-    contexts = np.repeat(rng.integers(0, 9, (2, 5)), 8, axis=1)
-    chances = np.exp(lm.log_probabilities(model, contexts, np.tile(np.arange(8), 5)))
-    assert np.allclose(chances.reshape(5, 8).sum(1), 1, atol=1e-5)
+    words, counts = np.sort(rng.integers(0, 2**64, 500, np.uint64, endpoint=False)), rng.integers(1, 50, 500)
+    often = np.sort(words[np.argsort(-counts)[:20]])
+    size, rows = counts.sum() + 1.0, lm.word_rows(words, often)
+    grouped, own = np.zeros((lm.GROUPS, lm.GROUPS)), np.isin(words, often)
+    np.add.at(grouped, (rows[1, ~own] - 22, rows[2, ~own] - 22 - lm.GROUPS), counts[~own] / size)
+    shares = lm.Shares(counts[own] / size, grouped, 1 / size)
+    start = 22 + 2 * lm.GROUPS
+    model = lm.Model(*[rng.normal(size=s).astype(np.float32) for s in ((start + 1, 4), (2, 4), (start, 5))])
+    model.context[0] = model.target[0] = 0
+    for context in (rows[:, [3, 4]], rows[:, [7, 7]], np.array([[start, start], [0, 0], [0, 0]])):
+        gains, totals = lm.log_gains(model, shares, np.repeat(context[:, :, None], 500, axis=2), rows)
+        chances = counts / size * np.exp(gains - totals)
+        assert chances.sum() + np.exp(-totals[0]) / size == pytest.approx(1, abs=1e-4)
 
 
 def test_contexts_stay_inside_their_text():
     hashes, bounds = lm._tokens(pa.array(["a b", "", "c"]))
     assert bounds.tolist() == [0, 3, 4, 6]
-    ids = np.arange(6)
-    assert lm._contexts(ids, bounds, 2, 9).tolist() == [[9, 0, 1, 9, 9, 4], [9, 9, 0, 9, 9, 9]]
+    found = lm._contexts(np.stack([np.arange(1, 7), np.arange(11, 17), np.arange(21, 27)]), bounds, 2, 9)
+    assert found[0].tolist() == [[9, 1, 2, 9, 9, 5], [9, 9, 1, 9, 9, 9]]
+    assert found[1].tolist() == [[0, 11, 12, 0, 0, 15], [0, 0, 11, 0, 0, 0]]
+
+
+def test_counts_split_into_frequent_words_and_shares(spark):
+    rng = np.random.default_rng(1)
+    words, n = rng.integers(-2**63, 2**63 - 1, 300), rng.integers(1, 1000, 300)
+    counts = spark.createDataFrame([(int(w), int(k)) for w, k in zip(words, n)], "word long, n long")
+    top, top_counts = lm.frequent_words(counts, 60)
+    assert 0 < len(top) <= 60 and top_counts.tolist() == sorted(n.tolist(), reverse=True)[:len(top)]
+    assert len(lm.frequent_words(spark.createDataFrame([(k, 1) for k in range(9)], "word long, n long"), 5)[0]) == 0
+    order = np.argsort(top)
+    shares = lm.token_shares(counts, top[order], top_counts[order], n.sum() + 0.1 * 301)
+    assert shares.own.sum() + shares.grouped.sum() + shares.unseen == pytest.approx(1, abs=1e-5)
+    rows = lm.word_rows(words.view(np.uint64), top[order])
+    other = rows[1] > 0
+    assert np.all(shares.grouped[rows[1, other] - 2 - len(top), rows[2, other] - 2 - len(top) - lm.GROUPS] > 0)
 
 
 def test_nothing_to_learn_from(spark):
