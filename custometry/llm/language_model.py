@@ -59,19 +59,24 @@ def word_rows(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
 
 
 def _contexts(rows: np.ndarray, bounds: np.ndarray, length: int, start: int) -> np.ndarray:
-    """The rows of the ``length`` words before each token, nearest first; only ``start`` before a text."""
-    out = np.zeros((len(rows), length, rows.shape[1]), rows.dtype)
+    """The first two rows of the ``length`` words before each token, nearest first; only ``start`` before a text.
+
+    Without the third, contexts repeat often enough to be summed up once for many tokens.
+    """
+    rows = rows[:2]
+    out = np.zeros((2, length, rows.shape[1]), rows.dtype)
     place = np.arange(rows.shape[1]) - np.repeat(bounds[:-1], np.diff(bounds))
     for k in range(length):
         out[:, k, k + 1:] = rows[:, :max(0, rows.shape[1] - k - 1)]
-        out[:, k, place <= k] = [[start], [0], [0]]
+        out[:, k, place <= k] = [[start], [0]]
     return out
 
 
 def _vectors(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The vector of each word: the sum of its rows."""
     out, other = table[rows[0]], np.flatnonzero(rows[1])
-    out[other] += table[rows[1, other]] + table[rows[2, other]]
+    for part in rows[1:]:
+        out[other] += table[part[other]]
     return out
 
 
@@ -124,7 +129,7 @@ def log_gains(model: Model, shares: Shares, contexts: np.ndarray, targets: np.nd
     """
     code = np.zeros(contexts.shape[2], np.int64)
     for rows in contexts.swapaxes(0, 1):
-        code = code * len(model.context)**2 + np.where(rows[1], rows[1] * len(model.context) + rows[2], rows[0])
+        code = code * len(model.context) + rows.max(0)
     _, first, which = np.unique(code, return_index=True, return_inverse=True)
     meant = _meant([_vectors(model.context, contexts[:, k, first]) for k in range(contexts.shape[1])], model.position)
     total, words = np.empty(len(first), np.float32), len(shares.own)
@@ -160,7 +165,8 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     level = F.floor(F.log2("n") * 8)
     levels = counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("level", ascending=False)
     fits = levels.level[levels.words.cumsum() <= most]
-    top = counts.where(level >= int(fits.min()) if len(fits) else F.lit(False)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    top = counts.where(level >= int(fits.min()) if len(fits) else F.lit(False)).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True])
     return top.word.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64)
 
 
@@ -183,9 +189,9 @@ def train(texts: DataFrame, vocabulary: np.ndarray, shares: Shares, size: int =
     texts, and the mean of their models, weighed by tokens, starts the next round.
     """
     words, rng = len(vocabulary), np.random.default_rng(seed)
-    start = words + 2 * GROUPS + 2
+    start = words + GROUPS + 2
     model = Model(rng.normal(0, 0.1, (start + 1, size)).astype(np.float32), np.ones((window, size), np.float32),
-                  rng.normal(0, 0.01, (start, size + 1)).astype(np.float32))
+                  rng.normal(0, 0.01, (start + GROUPS, size + 1)).astype(np.float32))
     model.context[0] = model.target[0] = model.target[:, -1] = 0
     model.context[words + 2:-1] = model.target[words + 2:] = 0  # rarer words begin alike
     drawn = np.cumsum(np.append(shares.own, shares.grouped), dtype=np.float64)
@@ -246,7 +252,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     probability is its smoothed frequency times a weight that the model gives it
     after the two tokens before. The ``vocabulary`` most frequent words have
     vectors of their own; any other word's is the sum of one for all of those and two
-    picked by its hash, so few words have the same. Counts cover all training texts:
+    picked by its hash, so few words have the same. As context it has only the first of the two. Counts cover all training texts:
     those of up to ``frequent`` words go to every task, those of the others are joined.
 
     Returns one row per input row: id, n_tokens, n_known (seen in training),

@@ -55,10 +55,10 @@ def test_probabilities_of_all_words_add_up_to_one():
     grouped, own = np.zeros((lm.GROUPS, lm.GROUPS)), np.isin(words, often)
     np.add.at(grouped, (rows[1, ~own] - 22, rows[2, ~own] - 22 - lm.GROUPS), counts[~own] / size)
     shares = lm.Shares(counts[own] / size, grouped, 1 / size)
-    start = 22 + 2 * lm.GROUPS
-    model = lm.Model(*[rng.normal(size=s).astype(np.float32) for s in ((start + 1, 4), (2, 4), (start, 5))])
+    start = 22 + lm.GROUPS
+    model = lm.Model(*[rng.normal(size=s).astype(np.float32) for s in ((start + 1, 4), (2, 4), (start + lm.GROUPS, 5))])
     model.context[0] = model.target[0] = 0
-    for context in (rows[:, [3, 4]], rows[:, [7, 7]], np.array([[start, start], [0, 0], [0, 0]])):
+    for context in (rows[:2, [3, 4]], rows[:2, [7, 7]], np.array([[start, start], [0, 0]])):
         gains, totals = lm.log_gains(model, shares, np.repeat(context[:, :, None], 500, axis=2), rows)
         chances = counts / size * np.exp(gains - totals)
         assert chances.sum() + np.exp(-totals[0]) / size == pytest.approx(1, abs=1e-4)
