@@ -16,18 +16,36 @@ from custometry.operators.returns import net_sales
 from custometry.operators.snapshots import snapshot_metrics
 from custometry.plans import rfm_jobs
 from custometry.plans.common import DEFAULT_SHEET
-from custometry.session import new_work_path
+from custometry.session import new_work_path, reliable_checkpoint
 from custometry.sources.sinks import finished, write_once, write_table
 from custometry.sources.tables import LINE_COLUMNS, invoice_lines
 
 FIRST_SHEET = "Year 2023"
 SECOND_SHEET = "Year 2024"
+#: Invoices of several sheets that are broadcast, at about 60 bytes each.
+MAX_SHARED_INVOICES = 5_000_000
 
 
 def combined_lines(lines: DataFrame) -> DataFrame:
     """One history from all sheets: each distinct line (all columns but the
     sheet, nulls equal) appears as often as in the sheet holding it most, so
-    lines copied into two sheets count once while true repeats stay."""
+    lines copied into two sheets count once while true repeats stay.
+
+    Equal lines have the same invoice. So only lines of invoices that occur in
+    several sheets are compared; the others pass without a shuffle. If there are
+    too many such invoices to broadcast, all lines are compared."""
+    invoice, sheet = F.xxhash64("invoice").alias("_invoice"), F.xxhash64("sheet")
+    shared = reliable_checkpoint(lines.groupBy(invoice).agg(F.min(sheet).alias("low"), F.max(sheet).alias("high"))
+                                 .where("low != high").select("_invoice"))
+    if shared.count() > MAX_SHARED_INVOICES:
+        return _most_in_one_sheet(lines)
+    marked = lines.withColumn("_invoice", invoice)
+    return (marked.join(F.broadcast(shared), "_invoice", "left_anti").select(*LINE_COLUMNS)
+            .unionAll(_most_in_one_sheet(marked.join(F.broadcast(shared), "_invoice", "left_semi"))))
+
+
+def _most_in_one_sheet(lines: DataFrame) -> DataFrame:
+    """Each distinct line as often as in the sheet holding it most."""
     per_sheet = lines.groupBy(*LINE_COLUMNS, "sheet").agg(F.count(F.lit(1)).alias("_n"))
     return (per_sheet.groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("_n"))
             .withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*LINE_COLUMNS))

@@ -6,7 +6,7 @@ from custometry.operators.cleaning import clean_lines
 from custometry.plans import history_jobs, history_sql, rfm_jobs
 from custometry.operators.ordering import equal_bin_probs, quantile_edges
 from custometry.sources.sinks import finished
-from custometry.sources.tables import invoice_lines
+from custometry.sources.tables import INVOICE_LINES_SCHEMA, invoice_lines
 from tests.sql_compare import assert_same, duck
 
 
@@ -83,3 +83,17 @@ def test_cohorts_return(spark, odd_dir):
         customers, revenue = found.loc[(cohort, cohort + n)] if (cohort, cohort + n) in found.index else (0, 0.0)
         assert (row.cohort_size, row.customers) == (sizes[cohort], customers)
         assert row.retention == pytest.approx(customers / sizes[cohort]) and row.revenue == pytest.approx(revenue)
+
+
+def test_only_lines_of_invoices_in_several_sheets_are_compared(spark, monkeypatch):
+    # Lines made up for the test: invoice 2 lies in both sheets, with one copied line and one late posting.
+    rows = [("Year 2023", "1", "A"), ("Year 2023", "1", "A"), ("Year 2023", "2", "B"), ("Year 2024", "2", "B"),
+            ("Year 2024", "2", "B"), ("Year 2024", "2", "C"), ("Year 2024", "3", None)]
+    lines = spark.createDataFrame([(s, i, c, None, 1, None, 1.0, 7, "UK") for s, i, c in rows], INVOICE_LINES_SCHEMA)
+    compared, compare = [], history_jobs._most_in_one_sheet
+    monkeypatch.setattr(history_jobs, "_most_in_one_sheet", lambda some: compared.append(some.count()) or compare(some))
+    expected = [("1", "A"), ("1", "A"), ("2", "B"), ("2", "B"), ("2", "C"), ("3", None)]
+    for most, count in ((10, 4), (0, 7)):
+        monkeypatch.setattr(history_jobs, "MAX_SHARED_INVOICES", most)
+        found = history_jobs.combined_lines(lines).select("invoice", "stockcode").collect()
+        assert sorted(map(tuple, found), key=str) == expected and compared.pop() == count
