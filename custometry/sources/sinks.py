@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+#: Partitions of a table that one task writes side by side.
+OPEN_FILES = 50
+
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a headed CSV folder (one file per task); returns the path.
@@ -24,11 +27,21 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a Parquet table folder; returns the path."""
+    """Write ``df`` as a Parquet table folder; returns the path.
+
+    A task keeps a file open for each of up to ``OPEN_FILES`` partitions, so that
+    rows needn't be sorted by partition first, which would spill large tasks to disk."""
     writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return path
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, max(OPEN_FILES, int(before)))
+    try:
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(name, before)
     return path
 
 
