@@ -19,16 +19,15 @@ from custometry.session import new_work_path
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without a letter.
+    """Drop documents without a letter and set ``lang`` of the others to the language of their text.
 
-    Without any labelled document no language can be told; documents with letters then stay.
+    Where the text leaves it open, a given label stays. Without any labelled
+    document no language can be told; documents with letters then stay as they are.
     """
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rejected = (identify_languages(docs, docs).where("lang_pred = 'und'")
-                .select("doc_id", F.lit(False).alias("_letters")).distinct())
-    # Documents without an id match none of the rejected, so the text decides again.
-    return (docs.withColumn("_letters", letters).join(rejected, ["doc_id", "_letters"], "left_anti")
-            .where("_letters").select(docs.columns))
+    found = identify_languages(docs, docs, carry=docs.columns).where(F.col("carried.text").rlike(r"\p{L}"))
+    told = F.when(F.col("lang_pred") != "und", F.col("lang_pred"))
+    lang = F.when(F.col("ambiguous"), F.coalesce("carried.lang", told)).otherwise(told)
+    return found.select(*[lang.alias(c) if c == "lang" else F.col(f"carried.{c}") for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from custometry.llm.arrow_text import LOWER, Block, sum_pieces, text_blocks
 
@@ -107,7 +108,7 @@ def decode(evidence: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       lang_col: str = "lang", clear: float = 0.6) -> DataFrame:
+                       lang_col: str = "lang", clear: float = 0.6, carry: Sequence[str] = ()) -> DataFrame:
     """Predict the language of every text of ``docs`` from its whole text.
 
     Learns from ``labelled`` (text and language). Binary classifiers over byte
@@ -115,11 +116,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
     codeword wins. Returns one row per input row: id, lang_pred, score (0 to 1)
     and ambiguous, which flags scores under ``clear``. Null texts, texts without
     a letter, and all texts if nothing could be learned, are ``und`` with score 0.
+    The columns named by ``carry`` come along in a struct ``carried``.
     """
+    carried = [F.struct(*carry).alias("carried")] if carry else []
     languages, code, weights = train(labelled, text_col, lang_col)
     if not languages:
         return docs.select(id_col, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
-                           F.lit(True).alias("ambiguous"))
+                           F.lit(True).alias("ambiguous"), *carried)
     # A last column counts the grams; grams that aren't any weigh nothing.
     table = np.zeros((BUCKETS + 1, weights.shape[1] + 1), np.float32)
     table[:BUCKETS, :-1], table[:BUCKETS, -1] = weights, 1
@@ -134,15 +137,15 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_
             best, score = decode(sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1)), code)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([languages[k] for k in best], pa.string()), pa.array(score),
-                 batch.column(2)], ["id", "lang", "score", "letters"])
+                 *batch.columns[2:]], ["id", "lang", "score", *batch.schema.names[2:]])
 
     table_width = table.shape[1]
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-    kind = rows.schema["id"].dataType.simpleString()
-    found = rows.mapInArrow(predict, f"id {kind}, lang string, score double, letters boolean")
+                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"), *carried)
+    found = rows.mapInArrow(predict, StructType([
+        rows.schema["id"], StructField("lang", StringType()), StructField("score", DoubleType()), *rows.schema.fields[2:]]))
     return found.select(
         F.col("id").alias(id_col),
         F.when(F.col("letters"), F.col("lang")).otherwise("und").alias("lang_pred"),
         F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"),
-        (~F.col("letters") | (F.col("score") < clear)).alias("ambiguous"))
+        (~F.col("letters") | (F.col("score") < clear)).alias("ambiguous"), *(["carried"] if carry else []))

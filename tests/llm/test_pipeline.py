@@ -39,3 +39,13 @@ def test_an_empty_table_passes_through(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_later_stages_get_the_language_of_the_text(spark):
+    # Texts made up for the test; one has no label and one a wrong label.
+    texts = {"en": "the weather was nice and they went with the others to the sea",
+             "de": "das Wetter war schön und sie gingen mit den anderen an die See"}
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(["en", "de"] * 10)] + [(20, texts["de"], None), (21, texts["de"], "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.drop_unreadable(spark, docs, "").collect()}
+    assert kept == {i: lang or "de" for i, _, lang in rows} | {21: "de"}
