@@ -26,7 +26,8 @@ def net_sales(lines: DataFrame) -> DataFrame:
     """
     sale = (F.col("quantity") > 0) & ~is_cancelled("invoice")
     credit = (F.col("quantity") < 0) & is_cancelled("invoice")
-    moves = (lines.where(sale | credit)
+    # Dealt by customer and product, lines need no other shuffle, neither to be added up nor for the windows.
+    moves = (lines.where(sale | credit).repartition("customer_id", "stockcode")
              .groupBy(*GOODS, "invoicedate", credit.alias("credit"), F.when(sale, F.col("invoice")).alias("invoice"))
              .agg(F.sum("quantity").alias("quantity")))
     goods = Window.partitionBy(*GOODS)

@@ -48,3 +48,8 @@ def test_net_sales_of_the_whole_history(spark, odd_dir):
     assert found.where("cancelled < 0 OR cancelled > quantity OR revenue < 0").count() == 0
     assert found.where("cancelled > 0").count() > 0
     assert found.count() == found.select("invoice", "invoicedate", "customer_id", "stockcode", "price").distinct().count()
+
+
+def test_lines_are_dealt_out_once(spark):
+    plan = net_sales(spark.createDataFrame([], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
