@@ -136,3 +136,36 @@ def test_equal_few_or_no_customers(spark, customers):
                                "customer_id long, monetary double, frequency double, recency double")
     result = clustering.kmeans(df, k=6, n_init=2)
     assert [r.cluster for r in result.labels.collect()] == [1] * customers and sum(result.sizes) == customers
+
+
+def _jobs(spark, name, work):
+    """What ``work`` returns, and how many Spark jobs it ran."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        return work(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_cost_curve_finds_every_group_in_few_jobs(spark):
+    # 20 made-up groups of 40 close customers; one of them has 2,000.
+    rng = np.random.default_rng(5)
+    spots = [(x, y, z) for x in range(5) for y in range(2) for z in range(2)]
+    rows = [tuple(float(c + rng.normal(0, 0.01)) for c in spot) for i, spot in enumerate(spots) for _ in range(40 if i else 2000)]
+    df = spark.createDataFrame(rows, "monetary double, frequency double, recency double")
+    ks = list(range(1, 23))
+    curve, jobs = _jobs(spark, "curve", lambda: dict(clustering.inertia_curve(df, ks, n_init=3)))
+    assert list(curve) == ks and curve[20] < 1 < curve[19] and jobs < 40
+
+
+def test_cells_hold_all_customers(spark, monkeypatch):
+    df = clustering.minmax_features(_blobs(spark), clustering.FEATURES)
+    cols = [f"{c}_scaled" for c in clustering.FEATURES]
+    whole = df.agg(*[F.sum(c) for c in cols]).first()
+    for most in (180, 50):
+        monkeypatch.setattr(clustering, "MAX_CELLS", most)
+        cells = clustering._cells(df, cols).toPandas()
+        assert len(cells) <= most and cells.n.sum() == 180
+        assert (cells[cols].mul(cells.n, axis=0)).sum().tolist() == pytest.approx(list(whole))
+    means = clustering.cheapest_means(df, cols, [3], 2, 300, 1)
+    assert clustering._costs(df, cols, means)[3] == pytest.approx(clustering.kmeans(df.drop(*cols), 3, n_init=2).cost, rel=0.01)
