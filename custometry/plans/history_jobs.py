@@ -60,12 +60,14 @@ def combine_yearly_sheets(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
-def _customer_totals(ledger: DataFrame) -> DataFrame:
-    """Totals from a ledger of distinct lines with their multiplicity ``_n``."""
-    per_invoice = ledger.groupBy("customer_id", "invoice").agg(
-        F.sum(F.col("_n") * F.col("quantity")).alias("_units"),
-        F.sum(F.col("_n") * F.col("quantity") * F.col("price")).alias("_spend"),
+def _customer_totals(lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Totals per customer; ``only`` names the customers wanted. They are picked
+    after lines are summed up per invoice, as there are far fewer invoices."""
+    per_invoice = lines.groupBy("customer_id", "invoice").agg(
+        F.sum("quantity").alias("_units"), F.sum(F.col("quantity") * F.col("price")).alias("_spend"),
         F.min("invoicedate").alias("_first"), F.max("invoicedate").alias("_last"))
+    if only is not None:
+        per_invoice = per_invoice.join(only, "customer_id", "left_semi")
     return per_invoice.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("total_transaction"),
         F.sum("_units").cast("long").alias("total_unit"),
@@ -74,27 +76,19 @@ def _customer_totals(ledger: DataFrame) -> DataFrame:
 
 
 def _sheet_ledger(lines: DataFrame, sheet: str) -> DataFrame:
-    """Distinct cleaned lines of one sheet with their count in that sheet."""
-    kept = clean_preset(lines.where(F.col("sheet") == F.lit(sheet)), "value")
-    return kept.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias(f"n_{_tag(sheet)}"))
-
-
-def _tag(sheet: str) -> str:
-    return "".join(ch if ch.isalnum() else "_" for ch in sheet.lower())
+    """Cleaned lines of one sheet."""
+    return clean_preset(lines.where(F.col("sheet") == F.lit(sheet)), "value")
 
 
 def build_totals(spark: SparkSession, lines: DataFrame, sheet: str, table: str) -> str:
     """Create version 1 of the totals table from one sheet; returns its path.
 
-    The table folder holds the line ledger (distinct lines with a count per
-    merged sheet) and the customer totals derived from it. Each part is
-    written once, so re-running the step leaves the version as it is.
+    The table folder holds the line ledger (the cleaned lines of every merged
+    sheet) and the customer totals derived from it. Each part is written once,
+    so re-running the step leaves the version as it is.
     """
-    ledger = _sheet_ledger(lines, sheet)
-    tag = _tag(sheet)
-    ledger = ledger.withColumn("_n", F.col(f"n_{tag}"))
     version = f"{table}/v1"
-    written = spark.read.parquet(write_once(ledger, f"{version}/ledger"))
+    written = spark.read.parquet(write_once(_sheet_ledger(lines, sheet), f"{version}/ledger"))
     write_once(_customer_totals(written), f"{version}/customers")
     return version
 
@@ -105,28 +99,16 @@ def merge_totals(spark: SparkSession, lines: DataFrame, sheet: str, previous: st
 
     A line present in several sheets counts as often as in the sheet holding
     it most, so overlap copies are not double counted. Only customers with
-    lines in the new sheet are recomputed; the others are carried over.
+    lines in the new sheet get new totals; the others are carried over.
     Every part of a version is written once: re-running a finished merge
     keeps it, and re-running an interrupted one completes the missing parts
     from the same inputs, so the result does not change. Nothing is deleted.
     """
-    old = spark.read.parquet(finished(spark, f"{previous}/ledger"))
+    old = spark.read.parquet(finished(spark, f"{previous}/ledger")).where(F.col("sheet") != F.lit(sheet))
     new = _sheet_ledger(lines, sheet)
-    tag = _tag(sheet)
-    if f"n_{tag}" in old.columns:
-        old = old.drop(f"n_{tag}")
-    counts = [c for c in old.columns if c.startswith("n_")]
-    joined = old.drop("_n").join(new, [old[c].eqNullSafe(new[c]) for c in LINE_COLUMNS], "full")
-    merged = joined.select(
-        *[F.coalesce(old[c], new[c]).alias(c) for c in LINE_COLUMNS],
-        *[F.coalesce(old[c], F.lit(0)).alias(c) for c in counts],
-        F.coalesce(new[f"n_{tag}"], F.lit(0)).alias(f"n_{tag}"))
-    all_counts = counts + [f"n_{tag}"]
-    merged = merged.withColumn("_n", F.greatest(*[F.col(c) for c in all_counts]) if len(all_counts) > 1
-                               else F.col(all_counts[0]))
-    ledger = spark.read.parquet(write_once(merged, f"{version}/ledger"))
+    ledger = spark.read.parquet(write_once(old.unionByName(new), f"{version}/ledger"))
     touched = new.select("customer_id").distinct()
-    recomputed = _customer_totals(ledger.join(touched, "customer_id", "left_semi"))
+    recomputed = _customer_totals(combined_lines(ledger), touched)
     carried = spark.read.parquet(finished(spark, f"{previous}/customers")).join(touched, "customer_id", "left_anti")
     write_once(carried.unionByName(recomputed), f"{version}/customers")
     return version

@@ -97,3 +97,19 @@ def test_only_lines_of_invoices_in_several_sheets_are_compared(spark, monkeypatc
         monkeypatch.setattr(history_jobs, "MAX_SHARED_INVOICES", most)
         found = history_jobs.combined_lines(lines).select("invoice", "stockcode").collect()
         assert sorted(map(tuple, found), key=str) == expected and compared.pop() == count
+
+
+def test_merges_of_three_sheets_count_copied_lines_once(spark, scratch):
+    # Lines made up for the test: a line that two sheets hold three times and once, and a repeat in a third sheet.
+    rows = [("A", "1", 2)] * 3 + [("B", "1", 2), ("B", "2", 5), ("C", "3", 7), ("C", "3", 7), ("C", "2", 5)]
+    lines = spark.createDataFrame([(s, i, "x", "y", n, pd.Timestamp("2024-01-01").to_pydatetime(), 1.0, 7, "UK") for s, i, n in rows], INVOICE_LINES_SCHEMA)
+    version = history_jobs.build_totals(spark, lines, "A", f"{scratch}/totals")
+    for number, sheet in enumerate("BCC", 2):
+        version = history_jobs.merge_totals(spark, lines, sheet, version, f"{scratch}/totals/v{number}")
+    row = spark.read.parquet(finished(spark, f"{version}/customers")).collect()
+    assert [(r.total_transaction, r.total_unit, r.total_price) for r in row] == [(3, 25, 25.0)]
+
+
+def test_ledger_is_written_without_a_shuffle(spark, odd_dir):
+    ledger = history_jobs._sheet_ledger(invoice_lines(spark, odd_dir), "Year 2023")
+    assert "Exchange" not in ledger._jdf.queryExecution().executedPlan().toString()
