@@ -169,3 +169,11 @@ def test_cells_hold_all_customers(spark, monkeypatch):
         assert (cells[cols].mul(cells.n, axis=0)).sum().tolist() == pytest.approx(list(whole))
     means = clustering.cheapest_means(df, cols, [3], 2, 300, 1)
     assert clustering._costs(df, cols, means)[3] == pytest.approx(clustering.kmeans(df.drop(*cols), 3, n_init=2).cost, rel=0.01)
+
+
+def test_sweep_fits_all_numbers_of_clusters_together(spark, monkeypatch):
+    asked, fit = [], clustering.cheapest_means
+    monkeypatch.setattr(clustering, "cheapest_means", lambda points, cols, ks, *rest: asked.append(ks) or fit(points, cols, ks, *rest))
+    results = clustering.kmeans_sweep(_blobs(spark), [2, 3, 4], n_init=2)
+    assert asked == [[2, 3, 4]] and [len(r.sizes) for r in results.values()] == [2, 3, 4]
+    assert results[3].sizes == [60, 60, 60] and results[2].cost > results[3].cost > results[4].cost
